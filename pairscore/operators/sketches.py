@@ -8,15 +8,28 @@ partition cross the shuffle, however many distinct items there are.
 
 from __future__ import annotations
 
-from collections import Counter
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def _misra_gries(k: int):
+    """Per-partition summariser for ``mapInPandas``.
+
+    Self-contained (imports and helpers inside) so that Python workers need
+    nothing but the pickled function.
+    """
     def summarise(batches):
+        from collections import Counter
+
+        import pandas as pd
+
+        def reduce_to(counts, k):
+            # Keep at most k counters: subtract the (k+1)-th largest count from all.
+            if len(counts) <= k:
+                return counts
+            cut = sorted(counts.values(), reverse=True)[k]
+            return Counter({w: c - cut for w, c in counts.items() if c > cut})
+
         counts: Counter = Counter()
         total = 0
         for pdf in batches:
@@ -24,8 +37,8 @@ def _misra_gries(k: int):
             total += int(vc.sum())
             counts.update(dict(zip(vc.index, vc.to_numpy().tolist())))
             if len(counts) > 4 * k:
-                counts = _reduce(counts, k)
-        counts = _reduce(counts, k)
+                counts = reduce_to(counts, k)
+        counts = reduce_to(counts, k)
         items = list(counts.items())
         yield pd.DataFrame({"item": [i for i, _ in items] + [None],
                             "count": [c for _, c in items] + [0],
@@ -33,14 +46,6 @@ def _misra_gries(k: int):
     return summarise
 
 
-def _reduce(counts: Counter, k: int) -> Counter:
-    """Keep at most k counters: subtract the (k+1)-th largest count from all."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return Counter({w: c - cut for w, c in counts.items() if c > cut})
-
-
 def heavy_hitters(items: DataFrame, col: str, support: float = 0.01, k: int = 2000) -> DataFrame:
     """Items making up at least ``support`` of all occurrences, with estimated counts.
 
