@@ -37,15 +37,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write their intermediate tables, commit logs and stream checkpoints
     below it, so it must be visible to every executor (HDFS, S3, NFS ...).
+    A checkpoint folder set on the SparkContext is used when the setting is
+    absent; a local-mode session without either gets a fresh folder on the
+    local disk, which is shared by all its tasks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "all executors before running pairscore jobs")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    ctx_dir = spark.sparkContext.getCheckpointDir()
+    if ctx_dir:
+        return ctx_dir.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session: every task sees this machine's disk.
+        import tempfile
+        local = tempfile.mkdtemp(prefix="pairscore-")
+        spark.sparkContext.setCheckpointDir(local)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; point it at a folder shared by "
+        "all executors before running pairscore jobs")
 
 
 def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
