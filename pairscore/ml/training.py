@@ -25,15 +25,26 @@ from pairscore.ml.model import linear
 
 @dataclass
 class AdamW:
+    """AdamW settings. ``decay_to`` > 0 with ``total_steps`` set decays the
+    rate linearly from ``lr`` to ``lr · decay_to`` over the run; the default
+    keeps the rate constant."""
     lr: float = 0.1
     beta1: float = 0.9
     beta2: float = 0.999
     eps: float = 1e-8
     weight_decay: float = 0.01
+    decay_to: float = 1.0
+    total_steps: int = 0
+
+    def rate(self, t: int) -> float:
+        if self.decay_to >= 1.0 or self.total_steps <= 1:
+            return self.lr
+        frac = min(1.0, (t - 1) / (self.total_steps - 1))
+        return self.lr * (1.0 - (1.0 - self.decay_to) * frac)
 
     def settings(self) -> dict:
         return {"lr": self.lr, "beta1": self.beta1, "beta2": self.beta2, "eps": self.eps,
-                "weight_decay": self.weight_decay}
+                "weight_decay": self.weight_decay, "decay_to": self.decay_to, "total_steps": self.total_steps}
 
 
 class AdamWState:
@@ -47,12 +58,13 @@ class AdamWState:
     def step(self, g: list[float]) -> list[float]:
         o = self.opt
         self.t += 1
-        self.w = [w * (1 - o.lr * o.weight_decay) for w in self.w]
+        lr = o.rate(self.t)
+        self.w = [w * (1 - lr * o.weight_decay) for w in self.w]
         self.m = [o.beta1 * m + (1 - o.beta1) * gi for m, gi in zip(self.m, g)]
         self.v = [o.beta2 * v + (1 - o.beta2) * gi * gi for v, gi in zip(self.v, g)]
         bc1 = 1 - o.beta1 ** self.t
         bc2 = 1 - o.beta2 ** self.t
-        self.w = [w - o.lr * (m / bc1) / (math.sqrt(v / bc2) + o.eps)
+        self.w = [w - lr * (m / bc1) / (math.sqrt(v / bc2) + o.eps)
                   for w, m, v in zip(self.w, self.m, self.v)]
         return self.w
 

@@ -4,10 +4,12 @@ Each example keeps its original row (aug_no 0) and gains ``n_aug`` variants.
 Variant j applies one operation to each sentence, cycling through
 synonym replacement, random insertion, random swap and random deletion.
 With n the sentence's word count, k = max(1, floor(alpha · n)) words are
-replaced, inserted or swapped; deletion drops each word with probability
-alpha and never empties a sentence. Every random choice is a hash of the
-seed, the example's content, the variant, the sentence and the word
-position, so reruns give the same rows on any partitioning.
+replaced, inserted or swapped; deletion drops each distinct word with
+probability alpha and never empties a sentence. Every random choice is a
+hash of the seed, the example's content, the variant and the word (or its
+position), so reruns give the same rows on any partitioning. Choices about
+a word hash the word itself, so words the two sentences share change alike
+and the pair keeps the overlap its copied label describes.
 
 Synonyms join the words through an equi-join (not a map shipped to every
 task), and the words are regrouped per example, a group bounded by the
@@ -41,32 +43,64 @@ def _pick_syn(e, h: Column) -> Column:
     return F.element_at(e["syns"], (F.pmod(h, _syn_count(e)) + 1).cast("int"))
 
 
-def _chosen_positions(toks: Column, k: Column, hash_of) -> Column:
-    """Positions of up to k tokens with synonyms, chosen by smallest hash."""
+def _fold_with(arr: Column, ctx: Column, fn, elem_type: str) -> Column:
+    """Map each element of ``arr`` to zero or one outputs with ``fn(e, ctx)``,
+    evaluating ``ctx`` once per row rather than once per element.
+
+    ``fn`` returns an array of at most one element. Spark evaluates a lambda's
+    whole body per element, so a set built outside the lambda but used
+    inside it would otherwise be rebuilt for every element.
+    """
+    zero = F.struct(ctx.alias("ctx"), F.array().cast(f"array<{elem_type}>").alias("out"))
+    return F.aggregate(arr, zero,
+                       lambda acc, e: F.struct(acc["ctx"].alias("ctx"),
+                                               F.concat(acc["out"], fn(e, acc["ctx"])).alias("out")),
+                       lambda acc: acc["out"])
+
+
+def _chosen_positions(toks: Column, k: Column, other_words: Column, word_hash) -> Column:
+    """Positions of up to k tokens with synonyms: words the other sentence also
+    has come first, then by a hash of the word itself."""
     cands = F.filter(toks, lambda e: _syn_count(e) > 0)
-    ranked = F.array_sort(F.transform(cands, lambda e: F.struct(hash_of(e["pos"]).alias("h"), e["pos"].alias("pos"))))
-    return F.transform(F.slice(ranked, 1, k), lambda e: e["pos"])
+    keyed = _fold_with(cands, other_words, lambda e, other: F.array(F.struct(
+        (~F.array_contains(other, e["word"])).alias("unshared"),
+        word_hash(e["word"]).alias("h"), e["pos"].alias("pos"))), "struct<unshared:boolean,h:bigint,pos:int>")
+    return F.transform(F.slice(F.array_sort(keyed), 1, k), lambda e: e["pos"])
+
 
+def _variant_words(toks: Column, other: Column, op: int, seed: int, ek: Column, aug: Column, sno: int,
+                   alpha: float) -> Column:
+    """Words of one sentence's variant.
 
-def _variant_words(toks: Column, op: int, seed: int, ek: Column, aug: Column, sno: int, alpha: float) -> Column:
+    Choices that touch a word (which synonym replaces or is inserted for it,
+    whether it is deleted) hash the word itself, not its position or
+    sentence, so a word both sentences share changes the same way in both
+    and the pair's word overlap, which the label describes, is kept.
+    """
     n = F.size(toks)
     k = F.greatest(F.lit(1), F.floor(F.lit(alpha) * n).cast("int"))
     words = F.transform(toks, lambda e: e["word"])
+    other_words = F.transform(other, lambda e: e["word"])
 
-    def hash_of(tag: int):
+    def word_hash(tag: int):
+        return lambda w: _h(seed, ek, aug, F.lit(tag), w)
+
+    def pos_hash(tag: int):
         return lambda pos: _h(seed, ek, aug, F.lit(sno), F.lit(tag), pos)
 
     if op == 0:  # synonym replacement
-        chosen = _chosen_positions(toks, k, hash_of(1))
-        return F.transform(toks, lambda e: F.when(F.array_contains(chosen, e["pos"]),
-                                                  _pick_syn(e, hash_of(2)(e["pos"]))).otherwise(e["word"]))
+        chosen = _chosen_positions(toks, k, other_words, word_hash(1))
+        return _fold_with(toks, chosen, lambda e, c: F.array(
+            F.when(F.array_contains(c, e["pos"]), _pick_syn(e, word_hash(2)(e["word"]))).otherwise(e["word"])),
+            "string")
     if op == 1:  # random insertion
-        chosen = _chosen_positions(toks, k, hash_of(1))
-        src = F.filter(toks, lambda e: F.array_contains(chosen, e["pos"]))
+        chosen = _chosen_positions(toks, k, other_words, word_hash(1))
+        src = _fold_with(toks, chosen, lambda e, c: F.when(F.array_contains(c, e["pos"]), F.array(e))
+                         .otherwise(F.array().cast(_TOK)), "struct<pos:int,word:string,syns:array<string>>")
         inserted = F.transform(src, lambda e: F.struct(
-            (F.pmod(hash_of(3)(e["pos"]), n + 1) * 2).alias("key"),
-            hash_of(4)(e["pos"]).alias("tie"),
-            _pick_syn(e, hash_of(2)(e["pos"])).alias("word")))
+            (F.pmod(pos_hash(3)(e["pos"]), n + 1) * 2).alias("key"),
+            pos_hash(4)(e["pos"]).alias("tie"),
+            _pick_syn(e, word_hash(2)(e["word"])).alias("word")))
         kept = F.transform(toks, lambda e: F.struct((e["pos"].cast("long") * 2 + 1).alias("key"),
                                                     F.lit(0).cast("long").alias("tie"), e["word"].alias("word")))
         return F.transform(F.array_sort(F.concat(kept, inserted)), lambda e: e["word"])
@@ -78,13 +112,21 @@ def _variant_words(toks: Column, op: int, seed: int, ek: Column, aug: Column, sn
                                .when(idx == i2, F.element_at(acc, (i1 + 1).cast("int"))).otherwise(x))
         swapped = F.aggregate(F.sequence(F.lit(1), k), words, swap)
         return F.when(n >= 2, swapped).otherwise(words)
-    # random deletion, never emptying the sentence
-    kept = F.filter(toks, lambda e: _uniform(hash_of(7)(e["pos"])) >= alpha)
+    # random deletion of words (each distinct word with probability alpha), never emptying the sentence
+    kept = F.filter(toks, lambda e: _uniform(word_hash(7)(e["word"])) >= alpha)
     fallback = F.array(F.element_at(F.array_sort(F.transform(
-        toks, lambda e: F.struct(hash_of(8)(e["pos"]).alias("h"), e["word"].alias("word")))), 1)["word"])
+        toks, lambda e: F.struct(pos_hash(8)(e["pos"]).alias("h"), e["word"].alias("word")))), 1)["word"])
     return F.when(F.size(kept) > 0, F.transform(kept, lambda e: e["word"])).otherwise(fallback)
 
 
+def _sentence_tokens(t: Column, sno: int) -> Column:
+    """(pos, word, syns) of one sentence, in word order."""
+    def of_sentence(e):
+        return e["sno"] == sno
+    return F.array_sort(F.transform(F.filter(t, of_sentence), lambda e: F.struct(
+        e["pos"].alias("pos"), e["word"].alias("word"), e["syns"].alias("syns"))))
+
+
 def augment_eda(examples: DataFrame, synonyms: DataFrame, alpha: float = 0.1, n_aug: int = 4,
                 seed: int = 42) -> DataFrame:
     """Originals (aug_no 0) plus ``n_aug`` variants: id, aug_no, sentence_1, sentence_2, label."""
@@ -96,17 +138,20 @@ def augment_eda(examples: DataFrame, synonyms: DataFrame, alpha: float = 0.1, n_
     grouped = occ.groupBy("_ek").agg(F.collect_list(F.struct("sno", "pos", "word", "syns")).alias("_t"))
     rows = keyed.join(grouped, "_ek", "left")
     t = F.coalesce(F.col("_t"), F.array().cast("array<struct<sno:int,pos:int,word:string,syns:array<string>>>"))
-    toks = {s: F.array_sort(F.transform(F.filter(t, lambda e, s=s: e["sno"] == s),
-                                        lambda e: F.struct(e["pos"].alias("pos"), e["word"].alias("word"),
-                                                           e["syns"].alias("syns"))))
-            for s in (1, 2)}
-    out = base.select("id", F.lit(0).alias("aug_no"), "sentence_1", "sentence_2", "label")
+    # The two token arrays become columns once; every variant refers to them.
+    toks = rows.select("id", "label", "_ek", _sentence_tokens(t, 1).alias("_t1"), _sentence_tokens(t, 2).alias("_t2"),
+                       "sentence_1", "sentence_2")
+    cols = {1: F.col("_t1"), 2: F.col("_t2")}
+    variants = []
     for j in range(1, n_aug + 1):
         op = (j - 1) % len(OPERATIONS)
         aug = F.lit(j)
-        cols = []
-        for s, name in ((1, "sentence_1"), (2, "sentence_2")):
-            w = _variant_words(toks[s], op, seed, F.col("_ek"), aug, s, alpha)
-            cols.append(F.when(F.size(toks[s]) > 0, F.array_join(w, " ")).otherwise(F.col(name)).alias(name))
-        out = out.unionByName(rows.select("id", aug.alias("aug_no"), *cols, "label"))
+        sent = []
+        for s_no, name in ((1, "sentence_1"), (2, "sentence_2")):
+            w = _variant_words(cols[s_no], cols[3 - s_no], op, seed, F.col("_ek"), aug, s_no, alpha)
+            sent.append(F.when(F.size(cols[s_no]) > 0, F.array_join(w, " ")).otherwise(F.col(name)).alias(name))
+        variants.append(F.struct(aug.alias("aug_no"), *sent))
+    augmented = toks.select("id", "label", F.explode(F.array(*variants)).alias("v")).select(
+        "id", "v.aug_no", "v.sentence_1", "v.sentence_2", "label")
+    out = base.select("id", F.lit(0).alias("aug_no"), "sentence_1", "sentence_2", "label").unionByName(augmented)
     return out

@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 from pairscore.functions.text import words
 
 
+def _seeded_word_hash(i: int):
+    def h(w):
+        return F.xxhash64(F.lit(i), w)
+    return h
+
+
 def near_duplicates(examples: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
     """Pairs of examples with different ids whose word-set Jaccard ≥ threshold.
 
@@ -30,8 +36,7 @@ def near_duplicates(examples: DataFrame, threshold: float = 0.8, bands: int = 20
     ex = examples.select("id", ws.alias("ws")).filter(F.size("ws") > 0)
     ex = ex.withColumn("set_key", F.md5(F.array_join("ws", " ")))
     sets = ex.select("set_key", "ws").dropDuplicates(["set_key"])
-    sig = F.array(*[F.array_min(F.transform("ws", lambda w, i=i: F.xxhash64(F.lit(i), w)))
-                    for i in range(bands * rows)])
+    sig = F.array(*[F.array_min(F.transform("ws", _seeded_word_hash(i))) for i in range(bands * rows)])
     band_keys = F.array(*[F.struct(F.lit(b).alias("band"),
                                    F.xxhash64(F.slice(F.col("_sig"), b * rows + 1, rows)).alias("bkey"))
                           for b in range(bands)])

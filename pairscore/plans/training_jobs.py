@@ -96,15 +96,17 @@ def fit_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_similarity(spark: SparkSession, data_dir: str, out_dir: str, features=LEXICAL,
                      examples: DataFrame | None = None, epochs: int = 10, batch_size: int | None = None,
-                     steps_per_epoch: int = 4, opt: AdamW | None = None, seed: int = SEED):
+                     steps_per_epoch: int = 4, opt: AdamW | None = None, seed: int = SEED,
+                     lr: float = 0.2, decay_to: float = 0.05):
     """Mini-batch AdamW training with per-epoch validation; saves metrics and the model.
 
     Each epoch visits every example once in a fresh seeded order. The batch
     size defaults to a quarter of the examples: every step is a Spark job,
     so a handful of large steps per epoch keeps the job count independent
-    of the data size. Returns (model, metrics, training row count).
+    of the data size. The rate decays linearly from ``lr`` to
+    ``lr · decay_to`` so the last epochs settle instead of oscillating
+    around the L1 optimum. Returns (model, metrics, training row count).
     """
-    opt = opt or AdamW(lr=FULL_BATCH_LR)
     feats, vocab, vectors = _train_features(spark, data_dir, features, examples)
     feats = feats.persist()
     n = feats.count()
@@ -113,6 +115,7 @@ def train_similarity(spark: SparkSession, data_dir: str, out_dir: str, features=
         raise ValueError("no training examples")
     bs = batch_size or max(1, math.ceil(n / steps_per_epoch))
     n_batches = math.ceil(n / bs)
+    opt = opt or AdamW(lr=lr, decay_to=decay_to, total_steps=epochs * n_batches)
     layout = epoch_batches(feats, seed, range(1, epochs + 1), bs, content=("_rk",))
     write_batch_layout(layout.select("epoch", "batch_id", "label", "_x"), f"{out_dir}/layout")
     laid = spark.read.parquet(f"{out_dir}/layout")
