@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters that separate words: space, tab, carriage return, line feed.
 WORD_PATTERN = "[^ \t\r\n]+"
@@ -47,7 +48,7 @@ def join_pair_text_col(s1: Column | str, s2: Column | str, sep: str = PAIR_SEPAR
     return F.concat(_col(s1), F.lit(sep), _col(s2))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else t)
 

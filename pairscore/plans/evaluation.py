@@ -15,9 +15,11 @@ from pairscore.plans.common import (current_model_scores, current_test_scores, e
                                     labelled_examples, model_names, raw_split, scored_dev)
 from pairscore.sources.tables import read_table
 
-BAND = (F.when(F.col("label") < 1.5, F.lit("low"))
-        .when(F.col("label") < 3.5, F.lit("mid"))
-        .otherwise(F.lit("high")))
+def label_band():
+    """'low' below 1.5, 'mid' below 3.5, else 'high'."""
+    return (F.when(F.col("label") < 1.5, F.lit("low"))
+            .when(F.col("label") < 3.5, F.lit("mid"))
+            .otherwise(F.lit("high")))
 
 
 def upsert_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +106,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_analysis_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's dev error by source and label band (low < 1.5 ≤ mid < 3.5 ≤ high)."""
-    scored = scored_dev(spark, data_dir, keep_source=True).withColumn("band", BAND)
+    scored = scored_dev(spark, data_dir, keep_source=True).withColumn("band", label_band())
     bias = F.avg(F.col("prediction") - F.col("label")).alias("bias")
     return M.group_metrics(scored, ["model", "source", "band"], extra=[bias]).select(
         "model", "source", "band", "rows", "l1", "bias", "pearson")

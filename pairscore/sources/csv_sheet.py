@@ -31,6 +31,11 @@ WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
+# Spark reads a quoted empty field as its emptyValue and an unquoted one as
+# NULL, but treats an emptyValue equal to nullValue as NULL too; a marker
+# that no text contains keeps the two apart until it is turned back into "".
+EMPTY_MARKER = "\u0001pairscore-empty\u0001"
+
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -39,7 +44,7 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARKER,
     "mode": "FAILFAST",
 }
 
@@ -77,6 +82,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     because an explicit Spark CSV schema binds by position, not by name.
     """
     raw = spark.read.options(**READ_OPTIONS).csv(path)
+    raw = raw.select(*[F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns])
     if schema is None:
         return raw
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
