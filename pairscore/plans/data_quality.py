@@ -264,3 +264,13 @@ def file_order(df: DataFrame, col: str = "_file_pos") -> DataFrame:
     tagged = df.select("*", F.col("_metadata.file_path").alias("_file"),
                        F.col("_metadata.row_index").alias("_row_in_file"))
     return with_ordinals(tagged, ["_file", "_row_in_file"], ordinal_col=col).drop("_file", "_row_in_file")
+
+
+def source_mix_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share of each source in every split (all rows, repeats included),
+    to see whether training, dev and test data come from the same mix of sources."""
+    rows = raw_splits(spark, data_dir, ALL_SPLITS, keep_source=True)
+    counts = rows.groupBy("split", "source").agg(F.count(F.lit(1)).alias("rows"))
+    totals = rows.groupBy("split").agg(F.count(F.lit(1)).alias("_total"))
+    return counts.join(totals, "split").select(
+        "split", "source", "rows", (F.col("rows") / F.col("_total")).alias("share"))

@@ -457,6 +457,12 @@ SELECT split, feature, count(*) AS rows, {_pearson('value', 'label')} AS pearson
 FROM u WHERE value IS NOT NULL GROUP BY split, feature""")
 
 
+SOURCE_MIX_BY_SPLIT = _q("""
+, r AS (SELECT * FROM labelled_raw UNION ALL SELECT * FROM test_raw)
+SELECT split, source, count(*) AS rows, count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM r GROUP BY split, source""")
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name → reference SQL."""
     names = [n for n in globals() if n.isupper() and n not in ("WORDS", "VALID", "COMMON")
