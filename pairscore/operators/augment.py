@@ -130,9 +130,8 @@ def _sentence_tokens(t: Column, sno: int) -> Column:
 def augment_eda(examples: DataFrame, synonyms: DataFrame, alpha: float = 0.1, n_aug: int = 4,
                 seed: int = 42) -> DataFrame:
     """Originals (aug_no 0) plus ``n_aug`` variants: id, aug_no, sentence_1, sentence_2, label."""
-    base = examples.select("id", "sentence_1", "sentence_2", "label")
     ek = F.md5(F.to_json(F.struct("id", "sentence_1", "sentence_2", "label")))
-    keyed = base.withColumn("_ek", ek)
+    keyed = examples.select("id", "sentence_1", "sentence_2", "label").withColumn("_ek", ek)
     syn = synonyms.groupBy("word").agg(F.array_sort(F.collect_set("synonym")).alias("syns"))
     occ = word_rows(keyed, ["_ek"]).join(syn, "word", "left")
     grouped = occ.groupBy("_ek").agg(F.collect_list(F.struct("sno", "pos", "word", "syns")).alias("_t"))
@@ -142,7 +141,7 @@ def augment_eda(examples: DataFrame, synonyms: DataFrame, alpha: float = 0.1, n_
     toks = rows.select("id", "label", "_ek", _sentence_tokens(t, 1).alias("_t1"), _sentence_tokens(t, 2).alias("_t2"),
                        "sentence_1", "sentence_2")
     cols = {1: F.col("_t1"), 2: F.col("_t2")}
-    variants = []
+    variants = [F.struct(F.lit(0).alias("aug_no"), F.col("sentence_1"), F.col("sentence_2"))]
     for j in range(1, n_aug + 1):
         op = (j - 1) % len(OPERATIONS)
         aug = F.lit(j)
@@ -151,7 +150,6 @@ def augment_eda(examples: DataFrame, synonyms: DataFrame, alpha: float = 0.1, n_
             w = _variant_words(cols[s_no], cols[3 - s_no], op, seed, F.col("_ek"), aug, s_no, alpha)
             sent.append(F.when(F.size(cols[s_no]) > 0, F.array_join(w, " ")).otherwise(F.col(name)).alias(name))
         variants.append(F.struct(aug.alias("aug_no"), *sent))
-    augmented = toks.select("id", "label", F.explode(F.array(*variants)).alias("v")).select(
+    # The original (aug_no 0) and its variants come from one pass over the example.
+    return toks.select("id", "label", F.explode(F.array(*variants)).alias("v")).select(
         "id", "v.aug_no", "v.sentence_1", "v.sentence_2", "label")
-    out = base.select("id", F.lit(0).alias("aug_no"), "sentence_1", "sentence_2", "label").unionByName(augmented)
-    return out

@@ -33,16 +33,13 @@ def special_ids(vocab: DataFrame) -> dict[str, int]:
 def word_rows(df: DataFrame, key: Sequence[str], sentences: Sequence[str] = ("sentence_1", "sentence_2")) -> DataFrame:
     """One row per word occurrence: key columns, sno (1-based sentence), pos, word.
 
-    A sentence with no words (or NULL) yields no rows.
+    Both sentences are exploded in one pass over ``df``. A sentence with no
+    words (or NULL) yields no rows.
     """
-    parts = []
-    for i, s in enumerate(sentences, start=1):
-        parts.append(df.select(*key, F.lit(i).alias("sno"),
-                               F.posexplode(words(s)).alias("pos", "word")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    per_sentence = F.explode(F.array(*[F.struct(F.lit(i).alias("sno"), words(s).alias("w"))
+                                       for i, s in enumerate(sentences, start=1)])).alias("_s")
+    return (df.select(*key, per_sentence)
+            .select(*key, F.col("_s.sno").alias("sno"), F.posexplode("_s.w").alias("pos", "word")))
 
 
 def tokenize(df: DataFrame, vocab: DataFrame, key: Sequence[str],
@@ -97,10 +94,8 @@ def vocab_coverage(df: DataFrame, vocab: DataFrame, by: Sequence[str],
     Words are first counted per (group, word) with partial aggregation, so
     the vocabulary join sees each distinct word of a group once.
     """
-    parts = [df.select(*by, F.explode(words(s)).alias("word")) for s in sentences]
-    occ = parts[0]
-    for p in parts[1:]:
-        occ = occ.unionByName(p)
+    occ = df.select(*by, F.explode(F.flatten(F.array(*[F.coalesce(words(s), F.array().cast("array<string>"))
+                                                      for s in sentences]))).alias("word"))
     counted = occ.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
     known = vocab.select(F.col("token").alias("word")).distinct().withColumn("_known", F.lit(True))
     marked = counted.join(known, "word", "left")

@@ -118,8 +118,8 @@ def length_stats_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     group, so even a very large group is split across tasks.
     """
     rows = raw_splits(spark, data_dir, ALL_SPLITS, keep_source=True).distinct()
-    sent = rows.select("split", "source", F.col("sentence_1").alias("s")).unionByName(
-        rows.select("split", "source", F.col("sentence_2").alias("s"))).filter(F.col("s").isNotNull())
+    sent = rows.select("split", "source", F.explode(F.array("sentence_1", "sentence_2")).alias("s")) \
+        .filter(F.col("s").isNotNull())
     sent = sent.select("split", "source", word_count("s").alias("w"), F.char_length("s").alias("c"))
     stats = sent.groupBy("split", "source").agg(
         F.count(F.lit(1)).alias("sentences"),
@@ -248,7 +248,7 @@ def approx_distinct_sentences(spark: SparkSession, data_dir: str, rsd: float = 0
     out = None
     for name in ("train_pairs", "dev_pairs", "test_pairs", "score_requests"):
         df = read_table(spark, data_dir, name)
-        s = df.select(F.col("sentence_1").alias("s")).unionByName(df.select(F.col("sentence_2").alias("s")))
+        s = df.select(F.explode(F.array("sentence_1", "sentence_2")).alias("s"))
         est = s.agg(F.approx_count_distinct("s", rsd).cast("double").alias("estimate")) \
             .select(F.lit(name).alias("table_name"), "estimate")
         out = est if out is None else out.unionByName(est)

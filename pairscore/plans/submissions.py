@@ -84,10 +84,10 @@ def submission_check(spark: SparkSession, data_dir: str, model: str = "enc-large
     first_line = template.groupBy("id").agg(F.min("line_no").alias("_first_line"))
     marked = (filled.join(test.withColumn("_known", F.lit(True)), "id", "left")
               .join(first_line, "id", "left"))
-    out = None
-    for name, cond in problems:
-        part = marked.filter(F.coalesce(cond, F.lit(False))).select("line_no", "id", F.lit(name).alias("problem"))
-        out = part if out is None else out.unionByName(part)
+    # Every line is checked once: its problems become an array that is exploded.
+    found = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in problems]),
+                     lambda p: p.isNotNull())
+    out = marked.select("line_no", "id", F.explode(found).alias("problem"))
     missing_ids = test.join(template, "id", "left_anti").select(
         F.lit(None).cast("long").alias("line_no"), "id", F.lit("missing_id").alias("problem"))
     return out.unionByName(missing_ids)
