@@ -119,7 +119,10 @@ def train_similarity(spark: SparkSession, data_dir: str, out_dir: str, features=
     layout = epoch_batches(feats, seed, range(1, epochs + 1), bs, content=("_rk",))
     write_batch_layout(layout.select("epoch", "batch_id", "label", "_x"), f"{out_dir}/layout")
     laid = spark.read.parquet(f"{out_dir}/layout")
-    dev = _dev_features(spark, data_dir, features, vocab, vectors).persist()
+    dev = _dev_features(spark, data_dir, features, vocab, vectors)
+    # Training loss and dev metrics of an epoch come from one aggregation.
+    scoring = (feats.select(F.lit("train").alias("_set"), "label", "_x")
+               .unionByName(dev.select(F.lit("dev").alias("_set"), "label", "_x"))).persist()
     state = AdamWState(len(features), opt)
     metrics = []
     try:
@@ -128,12 +131,15 @@ def train_similarity(spark: SparkSession, data_dir: str, out_dir: str, features=
                 rows = laid.filter((F.col("epoch") == epoch) & (F.col("batch_id") == b))
                 g, _, _ = gradient_and_loss(rows, state.w, len(features))
                 state.step(g)
-            train_loss = mean_abs_error(feats, state.w)
-            val_loss, val_pearson = _validate(dev, state.w)
-            metrics.append((epoch, train_loss, val_loss, val_pearson))
+            p = linear(state.w)
+            got = {r["_set"]: r for r in scoring.groupBy("_set").agg(
+                F.avg(F.abs(p - F.col("label"))).alias("l1"), pearson_agg(p, F.col("label")).alias("r")).collect()}
+            dev_row = got.get("dev")
+            metrics.append((epoch, got["train"]["l1"], dev_row["l1"] if dev_row else None,
+                            dev_row["r"] if dev_row else None))
     finally:
         feats.unpersist()
-        dev.unpersist()
+        scoring.unpersist()
     settings = {**opt.settings(), "epochs": epochs, "batch_size": bs, "seed": seed}
     model = PairRegressor(tuple(features), tuple(state.w), settings, vocab, vectors)
     model.save(spark, f"{out_dir}/model")

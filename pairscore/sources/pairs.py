@@ -77,3 +77,14 @@ def load_splits(spark: SparkSession, data_dir: str, stage: str,
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def read_pairs_csv(spark: SparkSession, path: str, keep_source: bool = False) -> DataFrame:
+    """Read pair CSV files (header, pandas dialect) into a typed pair table.
+
+    Columns bind by header name, text is kept exactly (quoted line breaks,
+    commas and outer white space included, the text 'NA' stays text) and a
+    missing id or sentence column is an error.
+    """
+    from pairscore.sources.csv_sheet import read_csv
+    return bind_pairs(read_csv(spark, path), keep_source=keep_source)

@@ -7,7 +7,7 @@ from pairscore.operators.submission import SubmissionMismatchError, fill_by_id,
 from pairscore.plans import data_quality, submissions
 from pairscore.session import work_path
 from pairscore.sources import csv_sheet
-from pairscore.sources.pairs import MissingColumnError, bind_pairs
+from pairscore.sources.pairs import MissingColumnError, bind_pairs, read_pairs_csv
 from tests.conftest import data_dir
 
 # Made-up rows with quoting hazards: commas, quotes, line breaks, outer
@@ -94,3 +94,12 @@ def test_lexical_submission_sheet(spark):
 def test_predicted_targets_are_multiples_of_a_tenth(spark):
     rows = submissions.predict_submission(spark, data_dir("sf0.001")).collect()
     assert rows and all(abs(r["target"] * 10 - round(r["target"] * 10)) < 1e-9 for r in rows)
+
+
+def test_pair_csv_reader(spark):
+    path = work_path(spark, "pair_csv", unique=True)
+    df = spark.createDataFrame(TRICKY, "id string, sentence_1 string, sentence_2 string, label double")
+    csv_sheet.write_csv(df.select("sentence_2", "label", "id", "sentence_1"), path)
+    back = read_pairs_csv(spark, path)
+    assert back.columns == ["id", "sentence_1", "sentence_2", "label"]
+    assert _same([tuple(r) for r in back.collect()], TRICKY)
