@@ -2,12 +2,13 @@
 
 Two patterns are used.
 
-*Exactly-once per request* (dedup, scoring, late routing): each micro-batch
-is reduced to its requests' first deliveries in ``foreachBatch``, requests
-already emitted by earlier batches are removed with an anti-join on
-request_id, and the batch's output is written through a commit log keyed by
-batch id. A micro-batch replayed after a restart finds its commit and is
-skipped, so the output holds every request once.
+*Exactly-once per request* (scoring, late routing): a state-store
+aggregation by request_id keeps each request's first delivery and marks the
+micro-batch in which the request first appeared; ``foreachBatch`` writes the
+requests new in the batch through a commit log keyed by batch id. A
+micro-batch replayed after a restart finds its commit and is skipped, so
+the output holds every request once. The dedup job needs no state: each
+micro-batch writes per-request partials that are merged when read.
 
 *Event-time windows* (volume, score statistics): on-time first deliveries
 are de-duplicated within the watermark and counted in tumbling windows in
@@ -55,11 +56,32 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 # ---------------------------------------------------------------- exactly once per request
 
+def first_delivery_updates(stream: DataFrame) -> DataFrame:
+    """Per-request state kept in the state store, emitted in update mode.
+
+    Besides the first delivery, the state keeps the timestamps of the first
+    and of the latest micro-batch that carried the request
+    (``current_timestamp()`` is the micro-batch's timestamp in a stream and
+    is replayed unchanged after a restart). A request is new in a batch
+    exactly when both are that batch's timestamp, so no earlier output has
+    to be read to skip retries. The state is partitioned by request_id
+    across the executors; it is not expired, because a first delivery may
+    arrive arbitrarily late.
+    """
+    first = F.min_by(F.struct("client", "sentence_1", "sentence_2", "event_time"), F.col("arrived_at"))
+    tagged = stream.withColumn("_batch_ts", F.current_timestamp())
+    return (tagged.groupBy("request_id").agg(
+                first.alias("_f"), F.min("arrived_at").alias("first_arrived_at"),
+                F.max("arrived_at").alias("last_arrived_at"), F.count(F.lit(1)).cast("int").alias("deliveries"),
+                F.min("_batch_ts").alias("_first_batch"), F.max("_batch_ts").alias("_last_batch"))
+            .select("request_id", "_f.client", "_f.sentence_1", "_f.sentence_2", "_f.event_time",
+                    "first_arrived_at", "last_arrived_at", "deliveries", "_first_batch", "_last_batch"))
+
+
 class FirstDeliveryJob:
     """Emit each request's first delivery once, through ``emit`` into a commit log.
 
-    ``emit(first, batch_id)`` returns the DataFrame to commit for the batch;
-    it must carry request_id so later batches can skip emitted requests.
+    ``emit(first, batch_id)`` returns the DataFrame to commit for the batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, emit, schema: str, partition_by=()):
@@ -70,17 +92,17 @@ class FirstDeliveryJob:
         self.partition_by = tuple(partition_by)
         self.checkpoint = f"{root}/checkpoint"
 
-    def _batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _batch(self, updates: DataFrame, batch_id: int) -> None:
         unit = f"{batch_id:012d}"
         if unit in self.log.committed():
             return
-        first = first_deliveries(batch)
-        seen = self.log.read(self.schema).select("request_id")
-        fresh = first.join(seen, "request_id", "left_anti")
+        fresh = updates.filter(F.col("_first_batch") == F.col("_last_batch")).drop("_first_batch", "_last_batch")
         self.log.write(unit, self.emit(fresh, batch_id), self.partition_by)
 
     def run(self, stream: DataFrame, available_now: bool = True):
-        return _run(stream.writeStream.foreachBatch(self._batch), self.checkpoint, available_now)
+        updates = first_delivery_updates(stream)
+        return _run(updates.writeStream.outputMode("update").foreachBatch(self._batch), self.checkpoint,
+                    available_now)
 
     def result(self) -> DataFrame:
         return self.log.read(self.schema)
