@@ -1,9 +1,9 @@
 """The pair-similarity model: a linear head over pair features.
 
-The original training script fine-tunes a pretrained transformer as a
-regressor. Here the same objective (mean absolute error) and optimiser
-(AdamW) train a linear head over word-overlap features, optionally with
-the mean-pooled token-vector cosine. Lexical features do not recognise
+Fine-tuning a pretrained transformer is single-machine GPU work; here the
+same objective (mean absolute error) and optimiser (AdamW) train a linear
+head over word-overlap features, optionally with the mean-pooled
+token-vector cosine, as a Spark job. Lexical features do not recognise
 paraphrases the way a transformer does; ``score_with_encoder`` scores with
 a user-supplied network instead.
 

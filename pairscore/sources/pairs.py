@@ -52,7 +52,7 @@ def read_pairs(spark: SparkSession, data_dir: str, table: str, keep_source: bool
 
 # Which files each stage loads, as (split name, table name). Stage 'fit'
 # trains and validates; other stages test and predict. The test split reads
-# the validation table, as the original training script does by default.
+# the validation table: by default a test run measures on the validation data.
 STAGE_SPLITS: Mapping[str, tuple[tuple[str, str], ...]] = {
     "fit": (("train", "train_pairs"), ("dev", "dev_pairs")),
     "predict": (("test", "dev_pairs"), ("predict", "test_pairs")),
