@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairscore.session import work_path
-from pairscore.sources.tables import read_table
 from pairscore.streaming import requests as S
 
 PATTERN = "score_requests.parquet"
@@ -38,11 +37,9 @@ def stream_late_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time requests per client in 10-minute event-time windows."""
-    return S.request_volume(spark, _stream(spark, data_dir), work_path(spark, "stream_volume", unique=True),
-                            source=read_table(spark, data_dir, "score_requests"))
+    return S.request_volume(spark, _stream(spark, data_dir), work_path(spark, "stream_volume", unique=True))
 
 
 def stream_client_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly request count and score statistics per client over on-time valid requests."""
-    return S.client_score_stats(spark, _stream(spark, data_dir), work_path(spark, "stream_score_stats", unique=True),
-                                source=read_table(spark, data_dir, "score_requests"))
+    return S.client_score_stats(spark, _stream(spark, data_dir), work_path(spark, "stream_score_stats", unique=True))

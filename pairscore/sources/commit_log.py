@@ -54,9 +54,18 @@ class CommitLog:
         w.parquet(self.data_path(unit, attempt))
         self.commit(unit, attempt)
 
-    def read(self, schema: str) -> DataFrame:
-        """Union of the committed attempts (empty with ``schema`` when none)."""
+    def read(self, schema: str, with_unit: bool = False) -> DataFrame:
+        """Union of the committed attempts (empty with ``schema`` when none).
+
+        ``with_unit`` keeps the unit each row was committed under as a string.
+        """
         paths = [self.data_path(u, a) for u, a in sorted(self.committed().items())]
         if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths)
+            empty = self.spark.createDataFrame([], schema)
+            return empty.withColumn("unit", F.lit(None).cast("string")) if with_unit else empty
+        out = self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths)
+        # Numeric unit names are read back as numbers; restore their zero-padded form.
+        unit = F.col("unit").cast("string")
+        unit = F.when(unit.rlike("^[0-9]+$"), F.lpad(unit, 12, "0")).otherwise(unit)
+        out = out.withColumn("unit", unit) if with_unit else out.drop("unit")
+        return out.drop("attempt")

@@ -10,12 +10,11 @@ micro-batch replayed after a restart finds its commit and is skipped, so
 the output holds every request once. The dedup job needs no state: each
 micro-batch writes per-request partials that are merged when read.
 
-*Event-time windows* (volume, score statistics): on-time first deliveries
-are de-duplicated within the watermark and counted in tumbling windows in
-append mode, so each window is written once, after the watermark passes
-its end. When a bounded run (``availableNow``) ends, windows the watermark
-has not yet closed are drained once by the same computation over their
-rows.
+*Event-time windows* (volume, score statistics): the on-time requests new
+in each micro-batch are counted per window into mergeable partials, and a
+window is written once, when the watermark (largest event time minus the
+allowance) passes its end. When a bounded run (``availableNow``) ends,
+windows the watermark has not passed are merged once from their partials.
 
 The stream's state and progress live in a checkpoint folder; restarting
 with the same folder resumes where the previous run stopped.
@@ -23,8 +22,6 @@ with the same folder resumes where the previous run stopped.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,29 +179,33 @@ def late_request_stream(spark: SparkSession, stream: DataFrame, root: str, late_
 
 # ---------------------------------------------------------------- event-time windows
 
-def on_time(df: DataFrame, late_after: float = LATE_AFTER_SECONDS) -> DataFrame:
-    """Deliveries that arrived at most ``late_after`` seconds after their event time.
-
-    All deliveries of a request share its event time, so a request has an
-    on-time delivery exactly when its first delivery is on time.
-    """
-    return df.filter(delay_seconds() <= late_after)
+def on_time(df: DataFrame, late_after: float = LATE_AFTER_SECONDS, arrived: str = "arrived_at") -> DataFrame:
+    """Rows that arrived at most ``late_after`` seconds after their event time."""
+    return df.filter(delay_seconds(arrived) <= late_after)
 
 
-def _windowed(df: DataFrame, duration: str, aggs) -> DataFrame:
-    agg = df.groupBy(F.window("event_time", duration).alias("w"), "client").agg(*aggs)
-    rest = [c for c in agg.columns if c not in ("w", "client")]
-    return agg.select("client", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *rest)
+def _seconds(text: str) -> int:
+    n, unit = text.split()
+    return int(n) * {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
 
 
-def _volume_aggs():
+def _volume_partials(df: DataFrame) -> list:
     return [F.count(F.lit(1)).alias("requests"), F.count(F.when(~is_valid_request(), 1)).alias("invalid")]
 
 
-def _score_aggs():
-    return [F.count(F.lit(1)).alias("requests"), F.avg("score").alias("mean_score"),
-            F.max("score").alias("max_score"),
-            (F.count(F.when(F.col("score") >= 2.5, 1)) / F.count(F.lit(1))).alias("share_high")]
+def _volume_final() -> list:
+    return [F.sum("requests").alias("requests"), F.sum("invalid").alias("invalid")]
+
+
+def _score_partials(df: DataFrame) -> list:
+    return [F.count(F.lit(1)).alias("requests"), F.sum("score").alias("score_sum"),
+            F.max("score").alias("max_score"), F.count(F.when(F.col("score") >= 2.5, 1)).alias("high")]
+
+
+def _score_final() -> list:
+    n = F.sum("requests")
+    return [n.alias("requests"), (F.sum("score_sum") / n).alias("mean_score"), F.max("max_score").alias("max_score"),
+            (F.sum("high") / n).alias("share_high")]
 
 
 def _scored_valid(df: DataFrame) -> DataFrame:
@@ -212,74 +213,114 @@ def _scored_valid(df: DataFrame) -> DataFrame:
 
 
 class WindowedCounts:
-    """Append-mode windowed aggregation over on-time first deliveries, with a final drain."""
+    """Tumbling event-time windows over on-time first deliveries, each window written once.
+
+    Per micro-batch: the requests new in the batch (their first delivery, from
+    the state-store aggregation) are filtered to on-time ones and counted per
+    client and window into mergeable partials; the batch's largest event time
+    goes to a small log. The watermark is the largest event time seen minus
+    the allowance; windows whose end the watermark passed during this batch
+    are merged from their partials and written once. Every write goes through
+    a commit log keyed by batch id, so a replayed batch changes nothing.
+    After a bounded run the windows the watermark never passed are merged
+    once from their partials.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, duration: str, aggs, prepare=None,
+    def __init__(self, spark: SparkSession, root: str, duration: str, partials, final, prepare=None,
                  late_after: float = LATE_AFTER_SECONDS, skew_allowance: str = "5 minutes"):
         self.spark = spark
         self.root = root
         self.duration = duration
-        self.aggs = aggs
+        self.partials_fn = partials
+        self.final_fn = final
         self.prepare = prepare or (lambda df: df)
         self.late_after = late_after
-        delay = int(late_after) + _seconds(skew_allowance)
-        self.watermark = f"{delay} seconds"
-
-    def run(self, stream: DataFrame, available_now: bool = True) -> DataFrame:
-        deduped = (on_time(stream, self.late_after).withWatermark("event_time", self.watermark)
-                   .dropDuplicatesWithinWatermark(["request_id"]))
-        windows = _windowed(self.prepare(deduped), self.duration, self.aggs())
-        handle = _run(windows.writeStream.outputMode("append").format("parquet")
-                      .option("path", f"{self.root}/windows"), f"{self.root}/checkpoint", available_now)
-        return handle
-
-    def result(self, handle, source: DataFrame | None = None) -> DataFrame:
-        """Emitted windows, plus (after a bounded run) the windows still open at its end."""
-        emitted = self.spark.read.parquet(f"{self.root}/windows")
-        if source is None:
-            return emitted
-        wm = _last_watermark(handle)
-        # Windows ending after the final watermark were never emitted; their
-        # rows all have event_time ≥ the start of the first such window.
-        first_open = _floor_window(wm, self.duration)
-        tail = source.filter(F.col("event_time") >= F.lit(first_open))
-        firsts = on_time(first_deliveries(tail).withColumnRenamed("first_arrived_at", "arrived_at"), self.late_after)
-        drained = _windowed(self.prepare(firsts), self.duration, self.aggs())
-        drained = drained.join(emitted.select("client", "window_start"), ["client", "window_start"], "left_anti")
-        return emitted.unionByName(drained.select(*emitted.columns))
-
-
-def _seconds(text: str) -> int:
-    n, unit = text.split()
-    return int(n) * {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
-
-
-def _last_watermark(handle) -> dt.datetime:
-    progress = handle.lastProgress or {}
-    raw = (progress.get("eventTime") or {}).get("watermark")
-    if not raw:
-        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    return dt.datetime.fromisoformat(raw.replace("Z", "+00:00"))
-
-
-def _floor_window(ts: dt.datetime, duration: str) -> dt.datetime:
-    step = _seconds(duration)
-    epoch = int(ts.timestamp())
-    return dt.datetime.fromtimestamp(epoch - epoch % step, tz=dt.timezone.utc)
+        self.allowance = int(late_after) + _seconds(skew_allowance)
+        self.partials = CommitLog(spark, f"{root}/partials")
+        self.marks = CommitLog(spark, f"{root}/marks")
+        self.windows = CommitLog(spark, f"{root}/windows")
+
+    def _windowed(self, df: DataFrame) -> DataFrame:
+        agg = df.groupBy(F.window("event_time", self.duration).alias("w"), "client").agg(*self.partials_fn(df))
+        rest = [c for c in agg.columns if c not in ("w", "client")]
+        return agg.select("client", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *rest)
+
+    def _watermarks(self, upto_unit: str) -> tuple:
+        """(watermark before this batch, watermark after it) from the marks log."""
+        marks = self.marks.read("max_event bigint", with_unit=True)
+        rows = {r["unit"]: r["max_event"] for r in marks.select("unit", "max_event").collect()}
+        before = [v for u, v in rows.items() if u < upto_unit and v is not None]
+        upto = before + ([rows[upto_unit]] if rows.get(upto_unit) is not None else [])
+        to_wm = lambda xs: (max(xs) - self.allowance * 1_000_000) if xs else None
+        return to_wm(before), to_wm(upto)
 
+    def _batch(self, updates: DataFrame, batch_id: int) -> None:
+        unit = f"{batch_id:012d}"
+        if unit in self.windows.committed():
+            return
+        fresh = (updates.filter(F.col("_first_batch") == F.col("_last_batch"))
+                 .select("request_id", "client", "sentence_1", "sentence_2", "event_time",
+                         F.col("first_arrived_at").alias("arrived_at")))
+        prepared = self.prepare(on_time(fresh, self.late_after)).persist()
+        self.partials.write(unit, self._windowed(prepared))
+        self.marks.write(unit, prepared.agg(F.max(F.unix_micros("event_time")).alias("max_event")))
+        prepared.unpersist()
+        before, after = self._watermarks(unit)
+        closing = self._closed(before, after)
+        self.windows.write(unit, closing)
+
+    def _partial_rows(self) -> DataFrame:
+        return self.partials.read(self._partial_schema())
+
+    def _partial_schema(self) -> str:
+        base = "client string, window_start timestamp, window_end timestamp, requests bigint"
+        if self.partials_fn is _volume_partials:
+            return base + ", invalid bigint"
+        return base + ", score_sum double, max_score double, high bigint"
+
+    def _merge(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy("client", "window_start", "window_end").agg(*self.final_fn())
+
+    def _closed(self, before, after) -> DataFrame:
+        parts = self._partial_rows()
+        end_us = F.unix_micros("window_end")
+        if after is None:
+            parts = parts.filter(F.lit(False))
+        else:
+            parts = parts.filter(end_us <= F.lit(after))
+            if before is not None:
+                parts = parts.filter(end_us > F.lit(before))
+        return self._merge(parts)
 
-def request_volume(spark: SparkSession, stream: DataFrame, root: str, source: DataFrame | None = None,
-                   available_now: bool = True) -> DataFrame:
+    def run(self, stream: DataFrame, available_now: bool = True):
+        updates = first_delivery_updates(stream)
+        return _run(updates.writeStream.outputMode("update").foreachBatch(self._batch),
+                    f"{self.root}/checkpoint", available_now)
+
+    def result(self, drain: bool = True) -> DataFrame:
+        """Written windows, plus (after a bounded run) the windows still open, merged once."""
+        merged_schema = self._merge(self.spark.createDataFrame([], self._partial_schema())).schema
+        written = self.windows.read(merged_schema.simpleString()[len("struct<"):-1].replace(":", " "))
+        if not drain:
+            return written
+        last = max(self.marks.committed(), default=None)
+        _, wm = self._watermarks(last) if last else (None, None)
+        parts = self._partial_rows()
+        if wm is not None:
+            parts = parts.filter(F.unix_micros("window_end") > F.lit(wm))
+        return written.unionByName(self._merge(parts))
+
+
+def request_volume(spark: SparkSession, stream: DataFrame, root: str, available_now: bool = True) -> DataFrame:
     """On-time requests and invalid requests per client in 10-minute event-time windows."""
-    job = WindowedCounts(spark, root, "10 minutes", _volume_aggs)
-    handle = job.run(stream, available_now)
-    return job.result(handle, source).select("client", "window_start", "window_end", "requests", "invalid")
+    job = WindowedCounts(spark, root, "10 minutes", _volume_partials, _volume_final)
+    job.run(stream, available_now)
+    return job.result(drain=available_now).select("client", "window_start", "window_end", "requests", "invalid")
 
 
-def client_score_stats(spark: SparkSession, stream: DataFrame, root: str, source: DataFrame | None = None,
-                       available_now: bool = True) -> DataFrame:
+def client_score_stats(spark: SparkSession, stream: DataFrame, root: str, available_now: bool = True) -> DataFrame:
     """Hourly count and lexical score statistics per client over on-time valid requests."""
-    job = WindowedCounts(spark, root, "1 hour", _score_aggs, prepare=_scored_valid)
-    handle = job.run(stream, available_now)
-    return job.result(handle, source).select("client", "window_start", "requests", "mean_score",
-                                             "max_score", "share_high")
+    job = WindowedCounts(spark, root, "1 hour", _score_partials, _score_final, prepare=_scored_valid)
+    job.run(stream, available_now)
+    return job.result(drain=available_now).select("client", "window_start", "requests", "mean_score",
+                                                  "max_score", "share_high")

@@ -117,7 +117,6 @@ def test_window_stream_over_several_batches(spark):
     for f in files:
         os.rename(f + ".tmp", f)
     root = work_path(spark, "stream_volume_test", unique=True)
-    source = spark.read.parquet(f"{d}/score_requests.parquet")
-    out = S.request_volume(spark, S.request_stream(spark, src, "*.parquet", 1), root, source=source)
+    out = S.request_volume(spark, S.request_stream(spark, src, "*.parquet", 1), root)
     cols, expected = _expected("stream_request_volume", d)
     assert_same_rows(rows_of_spark(out, cols), expected, "windows over batches")
