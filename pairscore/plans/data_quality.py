@@ -44,18 +44,23 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pair_key(df: DataFrame) -> DataFrame:
-    """Normalised sentences as an unordered pair: sentence_a ≤ sentence_b (binary order)."""
+    """Normalised sentences as an unordered pair: sentence_a ≤ sentence_b (binary order).
+
+    A row missing either sentence has no key (both NULL): ``least`` and
+    ``greatest`` skip NULLs, which would otherwise key (NULL, x) as (x, x).
+    """
     n1, n2 = normalized_text("sentence_1"), normalized_text("sentence_2")
+    both = F.col("_n1").isNotNull() & F.col("_n2").isNotNull()
     return (df.withColumn("_n1", n1).withColumn("_n2", n2)
-            .withColumn("sentence_a", F.least("_n1", "_n2"))
-            .withColumn("sentence_b", F.greatest("_n1", "_n2")))
+            .withColumn("sentence_a", F.when(both, F.least("_n1", "_n2")))
+            .withColumn("sentence_b", F.when(both, F.greatest("_n1", "_n2"))))
 
 
 def conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same normalised sentence pair (either order) labelled differently in train/dev."""
     ex = _pair_key(labelled_examples(spark, data_dir, keep_source=False))
-    # Distinct (key, id, label) first: the id lists and label ranges are then
-    # built from pre-reduced rows, with partial aggregation per key.
+    # Counts, label ranges and id sets are partial aggregates, so a key held
+    # by many rows is reduced on the map side before the shuffle.
     return (ex.groupBy("sentence_a", "sentence_b").agg(
                 F.count(F.lit(1)).alias("rows"),
                 F.min("label").alias("min_label"),

@@ -463,6 +463,41 @@ SELECT split, source, count(*) AS rows, count(*) / sum(count(*)) OVER (PARTITION
 FROM r GROUP BY split, source""")
 
 
+def _normalized(s: str) -> str:
+    """NFC, tabs/CR/LF to spaces, space runs collapsed, spaces trimmed from both ends."""
+    spaced = f"regexp_replace(nfc_normalize({s}), '[\\t\\r\\n]', ' ', 'g')"
+    return f"trim(regexp_replace({spaced}, ' {{2,}}', ' ', 'g'), ' ')"
+
+
+NORMALIZE_TEXT = _q(f"""
+, n AS (SELECT id, sentence_1 AS o1, sentence_2 AS o2, {_normalized('sentence_1')} AS n1,
+               {_normalized('sentence_2')} AS n2 FROM train_pairs)
+SELECT id, n1 AS sentence_1, n2 AS sentence_2, (o1 IS DISTINCT FROM n1) OR (o2 IS DISTINCT FROM n2) AS changed
+FROM n""")
+
+CONFLICTING_LABELS = _q(f"""
+, k AS (SELECT id, label, least({_normalized('sentence_1')}, {_normalized('sentence_2')}) AS a,
+               greatest({_normalized('sentence_1')}, {_normalized('sentence_2')}) AS b FROM examples),
+g AS (SELECT a, b, count(*) AS rows, min(label) AS min_label, max(label) AS max_label,
+             list_sort(list_distinct(list(id))) AS ids FROM k GROUP BY a, b)
+SELECT a AS sentence_a, b AS sentence_b, rows, min_label, max_label, max_label - min_label AS spread, ids
+FROM g WHERE min_label <> max_label""")
+
+TRAIN_DEV_LEAKAGE = _q(f"""
+, probe_raw AS (SELECT split, id, sentence_1, sentence_2 FROM examples WHERE split = 'dev'
+                UNION ALL SELECT 'test', id, sentence_1, sentence_2 FROM test_pairs),
+probe AS (SELECT row_number() OVER () AS rid, split, id, {_normalized('sentence_1')} AS n1,
+                 {_normalized('sentence_2')} AS n2 FROM probe_raw),
+tr AS (SELECT id, label, {_normalized('sentence_1')} AS n1, {_normalized('sentence_2')} AS n2
+       FROM examples WHERE split = 'train')
+SELECT p.split, p.id, list_sort(list_distinct(list(t.id))) AS train_ids, min(t.label) AS train_label_min,
+       max(t.label) AS train_label_max, bool_or(t.n1 = p.n1) AS same_order
+FROM probe p JOIN tr t
+  ON p.n1 IS NOT NULL AND p.n2 IS NOT NULL
+ AND least(p.n1, p.n2) = least(t.n1, t.n2) AND greatest(p.n1, p.n2) = greatest(t.n1, t.n2)
+GROUP BY p.rid, p.split, p.id""")
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name → reference SQL."""
     names = [n for n in globals() if n.isupper() and n not in ("WORDS", "VALID", "COMMON")
