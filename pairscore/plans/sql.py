@@ -463,6 +463,37 @@ SELECT split, source, count(*) AS rows, count(*) / sum(count(*)) OVER (PARTITION
 FROM r GROUP BY split, source""")
 
 
+PAD_TRUNCATE = f"""WITH
+tok AS ({TOKENIZE}),
+sp AS (SELECT max(token_id) FILTER (WHERE token = '[CLS]') AS cls, max(token_id) FILTER (WHERE token = '[SEP]') AS sep,
+              max(token_id) FILTER (WHERE token = '[PAD]') AS pad FROM vocab),
+k AS (SELECT id, ids, least(len(ids), 158) AS kept FROM tok)
+SELECT id,
+       CAST(list_concat([sp.cls], ids[1:158], [sp.sep], list_transform(range(158 - kept), lambda x: sp.pad))
+            AS INTEGER[]) AS input_ids,
+       CAST(list_concat(list_transform(range(kept + 2), lambda x: 1), list_transform(range(158 - kept), lambda x: 0))
+            AS INTEGER[]) AS attention_mask,
+       len(ids) > 158 AS truncated
+FROM k, sp"""
+
+MEAN_POOL = f"""WITH
+tv AS (SELECT v.token AS word, CAST(t.vector AS DOUBLE[]) AS vec FROM vocab v JOIN token_vectors t USING (token_id)
+       WHERE v.token NOT IN ('[CLS]', '[PAD]', '[SEP]', '[UNK]', '[MASK]')),
+occ AS (SELECT id, 1 AS sno, unnest({_words('sentence_1')}) AS word FROM test_pairs
+        UNION ALL SELECT id, 2, unnest({_words('sentence_2')}) FROM test_pairs),
+used AS (SELECT o.id, o.sno, tv.vec FROM occ o JOIN tv USING (word)),
+el AS (SELECT id, sno, generate_subscripts(vec, 1) AS i, unnest(vec) AS x FROM used),
+s AS (SELECT id, sno, i, sum(x) AS x FROM el GROUP BY ALL),
+n AS (SELECT id, count(*) FILTER (WHERE sno = 1) AS n1, count(*) FILTER (WHERE sno = 2) AS n2 FROM used GROUP BY id),
+d AS (SELECT a.id, sum(a.x * b.x) AS dot FROM s a JOIN s b ON a.id = b.id AND a.i = b.i AND a.sno = 1 AND b.sno = 2
+      GROUP BY a.id),
+l AS (SELECT id, sqrt(sum(x * x) FILTER (WHERE sno = 1)) AS l1, sqrt(sum(x * x) FILTER (WHERE sno = 2)) AS l2
+      FROM s GROUP BY id)
+SELECT t.id, CAST(coalesce(n.n1, 0) AS INTEGER) AS n1, CAST(coalesce(n.n2, 0) AS INTEGER) AS n2,
+       CASE WHEN l.l1 > 0 AND l.l2 > 0 THEN d.dot / (l.l1 * l.l2) END AS cosine
+FROM test_pairs t LEFT JOIN n USING (id) LEFT JOIN d USING (id) LEFT JOIN l USING (id)"""
+
+
 def _normalized(s: str) -> str:
     """NFC, tabs/CR/LF to spaces, space runs collapsed, spaces trimmed from both ends."""
     spaced = f"regexp_replace(nfc_normalize({s}), '[\\t\\r\\n]', ' ', 'g')"
