@@ -1,8 +1,9 @@
 """Vocabulary ids, fixed-length sequences and vocabulary coverage.
 
 Words are mapped to ids by an equi-join with the vocabulary, not by a map
-shipped to every task: the vocabulary may be large, and adaptive execution
-broadcasts it only when its measured size allows. A pair's word rows are
+shipped to every task: the vocabulary may be large, so it is broadcast only
+when its measured size is within a bound (``lookup.bounded_broadcast``) and
+joined with a shuffle otherwise. A pair's word rows are
 regrouped by the pair's key; a group holds one pair's words, so its size is
 bounded by the sentence lengths.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairscore.functions.text import words
+from pairscore.operators.lookup import bounded_broadcast
 
 CLS, PAD, SEP, UNK = "[CLS]", "[PAD]", "[SEP]", "[UNK]"
 SPECIAL_TOKENS = (CLS, PAD, SEP, UNK, "[MASK]")
@@ -53,6 +55,7 @@ def tokenize(df: DataFrame, vocab: DataFrame, key: Sequence[str],
     sp = special_ids(vocab)
     unk, sep = sp[UNK], sp[SEP]
     v = vocab.select(F.col("token").alias("word"), F.col("token_id"))
+    v = bounded_broadcast(v, F.octet_length("word") + F.lit(16))
     occ = word_rows(df, key, sentences).join(v, "word", "left")
     occ = occ.select(*key, "sno", "pos", F.coalesce("token_id", F.lit(unk)).alias("tid"))
     grouped = occ.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("sno", "pos", "tid"))).alias("_t"))

@@ -479,19 +479,20 @@ FROM k, sp"""
 MEAN_POOL = f"""WITH
 tv AS (SELECT v.token AS word, CAST(t.vector AS DOUBLE[]) AS vec FROM vocab v JOIN token_vectors t USING (token_id)
        WHERE v.token NOT IN ('[CLS]', '[PAD]', '[SEP]', '[UNK]', '[MASK]')),
-occ AS (SELECT id, 1 AS sno, unnest({_words('sentence_1')}) AS word FROM test_pairs
-        UNION ALL SELECT id, 2, unnest({_words('sentence_2')}) FROM test_pairs),
-used AS (SELECT o.id, o.sno, tv.vec FROM occ o JOIN tv USING (word)),
-el AS (SELECT id, sno, generate_subscripts(vec, 1) AS i, unnest(vec) AS x FROM used),
-s AS (SELECT id, sno, i, sum(x) AS x FROM el GROUP BY ALL),
-n AS (SELECT id, count(*) FILTER (WHERE sno = 1) AS n1, count(*) FILTER (WHERE sno = 2) AS n2 FROM used GROUP BY id),
-d AS (SELECT a.id, sum(a.x * b.x) AS dot FROM s a JOIN s b ON a.id = b.id AND a.i = b.i AND a.sno = 1 AND b.sno = 2
-      GROUP BY a.id),
-l AS (SELECT id, sqrt(sum(x * x) FILTER (WHERE sno = 1)) AS l1, sqrt(sum(x * x) FILTER (WHERE sno = 2)) AS l2
-      FROM s GROUP BY id)
+tp AS (SELECT row_number() OVER () AS rid, id, sentence_1, sentence_2 FROM test_pairs),
+occ AS (SELECT rid, 1 AS sno, unnest({_words('sentence_1')}) AS word FROM tp
+        UNION ALL SELECT rid, 2, unnest({_words('sentence_2')}) FROM tp),
+used AS (SELECT o.rid, o.sno, tv.vec FROM occ o JOIN tv USING (word)),
+el AS (SELECT rid, sno, generate_subscripts(vec, 1) AS i, unnest(vec) AS x FROM used),
+s AS (SELECT rid, sno, i, sum(x) AS x FROM el GROUP BY ALL),
+n AS (SELECT rid, count(*) FILTER (WHERE sno = 1) AS n1, count(*) FILTER (WHERE sno = 2) AS n2 FROM used GROUP BY rid),
+d AS (SELECT a.rid, sum(a.x * b.x) AS dot FROM s a JOIN s b ON a.rid = b.rid AND a.i = b.i AND a.sno = 1 AND b.sno = 2
+      GROUP BY a.rid),
+l AS (SELECT rid, sqrt(sum(x * x) FILTER (WHERE sno = 1)) AS l1, sqrt(sum(x * x) FILTER (WHERE sno = 2)) AS l2
+      FROM s GROUP BY rid)
 SELECT t.id, CAST(coalesce(n.n1, 0) AS INTEGER) AS n1, CAST(coalesce(n.n2, 0) AS INTEGER) AS n2,
        CASE WHEN l.l1 > 0 AND l.l2 > 0 THEN d.dot / (l.l1 * l.l2) END AS cosine
-FROM test_pairs t LEFT JOIN n USING (id) LEFT JOIN d USING (id) LEFT JOIN l USING (id)"""
+FROM tp t LEFT JOIN n USING (rid) LEFT JOIN d USING (rid) LEFT JOIN l USING (rid)"""
 
 
 def _normalized(s: str) -> str:

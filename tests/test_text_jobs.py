@@ -58,6 +58,39 @@ def test_mean_pool_matches_numpy(spark):
             assert abs(r["cosine"] - a @ b / np.linalg.norm(a) / np.linalg.norm(b)) < 1e-6
 
 
+def _tiny_vocab(spark):
+    vocab = spark.createDataFrame(
+        [(0, "[CLS]"), (1, "[PAD]"), (2, "[SEP]"), (3, "[UNK]"), (4, "[MASK]"), (5, "a"), (6, "b"), (7, "c")],
+        "token_id int, token string")
+    # "c" has no vector; "[UNK]" has one but is a special token and is skipped.
+    vectors = spark.createDataFrame([(3, [9.0, 9.0]), (5, [1.0, 0.0]), (6, [0.0, 1.0])],
+                                    "token_id int, vector array<float>")
+    return vocab, vectors
+
+
+def test_mean_pool_one_row_per_input_row(spark):
+    vocab, vectors = _tiny_vocab(spark)
+    rows = spark.createDataFrame(
+        [("x", "a a b", "b"), ("x", "a a b", "b"), ("n", None, "a"), ("e", "", "c"), ("u", "[UNK] a", "zz a")],
+        "id string, sentence_1 string, sentence_2 string")
+    got = sorted((r["id"], r["n1"], r["n2"], None if r["cosine"] is None else round(r["cosine"], 6))
+                 for r in mean_pool_cosine(rows.repartition(3), ["id"], vocab, vectors).collect())
+    x = round(1 / np.sqrt(5), 6)
+    assert got == sorted([("x", 3, 1, x), ("x", 3, 1, x), ("n", 0, 1, None), ("e", 0, 0, None), ("u", 1, 1, 1.0)])
+
+
+def test_bounded_broadcast_measures_the_table(spark):
+    from pyspark.sql import functions as F
+    from pairscore.operators.lookup import bounded_broadcast, measured_bytes
+    vocab, _ = _tiny_vocab(spark)
+    size = F.octet_length("token") + F.lit(16)
+    assert measured_bytes(vocab, size) == sum(len(t) + 16 for t in
+                                              ["[CLS]", "[PAD]", "[SEP]", "[UNK]", "[MASK]", "a", "b", "c"])
+    assert bounded_broadcast(vocab, size, limit_bytes=10) is vocab
+    hinted = bounded_broadcast(vocab, size, limit_bytes=10_000)
+    assert hinted is not vocab and sorted(hinted.collect()) == sorted(vocab.collect())
+
+
 def test_augmentation_laws(spark):
     d = data_dir("sf0.01")
     ex = split_examples(spark, d, "train", keep_source=False)
