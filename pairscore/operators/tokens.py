@@ -44,27 +44,42 @@ def word_rows(df: DataFrame, key: Sequence[str], sentences: Sequence[str] = ("se
             .select(*key, F.col("_s.sno").alias("sno"), F.posexplode("_s.w").alias("pos", "word")))
 
 
+def _position_tag(sno: int):
+    """A two-argument lambda: ``transform`` passes each word and its index."""
+    return lambda w, pos: F.struct(F.lit(sno).alias("sno"), pos.alias("pos"), w.alias("word"))
+
+
 def tokenize(df: DataFrame, vocab: DataFrame, key: Sequence[str],
              sentences: Sequence[str] = ("sentence_1", "sentence_2")) -> DataFrame:
     """Key columns plus ``ids`` (sentence_1's ids, the [SEP] id, sentence_2's ids),
     ``n_unknown`` and ``n1`` (ids of sentence_1).
 
-    ``key`` must identify rows of ``df``. No opening, closing or padding ids
-    are added and nothing is truncated.
+    One output row per row of ``df``. No opening, closing or padding ids
+    are added and nothing is truncated. Each row's word occurrences are
+    exploded (a NULL or empty text still leaves its row), mapped through the
+    vocabulary join and collected again by a row id; the partial aggregate
+    collects a row's ids in the stage that exploded them, so one row per
+    input row is shuffled and nothing is joined back to the input.
     """
     sp = special_ids(vocab)
     unk, sep = sp[UNK], sp[SEP]
-    v = vocab.select(F.col("token").alias("word"), F.col("token_id"))
-    v = bounded_broadcast(v, F.octet_length("word") + F.lit(16))
-    occ = word_rows(df, key, sentences).join(v, "word", "left")
-    occ = occ.select(*key, "sno", "pos", F.coalesce("token_id", F.lit(unk)).alias("tid"))
-    grouped = occ.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("sno", "pos", "tid"))).alias("_t"))
-    base = df.select(*key).join(grouped, list(key), "left")
-    t = F.coalesce(F.col("_t"), F.array().cast("array<struct<sno:int,pos:int,tid:int>>"))
+    v = vocab.select(F.col("token").alias("_word"), F.col("token_id"))
+    v = bounded_broadcast(v, F.octet_length("_word") + F.lit(16))
+    empty = F.array().cast("array<string>")
+    tagged = [F.transform(F.coalesce(words(s), empty), _position_tag(i)) for i, s in enumerate(sentences, start=1)]
+    # The row id only groups one row's own occurrences, which all come from the
+    # same task attempt, so ids stay consistent even when a retry renumbers rows.
+    rows = df.select(*dict.fromkeys([*key, *sentences])).withColumn("_rid", F.monotonically_increasing_id()) \
+        .select("_rid", *key, F.explode_outer(F.concat(*tagged)).alias("_o"))
+    occ = rows.select("_rid", *key, "_o.sno", "_o.pos", F.col("_o.word").alias("_word")).join(v, "_word", "left")
+    entry = F.when(F.col("_word").isNotNull(),
+                   F.struct("sno", "pos", F.coalesce("token_id", F.lit(unk)).alias("tid")))
+    grouped = occ.groupBy("_rid", *key).agg(F.array_sort(F.collect_list(entry)).alias("_t"))
+    t = F.col("_t")
     first = F.transform(F.filter(t, lambda e: e["sno"] == 1), lambda e: e["tid"])
     second = F.transform(F.filter(t, lambda e: e["sno"] == 2), lambda e: e["tid"])
     ids = F.concat(first, F.array(F.lit(sep)), second)
-    return base.select(
+    return grouped.select(
         *key, ids.cast("array<int>").alias("ids"),
         F.size(F.filter(ids, lambda x: x == unk)).cast("int").alias("n_unknown"),
         F.size(first).cast("int").alias("n1"))
