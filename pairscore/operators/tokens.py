@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairscore.functions.text import words
@@ -49,6 +49,18 @@ def _position_tag(sno: int):
     return lambda w, pos: F.struct(F.lit(sno).alias("sno"), pos.alias("pos"), w.alias("word"))
 
 
+def tagged_words(sentences: Sequence[str] = ("sentence_1", "sentence_2")) -> Column:
+    """Every word occurrence of the sentences as one array of (sno, pos, word) structs.
+
+    ``sno`` is the 1-based sentence number and ``pos`` the 0-based word
+    position; NULL or empty text contributes nothing. Exploding the array
+    with ``explode_outer`` keeps rows that have no words.
+    """
+    empty = F.array().cast("array<string>")
+    return F.concat(*[F.transform(F.coalesce(words(s), empty), _position_tag(i))
+                      for i, s in enumerate(sentences, start=1)])
+
+
 def tokenize(df: DataFrame, vocab: DataFrame, key: Sequence[str],
              sentences: Sequence[str] = ("sentence_1", "sentence_2")) -> DataFrame:
     """Key columns plus ``ids`` (sentence_1's ids, the [SEP] id, sentence_2's ids),
@@ -65,12 +77,10 @@ def tokenize(df: DataFrame, vocab: DataFrame, key: Sequence[str],
     unk, sep = sp[UNK], sp[SEP]
     v = vocab.select(F.col("token").alias("_word"), F.col("token_id"))
     v = bounded_broadcast(v, F.octet_length("_word") + F.lit(16))
-    empty = F.array().cast("array<string>")
-    tagged = [F.transform(F.coalesce(words(s), empty), _position_tag(i)) for i, s in enumerate(sentences, start=1)]
     # The row id only groups one row's own occurrences, which all come from the
     # same task attempt, so ids stay consistent even when a retry renumbers rows.
     rows = df.select(*dict.fromkeys([*key, *sentences])).withColumn("_rid", F.monotonically_increasing_id()) \
-        .select("_rid", *key, F.explode_outer(F.concat(*tagged)).alias("_o"))
+        .select("_rid", *key, F.explode_outer(tagged_words(sentences)).alias("_o"))
     occ = rows.select("_rid", *key, "_o.sno", "_o.pos", F.col("_o.word").alias("_word")).join(v, "_word", "left")
     entry = F.when(F.col("_word").isNotNull(),
                    F.struct("sno", "pos", F.coalesce("token_id", F.lit(unk)).alias("tid")))
