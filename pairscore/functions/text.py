@@ -48,11 +48,17 @@ def join_pair_text_col(s1: Column | str, s2: Column | str, sep: str = PAIR_SEPAR
     return F.concat(_col(s1), F.lit(sep), _col(s2))
 
 
-@F.pandas_udf(T.StringType())
-def _nfc(texts: pd.Series) -> pd.Series:
+def _nfc_batch(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else t)
 
 
+# NFC is deterministic, but marked otherwise so the optimizer neither copies
+# the call into a pushed-down filter (such as the IS NOT NULL inferred from
+# a join on a normalised key) nor collapses it into several projections:
+# each text then crosses to Python once.
+_nfc = F.pandas_udf(_nfc_batch, T.StringType()).asNondeterministic()
+
+
 def normalized_text(text: Column | str) -> Column:
     """NFC composition, tabs/CR/LF to spaces, space runs collapsed, ends trimmed.
 
