@@ -106,14 +106,23 @@ def cross_split_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_id.filter(F.col("contents") >= 2).select("id", "splits", "contents", "rows")
 
 
+def _with_share(counts: DataFrame, within: str) -> DataFrame:
+    """``share`` = rows / the sum of rows over the same ``within`` value.
+
+    The totals come from the counts table (a few rows per split), so the
+    input is read and de-duplicated once, not once more for the totals.
+    """
+    from pyspark.sql import Window
+    total = F.sum("rows").over(Window.partitionBy(within))
+    return counts.withColumn("share", F.col("rows") / total)
+
+
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels of the examples per split in half-point bins; 5.0 falls in the 4.5 bin."""
     ex = labelled_examples(spark, data_dir, keep_source=False)
     bin_start = F.least(F.floor(F.col("label") / 0.5) * 0.5, F.lit(4.5))
     counts = ex.groupBy("split", bin_start.alias("bin_start")).agg(F.count(F.lit(1)).alias("rows"))
-    totals = ex.groupBy("split").agg(F.count(F.lit(1)).alias("_total"))
-    return counts.join(totals, "split").select(
-        "split", "bin_start", "rows", (F.col("rows") / F.col("_total")).alias("share"))
+    return _with_share(counts, "split")
 
 
 def length_stats_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,6 +285,4 @@ def source_mix_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     to see whether training, dev and test data come from the same mix of sources."""
     rows = raw_splits(spark, data_dir, ALL_SPLITS, keep_source=True)
     counts = rows.groupBy("split", "source").agg(F.count(F.lit(1)).alias("rows"))
-    totals = rows.groupBy("split").agg(F.count(F.lit(1)).alias("_total"))
-    return counts.join(totals, "split").select(
-        "split", "source", "rows", (F.col("rows") / F.col("_total")).alias("share"))
+    return _with_share(counts, "split")
