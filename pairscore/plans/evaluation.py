@@ -98,8 +98,12 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All models ranked by Pearson on the dev rows that every model has scored."""
     scored = scored_dev(spark, data_dir)
     n_models = model_names(spark, data_dir).select(F.count(F.lit(1))).scalar()
-    common = scored.groupBy("id").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") == n_models).select("id")
-    m = M.group_metrics(scored.join(common, "id", "left_semi"), ["model"])
+    # An id holds at most one current score per model, so this window's groups
+    # are bounded by the number of models; scored rows are computed once.
+    from pyspark.sql import Window
+    models_per_id = F.count(F.lit(1)).over(Window.partitionBy("id"))
+    common = scored.withColumn("_k", models_per_id).filter(F.col("_k") == n_models).drop("_k")
+    m = M.group_metrics(common, ["model"])
     m = _per_model(spark, data_dir, m, {"rows": 0})
     return M.rank_by(m, "pearson", descending=True).select("model", "rows", "l1", "pearson", "rank")
 
