@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -53,3 +56,23 @@ def letter_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     words = lists.flatten().dictionary_encode()
     offsets = lists.offsets.to_numpy()
     return words.dictionary.to_pylist(), words.indices.to_numpy(), offsets - offsets[0]
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Sorted batches cut anew, so that rows equal in ``columns`` are never in two of them."""
+    held, last = [], None
+    for batch in batches:
+        if batch.empty:
+            continue
+        keys = batch[columns].to_numpy()
+        if held and (keys[0] != last).any():
+            yield pd.concat(held, ignore_index=True)
+            held = []
+        changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        if len(changes):
+            yield pd.concat([*held, batch.iloc[:changes[-1]]], ignore_index=True)
+            held = []
+        held.append(batch.iloc[changes[-1]:] if len(changes) else batch)
+        last = keys[-1]
+    if held:
+        yield pd.concat(held, ignore_index=True)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairscore.llm import bpe, exact_dedup, language_id, mixing, nearest, simhash, suffix_trees, toxicity, url_filter
+from pairscore.llm import bpe, exact_dedup, language_id, mixing, nearest, simhash, suffix_index, suffix_trees, toxicity, url_filter
 from pairscore.llm.common import in_fold
 from pairscore.sources.tables import read_table
 
@@ -63,6 +63,12 @@ def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer: str | None
         F.sha2(bpe.decoded_text(spark, "ids", definition), 256).alias("decoded_sha256"))
 
 
+def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur more than once."""
+    found = suffix_index.without_repeated_strings(read_table(spark, data_dir, "documents"), window=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language; every third document's label is held out for evaluation."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 3, 1)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairscore.llm.common import stored, text_bytes
+from pairscore.llm.common import stored, text_bytes, whole_groups
 from pairscore.llm.graph import components
 
 SHINGLE_WORDS = 3
@@ -130,16 +130,11 @@ def tied(codes: np.ndarray, max_bits: int) -> np.ndarray:
 
 
 def _tied_groups(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFrame]:
-    """Links within each run of equal ``mask`` and ``shared``; a run may go on in the next batch."""
-    rest = None
-    for batch in batches:
-        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        key = rows[["mask", "shared"]].to_numpy()
-        starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(axis=1)])
-        rest = rows.iloc[starts[-1]:]
-        yield _links(rows["code"].to_numpy()[:starts[-1]], starts, max_bits)
-    if rest is not None:
-        yield _links(rest["code"].to_numpy(), np.array([0, len(rest)]), max_bits)
+    """Links within each index, a run of equal ``mask`` and ``shared``."""
+    for rows in whole_groups(batches, ["mask", "shared"]):
+        keys = rows[["mask", "shared"]].to_numpy()
+        starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+        yield _links(rows["code"].to_numpy(), np.r_[starts, len(rows)], max_bits)
 
 
 def _links(codes: np.ndarray, bounds: np.ndarray, max_bits: int) -> pd.DataFrame:
