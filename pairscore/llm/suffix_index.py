@@ -70,7 +70,8 @@ def _suffixes(batches: Iterator[pd.DataFrame], window: int, run: int) -> Iterato
 def _fragments(batches: Iterator[pd.DataFrame], window: int, run: int) -> Iterator[pd.DataFrame]:
     """``key, id, digest, first, windows, copied, string``: the windows around a suffix.
 
-    Of fragments that a batch holds more than once, all are ``copied`` and only one has its string.
+    Of fragments that a batch holds more than once, all are ``copied`` and only one has its string; the
+    others need no comparison and are dealt by document.
     """
     for batch in batches:
         rows = []
@@ -82,7 +83,9 @@ def _fragments(batches: Iterator[pd.DataFrame], window: int, run: int) -> Iterat
         out = pd.DataFrame(rows, columns=["key", "id", "digest", "first", "windows", "string"])
         times = Counter(out["string"])
         out["copied"] = [times[s] > 1 for s in out["string"]]
-        out.loc[out.duplicated("string"), "string"] = None
+        more = out.duplicated("string")
+        out.loc[more, "key"] = out.loc[more, "id"]
+        out.loc[more, "string"] = None
         yield out
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairscore.llm.common import stored, text_bytes
-from pairscore.llm.repeats import covered, filed_windows, spans
+from pairscore.llm.repeats import covered, filed_windows, mixed, spans
 
 WINDOW = 13
 RUN = 6
@@ -44,6 +44,19 @@ def _by_id(ids: np.ndarray, keys: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"id": ids[starts], "keys": [keys[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(ids)])]})
 
 
+def _packed(ids: np.ndarray, keys: np.ndarray, by: np.ndarray, parts: int) -> pd.DataFrame:
+    """Ids and keys in one row for each part that ``by`` deals them to."""
+    part = (mixed(by.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    found, starts = np.unique(part[order], return_index=True)
+    dealt = np.split(order, starts[1:]) if len(found) else []
+    return pd.DataFrame({"part": found, "ids": [ids[x].tobytes() for x in dealt], "keys": [keys[x].tobytes() for x in dealt]})
+
+
+def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(rows["ids"]), np.int64), np.frombuffer(b"".join(rows["keys"]), np.uint64)
+
+
 def _shared(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Ids and keys by key, which of them are the first of their key, and which aren't its only one."""
     order = np.lexsort((ids, keys))
@@ -54,49 +67,54 @@ def _shared(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _runs(batches: Iterator[pd.DataFrame], window: int, run: int, parts: int) -> Iterator[pd.DataFrame]:
-    """Each batch's distinct runs in one row per part (column ``ids``), and those that the batch
-    itself finds to be shared (column ``id``)."""
+    """Each batch's distinct runs, dealt by run, and those that the batch itself finds to be
+    shared (``settled``), dealt by document."""
     for batch in batches:
         found = [np.unique(np.concatenate([np.zeros(0, np.uint64), *(
             keys for keys, _, _ in filed_windows(_tokens(text.split()), window, run))])) for text in batch["text"]]
         ids = np.repeat(batch["id"].to_numpy(np.int64), [len(keys) for keys in found])
         ids, keys, first, shared = _shared(ids, np.concatenate(found))
-        settled = _by_id(ids[shared], keys[shared])
-        yield settled.assign(part=np.arange(len(settled)) % parts, ids=None)
-        ids, keys = ids[first], keys[first]
-        part = (keys % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        cuts = np.searchsorted(part[order], np.arange(parts + 1))
-        dealt = [order[a:b] for a, b in zip(cuts, cuts[1:])]
-        yield pd.DataFrame({"id": 0, "keys": [keys[x].tobytes() for x in dealt], "part": np.arange(parts),
-                            "ids": [ids[x].tobytes() for x in dealt]})
-
-
-def _shared_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``id, keys``: the runs of a part that more than one document has, by document."""
-    ids, keys = [], []
+        yield _packed(ids[shared], keys[shared], ids[shared], parts).assign(settled=True)
+        yield _packed(ids[first], keys[first], keys[first], parts).assign(settled=False)
+
+
+def _shared_runs(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
+    """The runs of a part that more than one document has, dealt by document."""
+    asked = []
     for batch in batches:
-        settled = batch["ids"].isna()
-        yield batch.loc[settled, ["id", "keys"]]
-        ids += batch.loc[~settled, "ids"].tolist()
-        keys += batch.loc[~settled, "keys"].tolist()
-    found, runs, _, shared = _shared(np.frombuffer(b"".join(ids), np.int64), np.frombuffer(b"".join(keys), np.uint64))
-    yield _by_id(found[shared], runs[shared])
+        yield batch.loc[batch["settled"], ["part", "ids", "keys"]]
+        asked.append(batch.loc[~batch["settled"], ["ids", "keys"]])
+    if asked:
+        ids, keys, _, shared = _shared(*_unpacked(pd.concat(asked)))
+        yield _packed(ids[shared], keys[shared], ids[shared], parts)
+
+
+def _runs_of_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``id, keys``: one row per document of a part."""
+    held = list(batches)
+    if held:
+        yield _by_id(*_unpacked(pd.concat(held)))
 
 
 def _fragments(batches: Iterator[pd.DataFrame], window: int, run: int) -> Iterator[pd.DataFrame]:
-    """``key, id, digest, first, windows, words``; without words where a smaller id of the batch has the same."""
+    """``key, id, digest, first, windows, words``; without words where a smaller id of the batch has the same.
+
+    Those need no comparison, so they are joined to long stretches and dealt by document.
+    """
     for batch in batches:
         seen, rows = {}, []
         for row in batch.sort_values("id").itertuples():
-            words = row.text.split()
-            wanted = np.frombuffer(b"".join(row.keys), np.uint64)
+            words, wanted = row.text.split(), np.frombuffer(row.keys, np.uint64)
+            settled = np.zeros(max(len(words) - window + 1, 0), bool)
             for keys, first, end in filed_windows(_tokens(words), window, run):
                 for i in np.flatnonzero(np.isin(keys, wanted)):
-                    fragment = b" ".join(words[first[i]:end[i] - 1 + window])
-                    known = seen.setdefault(fragment, row.id) < row.id
-                    rows.append((int(keys[i].view(np.int64)), row.id, row.digest, int(first[i]), int(end[i] - first[i]),
-                                 None if known else fragment))
+                    a, b = int(first[i]), int(end[i])
+                    fragment = b" ".join(words[a:b - 1 + window])
+                    if seen.setdefault(fragment, row.id) < row.id:
+                        settled[a:b] = True
+                    else:
+                        rows.append((int(keys[i].view(np.int64)), row.id, row.digest, a, b - a, fragment))
+            rows += [(row.id, row.id, row.digest, a, b + 1 - window - a, None) for a, b in spans(settled, window)]
         yield pd.DataFrame(rows, columns=["key", "id", "digest", "first", "windows", "words"])
 
 
@@ -105,16 +123,18 @@ def _subtrees(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataF
     group, owners = None, {}
     for batch in batches:
         found = []
-        for row in batch.itertuples():
-            if row.words is None:
-                found.append((row.id, row.digest, row.first, row.first + row.windows - 1 + window))
+        for key, id_, digest, first, windows, fragment in zip(*(batch[c].tolist() for c in batch.columns)):
+            if fragment is None:
+                found.append((id_, digest, first, first + windows - 1 + window))
                 continue
-            if row.key != group:
-                group, owners = row.key, {}
-            words = row.words.split(b" ")
-            late = [owners.setdefault(b" ".join(words[i:i + window]), row.id) < row.id for i in range(row.windows)]
-            if any(late):
-                found += [(row.id, row.digest, row.first + a, row.first + b) for a, b in spans(np.array(late), window)]
+            if key != group:
+                group, owners = key, {}
+            words = fragment.split(b" ")
+            late = [owners.setdefault(b" ".join(words[i:i + window]), id_) < id_ for i in range(windows)]
+            if all(late):
+                found.append((id_, digest, first, first + windows - 1 + window))
+            elif any(late):
+                found += [(id_, digest, first + a, first + b) for a, b in spans(np.array(late), window)]
         yield pd.DataFrame(found, columns=["id", "digest", "start", "end"])
 
 
@@ -140,9 +160,10 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), text_bytes(text_col).alias("text"))
-    shared = (rows.mapInPandas(lambda b: _runs(b, window, run, parts), "id long, keys binary, part int, ids binary")
-              .repartition(parts, "part").mapInPandas(_shared_runs, "id long, keys binary"))
-    shared = shared.groupBy("id").agg(F.collect_list("keys").alias("keys"))
+    packed = "part int, ids binary, keys binary"
+    shared = (rows.mapInPandas(lambda b: _runs(b, window, run, parts), f"{packed}, settled boolean")
+              .repartition(parts, "part").mapInPandas(lambda b: _shared_runs(b, parts), packed)
+              .repartition(parts, "part").mapInPandas(_runs_of_documents, "id long, keys binary"))
     # Rows may repeat an id, so a text is known by its id and digest.
     digest = F.xxhash64("text").alias("digest")
     fragments = rows.join(shared, "id").select("id", digest, "text", "keys").mapInPandas(
