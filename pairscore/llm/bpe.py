@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from pairscore.llm.common import text_bytes
+from pairscore.llm.common import by_slices, text_bytes
 
 #: A word table is started anew beyond so many words, which bounds a worker's memory.
 TABLE_WORDS = 500_000
@@ -60,8 +60,9 @@ def _from_zero(lists: pa.ListArray) -> pa.Array:
     return pa.array(offsets - offsets[0], pa.int32())
 
 
+@cache
 class WordTable:
-    """The ids of each distinct word met so far."""
+    """The ids of each distinct word met so far. A worker keeps its table from task to task."""
 
     def __init__(self, definition: str):
         self.tokenizer, self.ids = _tokenizer(definition), {}
@@ -71,10 +72,17 @@ class WordTable:
         if len(self.ids) > TABLE_WORDS:
             self.ids = {}
         new = [w for w in words if w not in self.ids]
-        encoded = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
         self.ids.update(zip(new, (e.ids for e in encoded)))
         return pa.array([self.ids[w] for w in words], pa.list_(pa.int32()))
 
+    def encode(self, texts: pa.Array) -> pa.Array:
+        split = [t.split() for t in texts.to_pylist()]
+        words = pa.array(chain.from_iterable(split), pa.binary()).dictionary_encode()
+        ids = self.of(words.dictionary.to_pylist()).take(words.indices)
+        ends = np.concatenate([[0], np.cumsum([len(w) for w in split], dtype=np.int64)])
+        return pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy()[ends], pa.int32()), ids.values)
+
 
 def token_ids(spark: SparkSession, text: Column | str, definition: str) -> Column:
     """The text's token ids, an array of ints; empty for NULL and for text without a word."""
@@ -84,11 +92,7 @@ def token_ids(spark: SparkSession, text: Column | str, definition: str) -> Colum
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = WordTable(shared.value)
         for texts in batches:
-            split = [t.split() for t in texts.to_pylist()]
-            words = pa.array(chain.from_iterable(split), pa.binary()).dictionary_encode()
-            ids = table.of(words.dictionary.to_pylist()).take(words.indices)
-            ends = np.concatenate([[0], np.cumsum([len(w) for w in split], dtype=np.int64)])
-            yield pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy()[ends], pa.int32()), ids.values)
+            yield by_slices(texts, table.encode)
     # Inlined into several expressions, the call would run once for each of them.
     return encode.asNondeterministic()(text_bytes(text))
 
@@ -103,9 +107,11 @@ def decoded_text(spark: SparkSession, ids: Column | str, definition: str) -> Col
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = vocabulary(shared.value)
+
+        def joined(lists: pa.ListArray) -> pa.Array:
+            return pc.binary_join(pa.ListArray.from_arrays(_from_zero(lists), pc.take(pieces, lists.flatten())), " ")
         for lists in batches:
-            found = pc.take(pieces, lists.flatten())
-            yield pc.binary_join(pa.ListArray.from_arrays(_from_zero(lists), found), " ")
+            yield by_slices(lists, joined)
     column = F.col(ids) if isinstance(ids, str) else ids
     known = F.filter(F.coalesce(column, F.array().cast("array<int>")),
                      lambda i: (i >= 0) & (i < len(vocabulary(definition))))

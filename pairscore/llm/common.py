@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -49,6 +49,14 @@ def sampled(rows: DataFrame, id_col: str, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1 << 30)) < int(most / n * (1 << 30)))
 
 
+def by_slices(values: pa.Array, work: Callable[[pa.Array], pa.Array], most: int = 1 << 21) -> pa.Array:
+    """``work`` applied to about ``most`` bytes of text, or elements of lists, at a time, which bounds a task's memory."""
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    filled = np.cumsum(pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // most
+    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(values)]
+    return pa.concat_arrays([work(values.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])])
+
+
 def letter_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The texts' distinct runs of letters in lower case, the number of each run in turn, and
     where each text's runs begin (one entry more than texts). Empty runs occur and are ``""``."""

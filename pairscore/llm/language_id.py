@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairscore.llm.common import letter_words, sampled
+from pairscore.llm.common import by_slices, letter_words, sampled
 
 LONGEST_GRAM = 4
 UNKNOWN = "und"
@@ -86,16 +86,19 @@ def language(spark, text: Column | str, model: LanguageModel) -> Column:
     @F.arrow_udf("struct<lang: string, score: double>")
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         m, unseen = shared.value, {}
-        for texts in batches:
+        nothing = np.zeros(len(m.languages), np.float32)
+
+        def verdicts(texts: pa.Array) -> pa.Array:
             words, at, offsets = letter_words(texts)
             if len(unseen) > KEPT_WORDS:
-                unseen = {}
+                unseen.clear()
             for word in words:
                 if word and word not in m.words and word not in unseen:
                     unseen[word] = m.unseen(word)
-            nothing = np.zeros(len(m.languages), np.float32)
-            table = [(m.words.get(w, unseen.get(w)) if w else nothing) for w in words]
-            yield _verdicts(m.languages, np.array(table), np.array([w != "" for w in words]), at, offsets)
+            table = [(m.words[w] if w in m.words else unseen[w]) if w else nothing for w in words]
+            return _verdicts(m.languages, np.array(table), np.array([w != "" for w in words]), at, offsets)
+        for texts in batches:
+            yield by_slices(texts, verdicts)
     return classify.asNondeterministic()(F.make_valid_utf8(F.col(text) if isinstance(text, str) else text))
 
 

@@ -15,17 +15,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairscore.llm.common import letter_words, sampled
+from pairscore.llm.common import by_slices, letter_words, sampled
 
-ORDER = 5
+ORDER = 4
 DISCOUNT = 0.75
-PASSAGE_WORDS = 10
+PASSAGE_WORDS = 3
 #: At most so many labelled documents are learned from; this bounds the model.
-TRAINING_DOCS = 8_000
+TRAINING_DOCS = 12_000
 #: Scores of words are kept until there are so many.
 KEPT_WORDS = 300_000
 
@@ -102,8 +103,8 @@ class ToxicityModel:
                 out[i] = (sums[width:] - sums[:-width]).max() / width
         return out
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(np.clip(self.slope * (self.middle - self.worst_passages(texts)), -500, 500)))
+    def score(self, texts: pa.Array) -> pa.Array:
+        return pa.array(1 / (1 + np.exp(np.clip(self.slope * (self.middle - self.worst_passages(texts)), -500, 500))))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -122,29 +123,35 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
         training_docs: int = TRAINING_DOCS) -> ToxicityModel | None:
     """Learn from rows with a text and a label of 0 or 1; None if either class has no row.
 
-    Three quarters of the rows train the models, the rest set the curve from the difference to a
-    probability.
+    Models of three quarters of the rows judge the rest, which sets the curve from the difference to
+    a probability; then the models learn from all rows.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.make_valid_utf8(text_col).alias("text"),
                            F.col(label_col).alias("label")).where("text is not null and label in (0, 1)")
-    rows = sampled(rows, "id", training_docs).withColumn("part", F.pmod(F.xxhash64(F.lit("part"), "id"), F.lit(4)))
-    words = (rows.where("part > 0").select("label", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-             .where("word != ''").groupBy("label", "word").count().toPandas())
-    by_class = [words[words["label"] == c] for c in (0, 1)]
-    if any(part.empty for part in by_class):
+    rows = sampled(rows, "id", training_docs).withColumn("rest", F.pmod(F.xxhash64(F.lit("part"), "id"), F.lit(4)) == 0)
+    words = (rows.select("label", "rest", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+             .where("word != ''").groupBy("label", "word").agg(F.count_if(~F.col("rest")).alias("most"),
+                                                               F.count(F.lit(1)).alias("all")).toPandas())
+    if words["label"].nunique() < 2:
         return None
-    ordinary, toxic = (KneserNey(dict(zip(part["word"], part["count"]))) for part in by_class)
+    rest = rows.where("rest").select("text", "label").toPandas()
+    part = "most"
+    if rest["label"].nunique() < 2 or words.groupby("label")["most"].sum().min() == 0:  # only in very small tables
+        rest, part = rows.select("text", "label").toPandas(), "all"
+    judge = _models(words, part)
+    slope, middle = _logistic(judge.worst_passages(pa.array(rest["text"], pa.string())), rest["label"].to_numpy(np.float64))
+    model = _models(words, "all")
+    model.slope, model.middle = slope, middle
+    return model
+
+
+def _models(words: pd.DataFrame, part: str) -> ToxicityModel:
+    ordinary, toxic = (KneserNey({w: n for w, n in zip(rows["word"], rows[part]) if n})
+                       for rows in (words[words["label"] == c] for c in (0, 1)))
     shared = ordinary.counts[1] + toxic.counts[1]
     for model in (ordinary, toxic):
         model.interpolate(shared)
-    model = ToxicityModel(toxic, ordinary)
-    rest = rows.where("part = 0").select("text", "label").toPandas()
-    if rest["label"].nunique() < 2:  # only in very small tables
-        rest = rows.select("text", "label").toPandas()
-    model.slope, model.middle = _logistic(model.worst_passages(pa.array(rest["text"], pa.string())),
-                                          rest["label"].to_numpy(np.float64))
-    model.known = {}
-    return model
+    return ToxicityModel(toxic, ordinary)
 
 
 def toxicity(spark: SparkSession, text: Column | str, model: ToxicityModel | None) -> Column:
@@ -157,5 +164,5 @@ def toxicity(spark: SparkSession, text: Column | str, model: ToxicityModel | Non
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(shared.value.score(texts))
+            yield by_slices(texts, shared.value.score)
     return score.asNondeterministic()(F.make_valid_utf8(F.col(text) if isinstance(text, str) else text))
