@@ -21,10 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from pairscore.llm.common import by_slices, text_bytes
+from pairscore.llm.common import by_slices, shared_with_texts, text_bytes
 
 #: A word table is started anew beyond so many words, which bounds a worker's memory.
-TABLE_WORDS = 500_000
+TABLE_WORDS = 150_000
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
@@ -55,9 +55,11 @@ def vocabulary(definition: str) -> pa.Array:
     return pa.array([pieces.get(i) for i in range(max(pieces, default=-1) + 1)], pa.string())
 
 
-def _from_zero(lists: pa.ListArray) -> pa.Array:
+def _joined(pieces: pa.Array, lists: pa.ListArray) -> pa.Array:
+    """The pieces of each list of ids, joined by spaces."""
     offsets = lists.offsets.to_numpy()
-    return pa.array(offsets - offsets[0], pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets - offsets[0], pa.int32()),
+                                                   pc.take(pieces, lists.flatten())), " ")
 
 
 @cache
@@ -73,7 +75,7 @@ class WordTable:
             self.ids = {}
         new = [w for w in words if w not in self.ids]
         encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.ids.update(zip(new, (e.ids for e in encoded)))
+        self.ids.update(zip(new, (tuple(e.ids) for e in encoded)))
         return pa.array([self.ids[w] for w in words], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -86,7 +88,7 @@ class WordTable:
 
 def token_ids(spark: SparkSession, text: Column | str, definition: str) -> Column:
     """The text's token ids, an array of ints; empty for NULL and for text without a word."""
-    shared = spark.sparkContext.broadcast(definition)
+    shared = shared_with_texts(spark, definition)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -102,17 +104,29 @@ def decoded_text(spark: SparkSession, ids: Column | str, definition: str) -> Col
 
     Ids outside the vocabulary have no piece and are left out; NULL gives an empty text.
     """
-    shared = spark.sparkContext.broadcast(definition)
+    shared = shared_with_texts(spark, definition)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = vocabulary(shared.value)
-
-        def joined(lists: pa.ListArray) -> pa.Array:
-            return pc.binary_join(pa.ListArray.from_arrays(_from_zero(lists), pc.take(pieces, lists.flatten())), " ")
         for lists in batches:
-            yield by_slices(lists, joined)
+            yield by_slices(lists, lambda part: _joined(vocabulary(shared.value), part))
     column = F.col(ids) if isinstance(ids, str) else ids
     known = F.filter(F.coalesce(column, F.array().cast("array<int>")),
                      lambda i: (i >= 0) & (i < len(vocabulary(definition))))
     return decode(known)
+
+
+def round_trip(spark: SparkSession, text: Column | str, definition: str) -> Column:
+    """``struct<ids array<int>, text string>``: the text's token ids and what they decode to, in one pass."""
+    shared = shared_with_texts(spark, definition)
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table, pieces = WordTable(shared.value), vocabulary(shared.value)
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = table.encode(texts)
+            return pa.StructArray.from_arrays([ids, _joined(pieces, ids)], ["ids", "text"])
+        for texts in batches:
+            yield by_slices(texts, both)
+    return there_and_back.asNondeterministic()(text_bytes(text))

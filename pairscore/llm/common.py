@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscore.session import work_path
@@ -49,6 +49,18 @@ def sampled(rows: DataFrame, id_col: str, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1 << 30)) < int(most / n * (1 << 30)))
 
 
+def shared_with_texts(spark: SparkSession, value):
+    """A broadcast of ``value`` for a task that reads texts in Python.
+
+    Arrow batches of this session hold at most 2,000 rows from then on: with long texts, the
+    usual 10,000 rows take much of a worker's memory.
+    """
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= 2_000:
+        spark.conf.set(rows, 2_000)
+    return spark.sparkContext.broadcast(value)
+
+
 def by_slices(values: pa.Array, work: Callable[[pa.Array], pa.Array], most: int = 1 << 21) -> pa.Array:
     """``work`` applied to about ``most`` bytes of text, or elements of lists, at a time, which bounds a task's memory."""
     length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

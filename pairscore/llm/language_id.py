@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairscore.llm.common import by_slices, letter_words, sampled
+from pairscore.llm.common import by_slices, letter_words, sampled, shared_with_texts
 
 LONGEST_GRAM = 4
 UNKNOWN = "und"
@@ -81,7 +81,7 @@ def language(spark, text: Column | str, model: LanguageModel) -> Column:
     NULL, text without a letter, and any text if the model has learned no language, give
     ``und`` and 0.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = shared_with_texts(spark, model)
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -56,11 +56,11 @@ def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer: str | None
     environment variable TOKENIZER_DIR names.
     """
     definition = bpe.read_tokenizer(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    ids = read_table(spark, data_dir, "documents").select("doc_id", bpe.token_ids(spark, "text", definition).alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded_text(spark, "ids", definition), 256).alias("decoded_sha256"))
+    found = read_table(spark, data_dir, "documents").select("doc_id", bpe.round_trip(spark, "text", definition).alias("found"))
+    return found.select(
+        "doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("found.text", 256).alias("decoded_sha256"))
 
 
 def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairscore.llm.common import by_slices, letter_words, sampled
+from pairscore.llm.common import by_slices, letter_words, sampled, shared_with_texts
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -159,7 +159,7 @@ def toxicity(spark: SparkSession, text: Column | str, model: ToxicityModel | Non
     that either model finds equally likely; without a model every text gets 0."""
     if model is None:
         return F.lit(0.0)
-    shared = spark.sparkContext.broadcast(model)
+    shared = shared_with_texts(spark, model)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

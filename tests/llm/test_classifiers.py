@@ -78,3 +78,5 @@ def test_token_ids_and_decoding_equal_the_tokenizers_library(spark):
     for r in rows.select("doc_id", "ids", bpe.decoded_text(spark, "ids", definition).alias("text")).collect():
         ids = whole.encode(texts[r["doc_id"]] or "", add_special_tokens=False).ids
         assert r["ids"] == ids and r["text"] == whole.decode(ids, skip_special_tokens=False)
+    once = docs.select(bpe.round_trip(spark, "text", definition).alias("found")).select("found.*").collect()
+    assert [tuple(r) for r in once] == [tuple(r) for r in rows.select("ids", bpe.decoded_text(spark, "ids", definition)).collect()]
