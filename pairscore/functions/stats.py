@@ -44,6 +44,12 @@ def round_float_tenths(value: Column | str) -> Column:
     return _zero_sign_fix(F.bround(value.cast("float").cast("double"), 1))
 
 
+def round_tenths(value: Column | str) -> Column:
+    """Round a double to one decimal, half to even; -0.0 becomes 0.0."""
+    value = F.col(value) if isinstance(value, str) else value
+    return _zero_sign_fix(F.bround(value.cast("double"), 1))
+
+
 def round_ratio_tenths(num: Column, den: Column, scale: int = 50) -> Column:
     """round(scale · num / den) / 10 on the exact fraction, half to even.
 

@@ -29,8 +29,9 @@ def raw_splits(spark: SparkSession, data_dir: str, splits=ALL_SPLITS, keep_sourc
 
 def split_examples(spark: SparkSession, data_dir: str, split: str, keep_source: bool = True) -> DataFrame:
     """Examples (valid distinct rows) of one labelled split, with repeats and ambiguous_id."""
-    table = dict(LABELLED)[split]
-    return examples(raw_split(spark, data_dir, split, table, keep_source))
+    # Rows that differ only in their source are distinct, whether or not the caller wants the source.
+    found = examples(raw_split(spark, data_dir, split, dict(LABELLED)[split]))
+    return found if keep_source else found.drop("source")
 
 
 def labelled_examples(spark: SparkSession, data_dir: str, keep_source: bool = True) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from pairscore.functions.lexical import FEATURE_NAMES, lexical_features, lexical_score
 from pairscore.functions.stats import pearson as pearson_agg
-from pairscore.functions.stats import round_float_tenths
+from pairscore.functions.stats import round_float_tenths, round_tenths
 from pairscore.operators import metrics as M
 from pairscore.operators.ordinals import with_ordinals
 from pairscore.operators.scores import current_scores
 from pairscore.plans.common import (current_model_scores, current_test_scores, evaluable_dev,
-                                    labelled_examples, model_names, raw_split, scored_dev)
+                                    labelled_examples, model_names, raw_split, scored_dev, test_ids)
+from pairscore.session import work_path
 from pairscore.sources.tables import read_table
 
 def label_band():
@@ -227,8 +228,8 @@ def label_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 ENSEMBLE_WEIGHTS = {"enc-small": 1.0, "enc-base": 2.0, "enc-large": 3.0}
 
 
-def ensemble_scores(cur: DataFrame, weights: dict[str, float]) -> tuple[DataFrame, DataFrame]:
-    """Weighted mean per id over the weighted models, and ids lacking one of them.
+def ensemble_scores(cur: DataFrame, weights: dict[str, float], ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Weighted mean per id over the weighted models, and those of ``ids`` that lack one of them.
 
     Returns (combined, missing) where combined has id, prediction, target
     and missing lists each incomplete id with the names of absent models.
@@ -241,14 +242,21 @@ def ensemble_scores(cur: DataFrame, weights: dict[str, float]) -> tuple[DataFram
     need = F.array(*[F.lit(m) for m in weights])
     complete = F.size(F.array_except(need, F.col("_models"))) == 0
     combined = per_id.filter(complete).select(
-        "id", "prediction", round_float_tenths(F.col("prediction")).alias("target"))
-    missing = per_id.filter(~complete).select("id", F.array_sort(F.array_except(need, F.col("_models"))).alias("missing_models"))
+        "id", "prediction", round_tenths("prediction").alias("target"))
+    absent = F.array_except(need, F.coalesce("_models", F.array().cast("array<string>")))
+    missing = (ids.join(per_id, "id", "left").select("id", F.array_sort(absent).alias("missing_models"))
+               .filter(F.size("missing_models") > 0))
     return combined, missing
 
 
 def ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted mean of enc-small (1), enc-base (2) and enc-large (3) per test id, rounded."""
-    combined, _ = ensemble_scores(current_test_scores(spark, data_dir), ENSEMBLE_WEIGHTS)
+    """Weighted mean of enc-small (1), enc-base (2) and enc-large (3) per test id, rounded.
+
+    Test ids that lack one of these scores are written with the absent models' names to
+    ``ensemble/missing`` in the work folder.
+    """
+    combined, missing = ensemble_scores(current_test_scores(spark, data_dir), ENSEMBLE_WEIGHTS, test_ids(spark, data_dir))
+    missing.write.parquet(work_path(spark, "ensemble", "missing", unique=True))
     return combined
 
 

@@ -1,7 +1,7 @@
 """The request stream jobs run over a data folder's ``score_requests`` table.
 
-The table's file is read as a stream source (a bounded run with
-``availableNow``); each run uses a fresh checkpoint folder below the shared
+The table, one file or a folder of part files, is read as a stream source
+(a bounded run with ``availableNow``); each run uses a fresh checkpoint folder below the shared
 checkpoint folder.
 """
 
@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairscore.session import work_path
+from pairscore.sources.tables import table_path
 from pairscore.streaming import requests as S
 
-PATTERN = "score_requests.parquet"
-
-
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.request_stream(spark, data_dir, PATTERN)
+    # A stream source takes a single file only through a pattern, which here fits just its name.
+    return S.request_stream(spark, table_path(data_dir, "score_requests")[:-1] + "[t]")
 
 
 def stream_dedup_requests(spark: SparkSession, data_dir: str) -> DataFrame:

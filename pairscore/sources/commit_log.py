@@ -63,7 +63,8 @@ class CommitLog:
         if not paths:
             empty = self.spark.createDataFrame([], schema)
             return empty.withColumn("unit", F.lit(None).cast("string")) if with_unit else empty
-        out = self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths)
+        out = (self.spark.read.schema(f"{schema}, unit string, attempt string")
+               .option("basePath", f"{self.root}/data").parquet(*paths))
         # Numeric unit names are read back as numbers; restore their zero-padded form.
         unit = F.col("unit").cast("string")
         unit = F.when(unit.rlike("^[0-9]+$"), F.lpad(unit, 12, "0")).otherwise(unit)

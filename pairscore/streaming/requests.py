@@ -33,13 +33,12 @@ REQUEST_SCHEMA = ("request_id bigint, client string, sentence_1 string, sentence
                   "event_time timestamp, arrived_at timestamp")
 
 
-def request_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet request files arriving in ``source_dir`` (names matching ``pattern``) as a stream."""
-    reader = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", pattern)
+def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet request files arriving in the folder ``source``, which may be a pattern, as a stream."""
+    reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):

@@ -90,11 +90,11 @@ def test_score_stream_restarts_without_loss_or_duplicates(spark):
     src, files = _split_source(spark, d, 3)
     os.rename(files[0] + ".tmp", files[0])
     root = work_path(spark, "stream_restart", unique=True)
-    first, _ = S.score_request_stream(spark, S.request_stream(spark, src, "*.parquet", 1), root)
+    first, _ = S.score_request_stream(spark, S.request_stream(spark, src, 1), root)
     assert first.count() > 0
     for f in files[1:]:
         os.rename(f + ".tmp", f)
-    scores, quarantine = S.score_request_stream(spark, S.request_stream(spark, src, "*.parquet", 1), root)
+    scores, quarantine = S.score_request_stream(spark, S.request_stream(spark, src, 1), root)
     cols, expected = _expected("stream_score_requests", d)
     assert_same_rows(rows_of_spark(scores, cols), expected, "restarted stream")
     assert scores.count() == scores.select("request_id").distinct().count()
@@ -106,7 +106,7 @@ def test_dedup_stream_over_several_batches(spark):
     for f in files:
         os.rename(f + ".tmp", f)
     root = work_path(spark, "stream_dedup_test", unique=True)
-    out = S.dedup_requests(spark, S.request_stream(spark, src, "*.parquet", 1), root)
+    out = S.dedup_requests(spark, S.request_stream(spark, src, 1), root)
     cols, expected = _expected("stream_dedup_requests", d)
     assert_same_rows(rows_of_spark(out, cols), expected, "dedup over batches")
 
@@ -117,6 +117,6 @@ def test_window_stream_over_several_batches(spark):
     for f in files:
         os.rename(f + ".tmp", f)
     root = work_path(spark, "stream_volume_test", unique=True)
-    out = S.request_volume(spark, S.request_stream(spark, src, "*.parquet", 1), root)
+    out = S.request_volume(spark, S.request_stream(spark, src, 1), root)
     cols, expected = _expected("stream_request_volume", d)
     assert_same_rows(rows_of_spark(out, cols), expected, "windows over batches")

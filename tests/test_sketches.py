@@ -52,8 +52,9 @@ def test_approx_client_distinct_pairs(spark):
     d = data_dir("sf0.01")
     exact = {(r["client"], r["day"]): r["distinct_pairs"] for r in requests_jobs.client_usage_daily(spark, d).collect()}
     got = {(r["client"], r["day"]): r["estimate"] for r in requests_jobs.approx_client_distinct_pairs(spark, d).collect()}
+    assert got.keys() == exact.keys()
     for k, e in exact.items():
-        est = got.get(k, 0.0)
+        est = got[k]
         assert abs(est - e) <= (2 if e < 40 else 0.05 * e)
 
 
