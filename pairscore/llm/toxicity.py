@@ -26,7 +26,7 @@ ORDER = 4
 DISCOUNT = 0.75
 PASSAGE_WORDS = 3
 #: At most so many labelled documents are learned from; this bounds the model.
-TRAINING_DOCS = 12_000
+TRAINING_DOCS = 8_000
 #: Scores of words are kept until there are so many.
 KEPT_WORDS = 300_000
 
@@ -140,6 +140,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
         rest, part = rows.select("text", "label").toPandas(), "all"
     judge = _models(words, part)
     slope, middle = _logistic(judge.worst_passages(pa.array(rest["text"], pa.string())), rest["label"].to_numpy(np.float64))
+    del judge, rest  # the models take much of the driver's memory
     model = _models(words, "all")
     model.slope, model.middle = slope, middle
     return model
