@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairscore.llm.common import stored, text_bytes
+from pairscore.llm.common import text_bytes
 from pairscore.llm.repeats import covered, filed_windows, mixed, spans
 
 WINDOW = 13
@@ -143,8 +143,8 @@ def _kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for row in batch.itertuples():
             words = row.text.split()
-            gone = covered(len(words), *zip(*((s["start"], s["end"]) for s in row.spans))) if row.spans is not None else None
-            left = words if gone is None else [w for w, out in zip(words, gone) if not out]
+            mine = [(s["start"], s["end"]) for s in row.spans if s["digest"] == row.digest] if row.spans is not None else []
+            left = [w for w, out in zip(words, covered(len(words), *zip(*mine))) if not out] if mine else words
             rows.append((row.id, len(words), len(words) - len(left), b" ".join(left)))
         yield pd.DataFrame(rows, columns=["id", "n_words", "n_removed", "kept"])
 
@@ -170,8 +170,8 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         lambda b: _fragments(b, window, run), "key long, id long, digest long, first int, windows int, words binary")
     spans_of = (fragments.repartition("key").sortWithinPartitions("key", "id")
                 .mapInPandas(lambda b: _subtrees(b, window), "id long, digest long, start int, end int")
-                .groupBy("id", "digest").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    spans_of = stored(spans_of, "repeated-passages")
-    kept = rows.select("id", digest, "text").join(spans_of, ["id", "digest"], "left").select("id", "text", "spans").mapInPandas(
+                .groupBy("id").agg(F.collect_set(F.struct("digest", "start", "end")).alias("spans")))
+    # Both joins take the texts by id alone, so that Spark shuffles them once and reads them twice.
+    kept = rows.join(spans_of, "id", "left").select("id", digest, "text", "spans").mapInPandas(
         _kept, "id long, n_words long, n_removed long, kept binary")
     return kept.select(F.nullif("id", F.lit(NO_ID)).cast(docs.schema[id_col].dataType).alias(id_col), "n_words", "n_removed", "kept")
