@@ -13,9 +13,13 @@ from pairscore.session import work_path
 from pairscore.sources.tables import table_path
 from pairscore.streaming import requests as S
 
+#: Bounds a micro-batch, and with it the work that a restart repeats.
+FILES_PER_BATCH = 1_000
+
+
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     # A stream source takes a single file only through a pattern, which here fits just its name.
-    return S.request_stream(spark, table_path(data_dir, "score_requests")[:-1] + "[t]")
+    return S.request_stream(spark, table_path(data_dir, "score_requests")[:-1] + "[t]", FILES_PER_BATCH)
 
 
 def stream_dedup_requests(spark: SparkSession, data_dir: str) -> DataFrame:

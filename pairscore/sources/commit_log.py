@@ -33,6 +33,14 @@ class CommitLog:
             return {}
         return {r["unit"]: r["attempt"] for r in rows}
 
+    def has(self, unit: str) -> bool:
+        """Whether the unit is committed, from its own commit record alone."""
+        try:
+            return not (self.spark.read.option("recursiveFileLookup", "true").schema("unit string, attempt string")
+                        .json(f"{self.root}/commits/unit={unit}").isEmpty())
+        except AnalysisException:
+            return False
+
     def new_attempt(self) -> str:
         return uuid.uuid4().hex
 
@@ -45,7 +53,7 @@ class CommitLog:
 
     def write(self, unit: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
         """Write one unit's output and commit it, unless the unit is already committed."""
-        if unit in self.committed():
+        if self.has(unit):
             return
         attempt = self.new_attempt()
         w = df.write.mode("errorifexists")

@@ -3,28 +3,28 @@
 Two patterns are used.
 
 *Exactly-once per request* (scoring, late routing): a state-store
-aggregation by request_id keeps each request's first delivery and marks the
-micro-batch in which the request first appeared; ``foreachBatch`` writes the
-requests new in the batch through a commit log keyed by batch id. A
-micro-batch replayed after a restart finds its commit and is skipped, so
-the output holds every request once. The dedup job needs no state: each
-micro-batch writes per-request partials that are merged when read.
-
-*Event-time windows* (volume, score statistics): the on-time requests new
-in each micro-batch are counted per window into mergeable partials, and a
-window is written once, when the watermark (largest event time minus the
-allowance) passes its end. When a bounded run (``availableNow``) ends,
-windows the watermark has not passed are merged once from their partials.
-
-The stream's state and progress live in a checkpoint folder; restarting
+aggregation by request_id keeps the few values that the output needs of each
+request's first delivery, no text among them, and marks the micro-batch in
+which the request first appeared; ``foreachBatch`` writes the requests new in
+the batch through a commit log keyed by batch id. A micro-batch replayed
+after a restart finds its commit and is skipped, so the output holds every
+request once.
+
+*Merged when read* (dedup, event-time windows): each micro-batch writes its
+part of the result through the commit log, and the parts are merged when the
+result is read. Nothing is closed early, so a request dated far ahead, or a
+file that comes after newer ones, takes nothing from any window.
+
+The stream's progress and state live in a checkpoint folder; restarting
 with the same folder resumes where the previous run stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairscore.functions.lexical import lexical_score
 from pairscore.operators.requests import (LATE_AFTER_SECONDS, delay_seconds, first_deliveries,
                                           is_valid_request, score_requests)
 from pairscore.sources.commit_log import CommitLog
@@ -52,10 +52,10 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 # ---------------------------------------------------------------- exactly once per request
 
-def first_delivery_updates(stream: DataFrame) -> DataFrame:
-    """Per-request state kept in the state store, emitted in update mode.
+def first_delivery_updates(stream: DataFrame, kept: list[str]) -> DataFrame:
+    """``request_id``, the columns ``kept`` of its first delivery and ``first_arrived_at``, in update mode.
 
-    Besides the first delivery, the state keeps the timestamps of the first
+    Besides these, the state keeps the timestamps of the first
     and of the latest micro-batch that carried the request
     (``current_timestamp()`` is the micro-batch's timestamp in a stream and
     is replayed unchanged after a restart). A request is new in a batch
@@ -64,39 +64,34 @@ def first_delivery_updates(stream: DataFrame) -> DataFrame:
     across the executors; it is not expired, because a first delivery may
     arrive arbitrarily late.
     """
-    first = F.min_by(F.struct("client", "sentence_1", "sentence_2", "event_time"), F.col("arrived_at"))
     tagged = stream.withColumn("_batch_ts", F.current_timestamp())
     return (tagged.groupBy("request_id").agg(
-                first.alias("_f"), F.min("arrived_at").alias("first_arrived_at"),
-                F.max("arrived_at").alias("last_arrived_at"), F.count(F.lit(1)).cast("int").alias("deliveries"),
+                F.min_by(F.struct(*kept), F.col("arrived_at")).alias("_f"), F.min("arrived_at").alias("first_arrived_at"),
                 F.min("_batch_ts").alias("_first_batch"), F.max("_batch_ts").alias("_last_batch"))
-            .select("request_id", "_f.client", "_f.sentence_1", "_f.sentence_2", "_f.event_time",
-                    "first_arrived_at", "last_arrived_at", "deliveries", "_first_batch", "_last_batch"))
+            .select("request_id", "_f.*", "first_arrived_at", "_first_batch", "_last_batch"))
 
 
 class FirstDeliveryJob:
     """Emit each request's first delivery once, through ``emit`` into a commit log.
 
-    ``emit(first, batch_id)`` returns the DataFrame to commit for the batch.
+    ``emit(first)`` gets the requests new in a micro-batch, with the columns ``kept``, and
+    returns the DataFrame to commit.
     """
 
-    def __init__(self, spark: SparkSession, root: str, emit, schema: str, partition_by=()):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, kept: list[str], emit, schema: str, partition_by=()):
         self.log = CommitLog(spark, f"{root}/output")
+        self.kept = kept
         self.emit = emit
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self.checkpoint = f"{root}/checkpoint"
 
     def _batch(self, updates: DataFrame, batch_id: int) -> None:
-        unit = f"{batch_id:012d}"
-        if unit in self.log.committed():
-            return
         fresh = updates.filter(F.col("_first_batch") == F.col("_last_batch")).drop("_first_batch", "_last_batch")
-        self.log.write(unit, self.emit(fresh, batch_id), self.partition_by)
+        self.log.write(f"{batch_id:012d}", self.emit(fresh), self.partition_by)
 
     def run(self, stream: DataFrame, available_now: bool = True):
-        updates = first_delivery_updates(stream)
+        updates = first_delivery_updates(stream, self.kept)
         return _run(updates.writeStream.outputMode("update").foreachBatch(self._batch), self.checkpoint,
                     available_now)
 
@@ -142,15 +137,17 @@ def score_request_stream(spark: SparkSession, stream: DataFrame, root: str,
 
     Returns (scores, quarantine) as read from the committed output.
     """
-    def emit(first: DataFrame, batch_id: int) -> DataFrame:
-        valid = is_valid_request()
-        s = score_requests(first)
-        return s.select("request_id", "client", "event_time", F.col("first_arrived_at").alias("arrived_at"),
-                        F.when(valid, F.col("score")).alias("score"), F.when(valid, F.col("target")).alias("target"),
-                        F.when(valid, F.lit("scored")).otherwise(F.lit("quarantine")).alias("kind"))
-
-    job = FirstDeliveryJob(spark, root, emit, SCORED_SCHEMA, partition_by=("kind",))
-    job.run(stream, available_now)
+    def emit(first: DataFrame) -> DataFrame:
+        return first.select("request_id", "client", "event_time", F.col("first_arrived_at").alias("arrived_at"),
+                            "score", "target", "kind")
+
+    valid = is_valid_request()
+    scored = score_requests(stream).select(
+        "request_id", "client", "event_time", "arrived_at", F.when(valid, F.col("score")).alias("score"),
+        F.when(valid, F.col("target")).alias("target"), F.when(valid, "scored").otherwise("quarantine").alias("kind"))
+    job = FirstDeliveryJob(spark, root, ["client", "event_time", "score", "target", "kind"], emit, SCORED_SCHEMA,
+                           partition_by=("kind",))
+    job.run(scored, available_now)
     out = job.result()
     cols = ["request_id", "client", "event_time", "arrived_at", "score", "target"]
     return (out.filter(F.col("kind") == "scored").select(*cols),
@@ -164,162 +161,59 @@ LATE_SCHEMA = ("request_id bigint, client string, event_time timestamp, arrived_
 def late_request_stream(spark: SparkSession, stream: DataFrame, root: str, late_after: float = LATE_AFTER_SECONDS,
                         available_now: bool = True) -> DataFrame:
     """Side table of first deliveries that arrived late (delay > late_after) or early (delay < 0)."""
-    def emit(first: DataFrame, batch_id: int) -> DataFrame:
+    def emit(first: DataFrame) -> DataFrame:
         d = delay_seconds("first_arrived_at")
         kind = F.when(d > late_after, F.lit("late")).when(d < 0, F.lit("early"))
         return (first.select("request_id", "client", "event_time", F.col("first_arrived_at").alias("arrived_at"),
                              d.alias("delay_seconds"), kind.alias("kind"))
                 .filter(F.col("kind").isNotNull()))
 
-    job = FirstDeliveryJob(spark, root, emit, LATE_SCHEMA)
+    job = FirstDeliveryJob(spark, root, ["client", "event_time"], emit, LATE_SCHEMA)
     job.run(stream, available_now)
     return job.result().select("request_id", "client", "event_time", "arrived_at", "delay_seconds", "kind")
 
 
 # ---------------------------------------------------------------- event-time windows
 
-def on_time(df: DataFrame, late_after: float = LATE_AFTER_SECONDS, arrived: str = "arrived_at") -> DataFrame:
-    """Rows that arrived at most ``late_after`` seconds after their event time."""
-    return df.filter(delay_seconds(arrived) <= late_after)
-
-
-def _seconds(text: str) -> int:
-    n, unit = text.split()
-    return int(n) * {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
-
-
-def _volume_partials(df: DataFrame) -> list:
-    return [F.count(F.lit(1)).alias("requests"), F.count(F.when(~is_valid_request(), 1)).alias("invalid")]
-
-
-def _volume_final() -> list:
-    return [F.sum("requests").alias("requests"), F.sum("invalid").alias("invalid")]
-
-
-def _score_partials(df: DataFrame) -> list:
-    return [F.count(F.lit(1)).alias("requests"), F.sum("score").alias("score_sum"),
-            F.max("score").alias("max_score"), F.count(F.when(F.col("score") >= 2.5, 1)).alias("high")]
-
-
-def _score_final() -> list:
-    n = F.sum("requests")
-    return [n.alias("requests"), (F.sum("score_sum") / n).alias("mean_score"), F.max("max_score").alias("max_score"),
-            (F.sum("high") / n).alias("share_high")]
+def windowed_requests(spark: SparkSession, stream: DataFrame, root: str, duration: str, measure: Column,
+                      measure_type: str, available_now: bool = True, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """``client, window_start, window_end, measure``: one row per on-time request, with its event-time window.
 
-
-def _scored_valid(df: DataFrame) -> DataFrame:
-    return score_requests(df.filter(is_valid_request()))
-
-
-class WindowedCounts:
-    """Tumbling event-time windows over on-time first deliveries, each window written once.
-
-    Per micro-batch: the requests new in the batch (their first delivery, from
-    the state-store aggregation) are filtered to on-time ones and counted per
-    client and window into mergeable partials; the batch's largest event time
-    goes to a small log. The watermark is the largest event time seen minus
-    the allowance; windows whose end the watermark passed during this batch
-    are merged from their partials and written once. Every write goes through
-    a commit log keyed by batch id, so a replayed batch changes nothing.
-    After a bounded run the windows the watermark never passed are merged
-    once from their partials.
+    A request is on time when a delivery came at most ``late_after`` seconds after its event time.
+    Micro-batches only filter and write small rows without text; retries are removed when the
+    rows are read. After a bounded run all windows are there. While a stream goes on, only those
+    whose allowance has passed by the latest arrival are; arrivals are the service's own
+    clock, which no client can set ahead.
     """
+    log = CommitLog(spark, f"{root}/on_time")
+    on_time = stream.filter(delay_seconds() <= late_after).select(
+        "request_id", "client", "event_time", "arrived_at", measure.alias("measure"))
 
-    def __init__(self, spark: SparkSession, root: str, duration: str, partials, final, prepare=None,
-                 late_after: float = LATE_AFTER_SECONDS, skew_allowance: str = "5 minutes"):
-        self.spark = spark
-        self.root = root
-        self.duration = duration
-        self.partials_fn = partials
-        self.final_fn = final
-        self.prepare = prepare or (lambda df: df)
-        self.late_after = late_after
-        self.allowance = int(late_after) + _seconds(skew_allowance)
-        self.partials = CommitLog(spark, f"{root}/partials")
-        self.marks = CommitLog(spark, f"{root}/marks")
-        self.windows = CommitLog(spark, f"{root}/windows")
-
-    def _windowed(self, df: DataFrame) -> DataFrame:
-        agg = df.groupBy(F.window("event_time", self.duration).alias("w"), "client").agg(*self.partials_fn(df))
-        rest = [c for c in agg.columns if c not in ("w", "client")]
-        return agg.select("client", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *rest)
-
-    def _watermarks(self, upto_unit: str) -> tuple:
-        """(watermark before this batch, watermark after it) from the marks log."""
-        marks = self.marks.read("max_event bigint", with_unit=True)
-        rows = {r["unit"]: r["max_event"] for r in marks.select("unit", "max_event").collect()}
-        before = [v for u, v in rows.items() if u < upto_unit and v is not None]
-        upto = before + ([rows[upto_unit]] if rows.get(upto_unit) is not None else [])
-        to_wm = lambda xs: (max(xs) - self.allowance * 1_000_000) if xs else None
-        return to_wm(before), to_wm(upto)
-
-    def _batch(self, updates: DataFrame, batch_id: int) -> None:
-        unit = f"{batch_id:012d}"
-        if unit in self.windows.committed():
-            return
-        fresh = (updates.filter(F.col("_first_batch") == F.col("_last_batch"))
-                 .select("request_id", "client", "sentence_1", "sentence_2", "event_time",
-                         F.col("first_arrived_at").alias("arrived_at")))
-        prepared = self.prepare(on_time(fresh, self.late_after)).persist()
-        self.partials.write(unit, self._windowed(prepared))
-        self.marks.write(unit, prepared.agg(F.max(F.unix_micros("event_time")).alias("max_event")))
-        prepared.unpersist()
-        before, after = self._watermarks(unit)
-        closing = self._closed(before, after)
-        self.windows.write(unit, closing)
-
-    def _partial_rows(self) -> DataFrame:
-        return self.partials.read(self._partial_schema())
-
-    def _partial_schema(self) -> str:
-        base = "client string, window_start timestamp, window_end timestamp, requests bigint"
-        if self.partials_fn is _volume_partials:
-            return base + ", invalid bigint"
-        return base + ", score_sum double, max_score double, high bigint"
-
-    def _merge(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy("client", "window_start", "window_end").agg(*self.final_fn())
-
-    def _closed(self, before, after) -> DataFrame:
-        parts = self._partial_rows()
-        end_us = F.unix_micros("window_end")
-        if after is None:
-            parts = parts.filter(F.lit(False))
-        else:
-            parts = parts.filter(end_us <= F.lit(after))
-            if before is not None:
-                parts = parts.filter(end_us > F.lit(before))
-        return self._merge(parts)
+    def batch(df: DataFrame, batch_id: int) -> None:
+        log.write(f"{batch_id:012d}", df)
 
-    def run(self, stream: DataFrame, available_now: bool = True):
-        updates = first_delivery_updates(stream)
-        return _run(updates.writeStream.outputMode("update").foreachBatch(self._batch),
-                    f"{self.root}/checkpoint", available_now)
-
-    def result(self, drain: bool = True) -> DataFrame:
-        """Written windows, plus (after a bounded run) the windows still open, merged once."""
-        merged_schema = self._merge(self.spark.createDataFrame([], self._partial_schema())).schema
-        written = self.windows.read(merged_schema.simpleString()[len("struct<"):-1].replace(":", " "))
-        if not drain:
-            return written
-        last = max(self.marks.committed(), default=None)
-        _, wm = self._watermarks(last) if last else (None, None)
-        parts = self._partial_rows()
-        if wm is not None:
-            parts = parts.filter(F.unix_micros("window_end") > F.lit(wm))
-        return written.unionByName(self._merge(parts))
+    _run(on_time.writeStream.foreachBatch(batch), f"{root}/checkpoint", available_now)
+    rows = log.read(f"request_id bigint, client string, event_time timestamp, arrived_at timestamp, measure {measure_type}")
+    found = (rows.groupBy("request_id").agg(F.min_by(F.struct("client", "event_time", "measure"), "arrived_at").alias("f"))
+             .select("f.client", F.window("f.event_time", duration).alias("w"), "f.measure")
+             .select("client", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "measure"))
+    if available_now:
+        return found
+    latest = rows.agg(F.max(F.unix_micros("arrived_at"))).first()[0] or 0
+    return found.filter(F.unix_micros("window_end") <= latest - late_after * 1_000_000)
 
 
 def request_volume(spark: SparkSession, stream: DataFrame, root: str, available_now: bool = True) -> DataFrame:
     """On-time requests and invalid requests per client in 10-minute event-time windows."""
-    job = WindowedCounts(spark, root, "10 minutes", _volume_partials, _volume_final)
-    job.run(stream, available_now)
-    return job.result(drain=available_now).select("client", "window_start", "window_end", "requests", "invalid")
+    rows = windowed_requests(spark, stream, root, "10 minutes", is_valid_request(), "boolean", available_now)
+    return rows.groupBy("client", "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("measure")).alias("invalid"))
 
 
 def client_score_stats(spark: SparkSession, stream: DataFrame, root: str, available_now: bool = True) -> DataFrame:
     """Hourly count and lexical score statistics per client over on-time valid requests."""
-    job = WindowedCounts(spark, root, "1 hour", _score_partials, _score_final, prepare=_scored_valid)
-    job.run(stream, available_now)
-    return job.result(drain=available_now).select("client", "window_start", "requests", "mean_score",
-                                                  "max_score", "share_high")
+    score = F.when(is_valid_request(), lexical_score("sentence_1", "sentence_2"))
+    rows = windowed_requests(spark, stream, root, "1 hour", score, "double", available_now)
+    return rows.filter(F.col("measure").isNotNull()).groupBy("client", "window_start").agg(
+        F.count(F.lit(1)).alias("requests"), F.avg("measure").alias("mean_score"), F.max("measure").alias("max_score"),
+        F.avg((F.col("measure") >= 2.5).cast("int")).alias("share_high"))

@@ -120,3 +120,32 @@ def test_window_stream_over_several_batches(spark):
     out = S.request_volume(spark, S.request_stream(spark, src, 1), root)
     cols, expected = _expected("stream_request_volume", d)
     assert_same_rows(rows_of_spark(out, cols), expected, "windows over batches")
+
+
+def test_windows_keep_requests_around_one_dated_far_ahead(spark, scratch):
+    """Made-up requests: one is dated a year ahead, an older file comes last, and one run stops in between."""
+    source = os.path.join(scratch, "dated-ahead")
+    at = "2026-05-0{} 10:0{}:00".format
+    deliveries = [[(1, at(1, 1), at(1, 2)), (2, "2027-05-01 10:00:00", at(1, 3))],
+                  [(3, at(3, 1), at(3, 1)), (1, at(1, 1), at(3, 2)), (4, at(1, 1), at(3, 3))],
+                  [(5, at(2, 1), at(2, 2)), (5, at(2, 1), at(2, 4)), (6, at(1, 5), at(1, 6))]]
+    root = work_path(spark, "dated_ahead", unique=True)
+    for rows in deliveries:
+        (spark.createDataFrame(rows, "request_id long, event_time string, arrived_at string").coalesce(1)
+         .selectExpr("request_id", "'c' AS client", "'a b' AS sentence_1", "IF(request_id = 6, NULL, 'a') AS sentence_2",
+                     "timestamp(event_time) AS event_time", "timestamp(arrived_at) AS arrived_at")
+         .write.mode("append").parquet(source))
+        found = S.request_volume(spark, S.request_stream(spark, source), root)
+    counts = {str(r["window_start"]): (r["requests"], r["invalid"]) for r in found.collect()}
+    assert counts == {"2026-05-01 10:00:00": (2, 1), "2026-05-02 10:00:00": (1, 0), "2026-05-03 10:00:00": (1, 0),
+                      "2027-05-01 10:00:00": (1, 0)}
+
+
+def test_stream_state_holds_no_text(spark, scratch):
+    stream = S.request_stream(spark, os.path.join(scratch, "dated-ahead"))
+    root = work_path(spark, "state_without_text", unique=True)
+    scores, quarantine = S.score_request_stream(spark, stream, root)
+    assert (scores.count(), quarantine.count()) == (5, 1)
+    state = spark.read.format("statestore").load(f"{root}/checkpoint")
+    assert state.count() == 6
+    assert "sentence" not in state.schema.simpleString()
