@@ -1,12 +1,10 @@
-"""Model score tables: the current score per (model, id) and fixed scorers."""
+"""Model score tables: the current score per (model, id)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairscore.functions.lexical import lexical_score
-
 
 def accepted_scores(scores: DataFrame) -> DataFrame:
     """Score rows with a usable prediction (not NULL, not NaN)."""
@@ -59,20 +57,3 @@ def upsert_scores(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         F.when(take_new, F.col("n.prediction")).otherwise(F.col("o.prediction")).alias("prediction"),
         F.when(take_new, F.col("n.scored_at")).otherwise(F.col("o.scored_at")).alias("scored_at"),
         versions.cast("int").alias("versions"))
-
-
-def score_lexical(df: DataFrame, s1: str = "sentence_1", s2: str = "sentence_2",
-                  out: str = "prediction") -> DataFrame:
-    """Add the fixed lexical score 5 × word Jaccard (unbounded, never clipped)."""
-    return df.withColumn(out, lexical_score(s1, s2))
-
-
-def scored_with_labels(current: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Current scores joined to labelled rows on id, prediction widened to double.
-
-    Rows without a score are left out. The labelled side is usually the
-    smaller; adaptive execution broadcasts it when its measured size is
-    under the broadcast threshold and shuffles both sides otherwise.
-    """
-    return (current.select("model", "id", F.col("prediction").cast("double").alias("prediction"))
-            .join(labelled, "id", "inner"))
