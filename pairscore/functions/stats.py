@@ -64,3 +64,18 @@ def round_ratio_tenths(num: Column, den: Column, scale: int = 50) -> Column:
          .when((2 * r == d) & (q % 2 != 0), q + 1)
          .otherwise(q))
     return F.when(d > 0, k / F.lit(10.0)).otherwise(F.lit(0.0))
+
+
+def round_exact_tenths(value: Column | str) -> Column:
+    """Round a double's exact binary value to one decimal, half to even; -0.0 becomes 0.0.
+
+    0.35 is stored slightly below 0.35 and gives 0.3, where rounding its decimal form would
+    give 0.4. The value is split into two parts short enough that 20 times each is exact, so
+    the comparison with the midpoint between two tenths is exact too.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    high = value.cast("float").cast("double")
+    tenths = F.floor(value * 10).cast("double")
+    beyond = (high * 20 - (tenths * 2 + 1)) + (value - high) * 20
+    up = (beyond > 0) | ((beyond == 0) & (F.pmod(tenths, F.lit(2.0)) != 0))
+    return F.when(value.isNotNull(), _zero_sign_fix((tenths + F.when(up, 1.0).otherwise(0.0)) / 10))

@@ -10,7 +10,7 @@ from pairscore.functions.stats import pearson as pearson_agg
 from pairscore.functions.stats import round_float_tenths, round_tenths
 from pairscore.operators import metrics as M
 from pairscore.operators.ordinals import with_ordinals
-from pairscore.operators.scores import current_scores
+from pairscore.operators.scores import accepted_scores, current_scores
 from pairscore.plans.common import (current_model_scores, current_test_scores, evaluable_dev,
                                     labelled_examples, model_names, raw_split, scored_dev, test_ids)
 from pairscore.session import work_path
@@ -95,16 +95,19 @@ def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "model", "half", "rows", "pearson", "l1")
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All models ranked by Pearson on the dev rows that every model has scored."""
-    scored = scored_dev(spark, data_dir)
+def common_dev_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored dev rows of the ids that every model has scored."""
     n_models = model_names(spark, data_dir).select(F.count(F.lit(1))).scalar()
     # An id holds at most one current score per model, so this window's groups
     # are bounded by the number of models; scored rows are computed once.
-    from pyspark.sql import Window
     models_per_id = F.count(F.lit(1)).over(Window.partitionBy("id"))
-    common = scored.withColumn("_k", models_per_id).filter(F.col("_k") == n_models).drop("_k")
-    m = M.group_metrics(common, ["model"])
+    return (scored_dev(spark, data_dir).withColumn("_k", models_per_id)
+            .filter(F.col("_k") == n_models).drop("_k"))
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All models ranked by Pearson on the dev rows that every model has scored."""
+    m = M.group_metrics(common_dev_scores(spark, data_dir), ["model"])
     m = _per_model(spark, data_dir, m, {"rows": 0})
     return M.rank_by(m, "pearson", descending=True).select("model", "rows", "l1", "pearson", "rank")
 
@@ -260,6 +263,10 @@ def ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined
 
 
+# Models whose weights the grid varies, in the order of its weight columns.
+GRID_MODELS = ("enc-small", "enc-base", "enc-large")
+
+
 def ensemble_weight_grid(spark: SparkSession, data_dir: str, top: int = 4) -> DataFrame:
     """Every integer weighting (0…4 each, not all zero) of three models ranked by dev L1.
 
@@ -267,7 +274,7 @@ def ensemble_weight_grid(spark: SparkSession, data_dir: str, top: int = 4) -> Da
     is then one column expression, so the whole grid is one pass and one
     aggregation over the dev rows.
     """
-    models = ("enc-small", "enc-base", "enc-large")
+    models = GRID_MODELS
     scored = scored_dev(spark, data_dir).filter(F.col("model").isin(*models))
     wide = scored.groupBy("id", "label").pivot("model", list(models)).agg(F.first("prediction"))
     wide = wide.dropna(subset=list(models))
@@ -292,3 +299,18 @@ def approx_prediction_quantiles(spark: SparkSession, data_dir: str, accuracy: in
     pairs = F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.col("_q").alias("q"))
     return q.select("model", F.explode(pairs).alias("z")).select("model", F.col("z.p").alias("p"),
                                                                   F.col("z.q").alias("q"))
+
+
+def model_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each model's scores moved between the first and the latest scoring of the same ids."""
+    order = F.struct("scored_at", "prediction")
+    rescored = accepted_scores(read_table(spark, data_dir, "model_scores")).groupBy("model", "id").agg(
+        F.min_by("prediction", order).cast("double").alias("first"),
+        F.max_by("prediction", order).cast("double").alias("latest"),
+        (F.min("scored_at") < F.max("scored_at")).alias("_again")).filter("_again")
+    change = F.col("latest") - F.col("first")
+    moved = rescored.groupBy("model").agg(
+        F.count(F.lit(1)).alias("rescored_ids"), F.avg("first").alias("mean_first"), F.avg("latest").alias("mean_latest"),
+        F.avg(change).alias("mean_change"), F.avg(F.abs(change)).alias("mean_abs_change"),
+        F.max(F.abs(change)).alias("max_abs_change"))
+    return _per_model(spark, data_dir, moved, {"rescored_ids": 0})

@@ -244,6 +244,21 @@ SELECT client, CAST(timezone('UTC', event_time) AS DATE) AS day, count(*) AS del
            AS distinct_pairs
 FROM score_requests GROUP BY ALL""")
 
+CLIENT_HOT_PAIR_SHARE = _q("""
+, per_pair AS (SELECT client, CAST(timezone('UTC', event_time) AS DATE) AS day, sentence_1, sentence_2, count(*) AS n
+               FROM firsts GROUP BY ALL)
+SELECT client, day, CAST(sum(n) AS BIGINT) AS requests,
+       CAST(sum(CASE WHEN sentence_1 IS NOT NULL AND sentence_2 IS NOT NULL THEN n - 1 ELSE 0 END) AS BIGINT) AS repeats,
+       repeats / requests AS share
+FROM per_pair GROUP BY client, day""")
+
+MODEL_SCORE_DRIFT = _q("""
+, rescored AS (SELECT model, id, CAST(arg_min(prediction, scored_at) AS DOUBLE) AS a, CAST(arg_max(prediction, scored_at) AS DOUBLE) AS b
+               FROM accepted GROUP BY ALL HAVING min(scored_at) < max(scored_at))
+SELECT m.model, count(r.id) AS rescored_ids, avg(a) AS mean_first, avg(b) AS mean_latest, avg(b - a) AS mean_change,
+       avg(abs(b - a)) AS mean_abs_change, max(abs(b - a)) AS max_abs_change
+FROM models m LEFT JOIN rescored r USING (model) GROUP BY m.model""")
+
 TOKEN_FREQUENCY_TOP = _q(f"""
 , w AS (SELECT unnest({_words('sentence_1')}) AS word FROM score_requests
         UNION ALL SELECT unnest({_words('sentence_2')}) FROM score_requests),

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscore.functions.lexical import lexical_score_parts
-from pairscore.functions.stats import round_float_tenths, round_ratio_tenths
+from pairscore.functions.stats import round_exact_tenths, round_float_tenths, round_ratio_tenths
 from pairscore.ml.model import PairRegressor
 from pairscore.operators.submission import fill_by_id, verify_sheet, write_sheet
 from pairscore.plans.common import current_test_scores
+from pairscore.plans.evaluation import GRID_MODELS, ensemble_weight_grid
 from pairscore.plans.training_jobs import train_similarity
 from pairscore.session import work_path
-from pairscore.sources.tables import read_table
+from pairscore.sources.tables import read_table, stored
 
 
 def lexical_targets(df: DataFrame) -> DataFrame:
@@ -103,3 +104,39 @@ def submission_diff(spark: SparkSession, data_dir: str, model_a: str = "enc-base
     differs = ~F.col("target_a").eqNullSafe(F.col("target_b"))
     return j.filter(differs).select("id", "target_a", "target_b",
                                     (F.col("target_b") - F.col("target_a")).alias("diff"))
+
+
+def best_ensemble_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer sheet from the ensemble weights with the least dev error.
+
+    A test id is scored by the weighted models that have a score for it, and by the lexical
+    scorer if none has. Besides the sheet, the work folder gets ``weights`` (with their dev
+    error) and ``missing`` (ids that lack a weighted model's score).
+    """
+    out = work_path(spark, "best_ensemble_submission", unique=True)
+    best = (ensemble_weight_grid(spark, data_dir).filter("rank = 1")
+            .orderBy(F.expr("w_small + w_base + w_large"), "w_small", "w_base").first())
+    chosen = (best["w_small"], best["w_base"], best["w_large"]) if best else (1, 1, 1)
+    weights = {m: float(w) for m, w in zip(GRID_MODELS, chosen) if w > 0}
+
+    # One column per model and a fixed order of addition: the mean, and so its rounding, is the same in every run.
+    wide = current_test_scores(spark, data_dir).filter(F.col("model").isin(*weights)).groupBy("id").agg(
+        *[F.max(F.when(F.col("model") == m, F.col("prediction").cast("double"))).alias(m) for m in weights])
+    total = sum((F.coalesce(F.col(m) * w, F.lit(0.0)) for m, w in weights.items()), F.lit(0.0))
+    weight = sum((F.when(F.col(m).isNotNull(), w).otherwise(0.0) for m, w in weights.items()), F.lit(0.0))
+    absent = F.filter(F.array(*[F.when(F.col(m).isNull(), F.lit(m)) for m in weights]), lambda m: m.isNotNull())
+    scored = (lexical_targets(read_table(spark, data_dir, "test_pairs")).withColumnRenamed("target", "_lexical")
+              .join(wide, "id", "left")
+              .select("id", "_lexical", F.try_divide(total, weight).alias("prediction"), absent.alias("missing_models")))
+    scored = stored(scored.select(
+        "id", "prediction", "missing_models", (F.lit(len(weights)) - F.size("missing_models")).alias("models"),
+        F.coalesce(round_exact_tenths("prediction"), "_lexical").alias("target")), "ensemble-scores")
+
+    filled = fill_by_id(read_table(spark, data_dir, "submission_template"), scored)
+    write_sheet(filled, f"{out}/sheet")
+    verify_sheet(spark, filled, f"{out}/sheet")
+    spark.createDataFrame([(*chosen, best["l1"] if best else None)], "w_small int, w_base int, w_large int, dev_l1 double") \
+        .coalesce(1).write.parquet(f"{out}/weights")
+    scored.filter("models < %d" % len(weights)).select("id", "missing_models").write.parquet(f"{out}/missing")
+    return filled.select("line_no", "id", "target").join(scored.select("id", "models", "prediction"), "id") \
+        .select("line_no", "id", "models", "prediction", "target")

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pairscore.functions.stats import pearson as pearson_agg
 from pairscore.ml.encoder import hashed_embedding_predictor, score_with_encoder as _encode
 from pairscore.ml.model import LEXICAL, MEANPOOL, PairRegressor, feature_columns, linear
-from pairscore.ml.training import AdamW, AdamWState, fit_full_batch, gradient_and_loss, mean_abs_error
+from pairscore.ml.training import AdamW, AdamWState, fit_full_batch, fit_together, gradient_and_loss
 from pairscore.operators import metrics as M
 from pairscore.operators import tokens as T
 from pairscore.operators.augment import augment_eda
 from pairscore.operators.batching import assign_batches as _assign, epoch_batches, shuffle_epochs, write_batch_layout
-from pairscore.plans.common import evaluable_dev, split_examples
+from pairscore.operators.validation import find_invalid
+from pairscore.plans.common import LABELLED, evaluable_dev, raw_splits, split_examples
 from pairscore.session import work_path
 from pairscore.sources.tables import read_table
 
@@ -149,8 +150,12 @@ def train_similarity(spark: SparkSession, data_dir: str, out_dir: str, features=
 
 
 def train_similarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-epoch train loss, dev loss and dev Pearson of the trained, saved model."""
+    """Per-epoch train loss, dev loss and dev Pearson of the trained, saved model.
+
+    Labelled rows that cannot be used go to ``quarantine`` in the work folder, with the reason.
+    """
     out = work_path(spark, "train_similarity_model", unique=True)
+    find_invalid(raw_splits(spark, data_dir, LABELLED)).write.parquet(f"{out}/quarantine")
     _, metrics, _ = train_similarity(spark, data_dir, out)
     return metrics
 
@@ -219,3 +224,26 @@ def score_with_encoder(spark: SparkSession, data_dir: str, max_length: int = 160
         make_predict_fn = hashed_embedding_predictor(vocab_size, sp[T.SEP])
     return _encode(prepared, make_predict_fn, max_length).select(
         "id", F.col("prediction").cast("double").alias("prediction"))
+
+
+def tune_training_settings(spark: SparkSession, data_dir: str, rates=(0.01, 0.03, 0.1, 0.3), lengths=(20, 40, 80)) -> DataFrame:
+    """The regressor under every learning rate and training length, ranked by dev error; saves the best model."""
+    out = work_path(spark, "tune_training_settings", unique=True)
+    train, _, _ = _train_features(spark, data_dir)
+    dev = _dev_features(spark, data_dir, LEXICAL, None, None)
+    train = train.persist()
+    try:
+        history = fit_together(train, len(LEXICAL), max(lengths), [AdamW(lr=r) for r in rates])
+        grid = [(r, s, h[s - 1]) for r, h in zip(rates, history) for s in lengths]
+        error = [F.avg(F.abs(linear(w) - F.col("label"))).alias(f"l{i}") for i, (_, _, w) in enumerate(grid)]
+        fit = train.agg(*error).first()
+        val = dev.agg(*error, *[pearson_agg(linear(w), F.col("label")).alias(f"r{i}") for i, (_, _, w) in enumerate(grid)]).first()
+    finally:
+        train.unpersist()
+    losses = [None if val[f"l{i}"] is None else round(val[f"l{i}"], 9) for i in range(len(grid))]
+    ranks = [1 + sum(o < mine for o in losses) if mine is not None else 1 for mine in losses]
+    rank, steps, rate, weights = min((k, s, r, w) for k, (r, s, w) in zip(ranks, grid))
+    PairRegressor(LEXICAL, tuple(weights), {**AdamW(lr=rate).settings(), "steps": steps, "batch": "full"}).save(spark, f"{out}/model")
+    return spark.createDataFrame(
+        [(r, s, fit[f"l{i}"], val[f"l{i}"], val[f"r{i}"], k) for i, ((r, s, _), k) in enumerate(zip(grid, ranks))],
+        "learning_rate double, steps int, train_loss double, val_loss double, val_pearson double, rank int")

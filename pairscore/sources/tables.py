@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairscore.session import work_path
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -13,3 +15,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``data_dir/name.parquet``. Column pruning and filter pushdown reach the
     scan because every job projects and filters declaratively afterwards."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back, which cuts its lineage."""
+    path = work_path(df.sparkSession, "stored", name, unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
