@@ -7,7 +7,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from pairscore.llm import exact_dedup, graph, simhash, suffix_index, suffix_trees
+from pairscore.llm import exact_dedup, simhash, suffix_index, suffix_trees
+from pairscore.operators.components import components
 
 SCHEMA = "doc_id long, text string, id string, key string"
 
@@ -82,7 +83,7 @@ def test_near_links_tie_all_that_differ_in_few_bits(spark, index_members):
     codes = sorted(codes)
     signed = np.array(codes, np.uint64).view(np.int64).tolist()
     links = simhash.near_links(spark.createDataFrame([(c,) for c in signed], "code long"), 3, index_members)
-    roots = {r["node"]: r["root"] for r in graph.components(links).collect()}
+    roots = {r["node"]: r["root"] for r in components(links).collect()}
     ours, expected = [roots.get(c, c) for c in signed], brute_components(codes, 3)
     assert len(set(zip(ours, expected))) == len(set(ours)) == len(set(expected))
 
@@ -99,7 +100,7 @@ def test_near_copies(spark):
 
 def test_components_of_a_long_chain(spark):
     links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
-    found = graph.components(links).collect()
+    found = components(links).collect()
     assert len(found) == 301 and len({r["root"] for r in found}) == 1
 
 
