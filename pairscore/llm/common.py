@@ -41,12 +41,22 @@ def in_fold(id_col: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def sampled(rows: DataFrame, id_col: str, most: int) -> DataFrame:
-    """About ``most`` of the rows, or all if there are no more, chosen by a hash of the id."""
-    n = rows.count()
-    if n <= most:
+def group_sizes(rows: DataFrame, by: str) -> dict:
+    """The number of rows for each value of ``by``, of which there must be few."""
+    return {r[0]: r[1] for r in rows.groupBy(by).count().collect()}
+
+
+def sampled(rows: DataFrame, id_col: str, most: int, by: str, sizes: dict) -> DataFrame:
+    """About ``most`` of the rows for each value of ``by``, or all if it has no more, chosen by a hash of the id.
+
+    ``sizes`` are the rows' ``group_sizes``.
+    """
+    cuts = [x for value, n in sizes.items() if n > most
+            for x in (F.lit(value).cast(rows.schema[by].dataType), F.lit(int(most / n * (1 << 30))))]
+    if not cuts:
         return rows
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1 << 30)) < int(most / n * (1 << 30)))
+    cut = F.coalesce(F.try_element_at(F.create_map(*cuts), F.col(by)), F.lit(1 << 30))
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1 << 30)) < cut)
 
 
 def shared_with_texts(spark: SparkSession, value):

@@ -5,6 +5,9 @@ a whole is still judged by its stem. Both interpolate down to the same shared co
 shortest contexts: what neither class has seen cancels out. A passage is judged by
 the difference of its two log-likelihoods divided by its length, a document by its worst
 passage, which a long clean remainder cannot dilute.
+
+Every labelled document is counted. The counts are made in Spark, and the driver only gets the
+distinct character n-grams, which soon stop growing, unlike the words.
 """
 
 from __future__ import annotations
@@ -20,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairscore.llm.common import by_slices, letter_words, sampled, shared_with_texts
+from pairscore.llm.common import by_slices, group_sizes, letter_words, sampled, shared_with_texts
 
 ORDER = 4
 DISCOUNT = 0.75
 PASSAGE_WORDS = 3
-#: At most so many labelled documents are learned from; this bounds the model.
-TRAINING_DOCS = 8_000
+#: The curve from a difference to a probability is fitted to about so many documents of each class.
+CURVE_DOCS = 2_000
 #: Scores of words are kept until there are so many.
 KEPT_WORDS = 300_000
 
@@ -38,12 +41,8 @@ def _marked(word: str) -> str:
 class KneserNey:
     """Interpolated probabilities of a character after up to ``ORDER - 1`` others."""
 
-    def __init__(self, words: dict[str, int]):
-        self.counts = [Counter() for _ in range(ORDER + 1)]
-        for word, n in words.items():
-            marked = _marked(word)
-            for end in range(ORDER, len(marked) + 1):
-                self.counts[ORDER][marked[end - ORDER:end]] += n
+    def __init__(self, grams: dict[str, int]):
+        self.counts = [Counter() for _ in range(ORDER)] + [Counter(grams)]
         for n in range(ORDER - 1, 0, -1):
             # Shorter grams count the distinct characters before them, not how often they occur.
             self.counts[n].update(gram[1:] for gram in self.counts[n + 1])
@@ -107,48 +106,59 @@ class ToxicityModel:
         return pa.array(1 / (1 + np.exp(np.clip(self.slope * (self.middle - self.worst_passages(texts)), -500, 500))))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and midpoint of a logistic curve, with a weak pull towards a flat one."""
-    spread = x.std() or 1.0
-    z, weights = np.column_stack([(x - x.mean()) / spread, np.ones(len(x))]), np.zeros(2)
+def _logistic(x: np.ndarray, y: np.ndarray, times: np.ndarray) -> tuple[float, float]:
+    """Slope and midpoint of a logistic curve, with a weak pull towards a flat one. Each point counts ``times`` times."""
+    mean = np.average(x, weights=times)
+    spread = math.sqrt(np.average((x - mean) ** 2, weights=times)) or 1.0
+    z, weights = np.column_stack([(x - mean) / spread, np.ones(len(x))]), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(z @ weights, -30, 30)))
         pull = np.diag([0.01, 1e-6])
-        weights -= np.linalg.solve((z.T * (p * (1 - p))) @ z + pull + 1e-9 * np.eye(2), z.T @ (p - y) + pull @ weights)
+        weights -= np.linalg.solve((z.T * (times * p * (1 - p))) @ z + pull + 1e-9 * np.eye(2),
+                                   z.T @ (times * (p - y)) + pull @ weights)
     slope = max(weights[0], 1e-6)
-    return slope / spread, x.mean() - weights[1] / slope * spread
+    return slope / spread, mean - weights[1] / slope * spread
 
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-        training_docs: int = TRAINING_DOCS) -> ToxicityModel | None:
-    """Learn from rows with a text and a label of 0 or 1; None if either class has no row.
+        curve_docs: int = CURVE_DOCS) -> ToxicityModel | None:
+    """Learn from all rows with a text and a label of 0 or 1; None if either class has no row.
 
-    Models of three quarters of the rows judge the rest, which sets the curve from the difference to
-    a probability; then the models learn from all rows.
+    Models of three quarters of the rows judge a sample of the rest, which sets the curve from the
+    difference to a probability; then the models learn from all rows. The sample is drawn from each
+    class by itself and weighted by what it stands for, so a rare class is neither missed nor overrated.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.make_valid_utf8(text_col).alias("text"),
                            F.col(label_col).alias("label")).where("text is not null and label in (0, 1)")
-    rows = sampled(rows, "id", training_docs).withColumn("rest", F.pmod(F.xxhash64(F.lit("part"), "id"), F.lit(4)) == 0)
+    rows = rows.withColumn("rest", F.pmod(F.xxhash64(F.lit("part"), "id"), F.lit(4)) == 0)
     words = (rows.select("label", "rest", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
              .where("word != ''").groupBy("label", "word").agg(F.count_if(~F.col("rest")).alias("most"),
-                                                               F.count(F.lit(1)).alias("all")).toPandas())
-    if words["label"].nunique() < 2:
+                                                               F.count(F.lit(1)).alias("all")))
+    # The same n-grams as those of _marked.
+    grams = (words.select("label", "most", "all", F.explode(F.expr(
+        f"transform(sequence(1, length(word) + 1), i -> substring(concat('{'^' * (ORDER - 1)}', word, '$'), i, {ORDER}))"
+        )).alias("gram")).groupBy("label", "gram").agg(F.sum("most").alias("most"), F.sum("all").alias("all")).toPandas())
+    if grams["label"].nunique() < 2:
         return None
-    rest = rows.where("rest").select("text", "label").toPandas()
-    part = "most"
-    if rest["label"].nunique() < 2 or words.groupby("label")["most"].sum().min() == 0:  # only in very small tables
-        rest, part = rows.select("text", "label").toPandas(), "all"
-    judge = _models(words, part)
-    slope, middle = _logistic(judge.worst_passages(pa.array(rest["text"], pa.string())), rest["label"].to_numpy(np.float64))
+    rest, part = rows.where("rest"), "most"
+    sizes = group_sizes(rest, "label")
+    if len(sizes) < 2 or grams.groupby("label")["most"].sum().min() == 0:  # only if a class has very few rows
+        rest, part = rows, "all"
+        sizes = group_sizes(rest, "label")
+    rest = sampled(rest, "id", curve_docs, "label", sizes).select("text", "label").toPandas()
+    times = rest["label"].map(sizes) / rest.groupby("label")["label"].transform("size")
+    judge = _models(grams, part)
+    slope, middle = _logistic(judge.worst_passages(pa.array(rest["text"], pa.string())), rest["label"].to_numpy(np.float64),
+                              times.to_numpy(np.float64))
     del judge, rest  # the models take much of the driver's memory
-    model = _models(words, "all")
+    model = _models(grams, "all")
     model.slope, model.middle = slope, middle
     return model
 
 
-def _models(words: pd.DataFrame, part: str) -> ToxicityModel:
-    ordinary, toxic = (KneserNey({w: n for w, n in zip(rows["word"], rows[part]) if n})
-                       for rows in (words[words["label"] == c] for c in (0, 1)))
+def _models(grams: pd.DataFrame, part: str) -> ToxicityModel:
+    ordinary, toxic = (KneserNey({g: n for g, n in zip(rows["gram"], rows[part]) if n})
+                       for rows in (grams[grams["label"] == c] for c in (0, 1)))
     shared = ordinary.counts[1] + toxic.counts[1]
     for model in (ordinary, toxic):
         model.interpolate(shared)

@@ -45,6 +45,16 @@ def test_toxicity_finds_rare_forms_of_known_stems(spark):
     assert toxicity.fit(spark.createDataFrame(rows[1:4], "doc_id long, text string, toxic int")) is None
 
 
+def test_toxicity_learns_a_class_that_is_rare_in_a_large_table(spark):
+    # Made-up words. The five toxic rows are among 60,000.
+    ordinary = spark.range(60_000).selectExpr("id AS doc_id", "concat_ws(' ', 'kati', 'moru', elt(id % 3 + 1, 'sela', 'tiru', 'lamo')) AS text", "0 AS toxic")
+    toxic = spark.range(5).selectExpr("id + 60000 AS doc_id", "'kati grumpfig grumpfen moru' AS text", "1 AS toxic")
+    model = toxicity.fit(ordinary.union(toxic))
+    docs = spark.createDataFrame([(1, "sela grumpfig grumpfen"), (0, "sela moru kati tiru")], "toxic int, text string")
+    found = docs.select("toxic", toxicity.toxicity(spark, "text", model).alias("score")).collect()
+    assert all((r["score"] >= 0.5) == bool(r["toxic"]) for r in found)
+
+
 def test_names_are_split_into_known_words():
     counts = {"news": 50, "paper": 40, "new": 60, "spaper": 1, "s": 5}
     assert url_filter.split_name("newspaper", counts, 200) == ["news", "paper"]
