@@ -46,13 +46,13 @@ def group_sizes(rows: DataFrame, by: str) -> dict:
     return {r[0]: r[1] for r in rows.groupBy(by).count().collect()}
 
 
-def sampled(rows: DataFrame, id_col: str, most: int, by: str, sizes: dict) -> DataFrame:
-    """About ``most`` of the rows for each value of ``by``, or all if it has no more, chosen by a hash of the id.
+def sampled(rows: DataFrame, id_col: str, by: str, parts: dict) -> DataFrame:
+    """About that part of the rows which ``parts`` has for their value of ``by``, chosen by a hash of the id.
 
-    ``sizes`` are the rows' ``group_sizes``.
+    All rows stay where the part is 1 or more.
     """
-    cuts = [x for value, n in sizes.items() if n > most
-            for x in (F.lit(value).cast(rows.schema[by].dataType), F.lit(int(most / n * (1 << 30))))]
+    cuts = [x for value, part in parts.items() if part < 1
+            for x in (F.lit(value).cast(rows.schema[by].dataType), F.lit(int(part * (1 << 30))))]
     if not cuts:
         return rows
     cut = F.coalesce(F.try_element_at(F.create_map(*cuts), F.col(by)), F.lit(1 << 30))

@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairscore.llm.common import by_slices, letter_words, sampled, shared_with_texts
+from pairscore.llm.common import by_slices, group_sizes, letter_words, sampled, shared_with_texts
 
 LONGEST_GRAM = 4
 UNKNOWN = "und"
-#: At most so many labelled documents are learned from; this bounds the model.
+#: About so many labelled documents are learned from, each language by its share; this bounds the model.
 TRAINING_DOCS = 6_000
+#: A language whose share is smaller is learned from so many documents, or from all that it has.
+LEAST_DOCS = 1_000
 #: Scores of unseen words are kept until there are so many.
 KEPT_WORDS = 300_000
 
@@ -55,11 +57,12 @@ def _frequencies(counts: DataFrame, key: str, languages: list[str], least: int)
 
 
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-        training_docs: int = TRAINING_DOCS) -> LanguageModel:
-    """Learn from the rows that have a text and a language."""
+        training_docs: int = TRAINING_DOCS, least_docs: int = LEAST_DOCS) -> LanguageModel:
+    """Learn every language that a row with a text has, however rare it is."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna(
         subset=["text", "lang"])
-    rows = sampled(rows, "id", training_docs)
+    sizes = group_sizes(rows, "lang")
+    rows = sampled(rows, "id", "lang", {name: max(training_docs / sum(sizes.values()), least_docs / n) for name, n in sizes.items()})
     words = (rows.select("lang", F.explode(F.split(F.lower(F.make_valid_utf8("text")), r"[^\p{L}]+")).alias("word"))
              .where("word != ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))).persist()
     languages = sorted(r[0] for r in words.select("lang").distinct().collect())

@@ -145,7 +145,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
     if len(sizes) < 2 or grams.groupby("label")["most"].sum().min() == 0:  # only if a class has very few rows
         rest, part = rows, "all"
         sizes = group_sizes(rest, "label")
-    rest = sampled(rest, "id", curve_docs, "label", sizes).select("text", "label").toPandas()
+    rest = sampled(rest, "id", "label", {c: curve_docs / n for c, n in sizes.items()}).select("text", "label").toPandas()
     times = rest["label"].map(sizes) / rest.groupby("label")["label"].transform("size")
     judge = _models(grams, part)
     slope, middle = _logistic(judge.worst_passages(pa.array(rest["text"], pa.string())), rest["label"].to_numpy(np.float64),

@@ -28,6 +28,14 @@ def test_languages(spark):
     assert {r[0]["lang"] for r in docs.select(language_id.language(spark, "text", nothing)).collect()} == {"und"}
 
 
+def test_a_language_that_is_rare_in_a_large_table_is_learned(spark):
+    common = spark.range(60_000).selectExpr("id AS doc_id", "concat_ws(' ', 'kati', 'moru', elt(id % 3 + 1, 'tiru', 'kamo', 'rumo')) AS text", "'aa' AS lang")
+    rare = spark.range(5).selectExpr("id + 60000 AS doc_id", "'schung einlich ungein' AS text", "'bb' AS lang")
+    model = language_id.fit(common.union(rare))
+    docs = spark.createDataFrame([("aa", "tiru moru"), ("aa", "rumoka"), ("bb", "einlich schung"), ("bb", "lichung")], "lang string, text string")
+    assert all(r[0] == r[1]["lang"] for r in docs.select("lang", language_id.language(spark, "text", model)).collect())
+
+
 def test_toxicity_finds_rare_forms_of_known_stems(spark):
     rnd = random.Random(2)
 
