@@ -17,10 +17,10 @@ from pairscore.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the labelled languages; text without letters or with no clear language goes."""
+    """Documents in one of the labelled languages; text without letters goes. A short text stays, however close the languages are."""
     model = language_id.fit(docs.where(~in_fold("doc_id", 3, 1)))
     found = docs.withColumn("_language", language_id.language(spark, "text", model))
-    return found.where((F.col("_language.lang") != language_id.UNKNOWN) & (F.col("_language.score") >= 0.5)).select(*docs.columns)
+    return found.where(F.col("_language.lang") != language_id.UNKNOWN).select(*docs.columns)
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from pairscore.llm import bpe, language_id, toxicity, url_filter
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -36,6 +37,14 @@ def test_a_language_that_is_rare_in_a_large_table_is_learned(spark):
     assert all(r[0] == r[1]["lang"] for r in docs.select("lang", language_id.language(spark, "text", model)).collect())
 
 
+def test_short_texts_stay_if_their_language_is_found(spark):
+    texts = {"aa": "same same same kati kati", "bb": "same same schung schung schung", "cc": "same same lhaque lhaque lhaque"}
+    docs = [(i, texts[lang], lang) for i, lang in enumerate(list(texts) * 30)]
+    odd = [(900, "same", None), (901, "12", None), (902, None, None)]
+    rows = spark.createDataFrame([*docs, *odd], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, rows, "").collect()) == [*range(90), 900]
+
+
 def test_toxicity_finds_rare_forms_of_known_stems(spark):
     rnd = random.Random(2)
 
