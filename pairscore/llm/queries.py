@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairscore.llm import bpe, exact_dedup, language_id, mixing, nearest, simhash, suffix_index, suffix_trees, toxicity, url_filter
+from pairscore.llm import (alignment, bpe, clustering, exact_dedup, language_id, mixing, nearest, packing, simhash, suffix_index,
+                           suffix_trees, toxicity, url_filter)
 from pairscore.llm.common import in_fold
 from pairscore.sources.tables import read_table
 
@@ -86,3 +87,28 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a training mix takes, in the order of serving."""
     return mixing.mix_plan(read_table(spark, data_dir, "documents")).orderBy("finish_time", "doc_id")
+
+
+def pack_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of a document goes in training sequences of 2,048 tokens.
+
+    ``tokenizer`` is a byte-level ``tokenizers`` file; by default byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    """
+    definition = bpe.read_tokenizer(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.packed(read_table(spark, data_dir, "documents"), definition)
+
+
+def cluster_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster among 40, and how tight the clusters are."""
+    return clustering.clusters(read_table(spark, data_dir, "embeddings"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer: str | None = None, model: str | None = None) -> DataFrame:
+    """How a byte-level tokenizer and a piece model cut each document, and how usual their pairings are.
+
+    By default they are byte_bpe_50k.json and piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
+    """
+    folder = os.environ.get("TOKENIZER_DIR", "")
+    return alignment.aligned(read_table(spark, data_dir, "documents"),
+                             bpe.read_tokenizer(spark, tokenizer or os.path.join(folder, "byte_bpe_50k.json")),
+                             alignment.read_model(spark, model or os.path.join(folder, "piece_bpe_32k.model")))
