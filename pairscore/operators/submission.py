@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pairscore.operators.ordinals import with_ordinals
 from pairscore.sources import csv_sheet
+from pairscore.sources.csv_records import PLACE, read_records
 
 
 class SubmissionMismatchError(ValueError):
@@ -50,14 +52,10 @@ def write_sheet(filled: DataFrame, path: str, order_col: str = "line_no", column
 
 
 def read_sheet(spark: SparkSession, path: str, schema: str = "id string, target double") -> DataFrame:
-    """Read a sheet back with each row's 1-based line position.
-
-    A multi-line CSV file is read by exactly one task, in file order, so the
-    row id within that task is the line position.
-    """
-    from pyspark.sql import types as T
-    back = csv_sheet.read_csv(spark, path, T._parse_datatype_string(schema))
-    return back.withColumn("line", F.monotonically_increasing_id() + 1)
+    """Read a sheet back with each row's 1-based ``line``, the header not counted."""
+    back = read_records(spark, path)
+    fields = T._parse_datatype_string(schema).fields
+    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields], (F.col(f"{PLACE}.position") + 1).alias("line"))
 
 
 def verify_sheet(spark: SparkSession, filled: DataFrame, path: str, order_col: str = "line_no") -> DataFrame:

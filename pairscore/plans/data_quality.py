@@ -11,6 +11,7 @@ from pairscore.operators.ordinals import with_ordinals
 from pairscore.plans.common import ALL_SPLITS, LABELLED, labelled_examples, raw_split, raw_splits
 from pairscore.session import work_path
 from pairscore.sources import csv_sheet
+from pairscore.sources.csv_records import read_csv
 from pairscore.sources.pairs import bind_pairs, load_splits as _load_splits, require_columns
 from pairscore.sources.tables import read_table
 
@@ -240,9 +241,17 @@ def ingest_pair_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_round_trip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as CSV in the pair-file dialect and read it back by header name."""
+    """Write ``df`` as CSV in the pair-file dialect and read it back by header name.
+
+    Raises ValueError if any row read differs from the rows written.
+    """
     csv_sheet.write_csv(df, path)
-    return csv_sheet.read_csv(spark, path, df.schema)
+    back = read_csv(spark, path, df.schema)
+    both = df.withColumn("_times", F.lit(1)).unionByName(back.withColumn("_times", F.lit(-1)))
+    changed = both.groupBy(*df.columns).agg(F.sum("_times").alias("_times")).where("_times != 0").count()
+    if changed:
+        raise ValueError(f"the CSV files at {path} differ from the table in {changed} distinct row(s)")
+    return back
 
 
 def csv_round_trip_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,11 +73,11 @@ def _validate(dev_feats: DataFrame, weights) -> tuple[float, float]:
     return r["l1"], r["r"]
 
 
-def fit_linear(spark: SparkSession, data_dir: str, features=LEXICAL, steps: int = FULL_BATCH_STEPS,
-               opt: AdamW | None = None):
-    """Full-batch AdamW fit on the training examples; returns (model, history)."""
+def fit_linear(spark: SparkSession, data_dir: str | None = None, features=LEXICAL, steps: int = FULL_BATCH_STEPS,
+               opt: AdamW | None = None, examples: DataFrame | None = None):
+    """Full-batch AdamW fit on ``examples``, by default the folder's training examples; returns (model, history)."""
     opt = opt or AdamW(lr=FULL_BATCH_LR)
-    feats, vocab, vectors = _train_features(spark, data_dir, features)
+    feats, vocab, vectors = _train_features(spark, data_dir, features, examples)
     feats = feats.persist()
     try:
         w, history = fit_full_batch(feats, len(features), steps, opt)

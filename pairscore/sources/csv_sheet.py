@@ -1,91 +1,58 @@
-"""CSV in the pair files' dialect.
+"""Writing CSV in the pair files' dialect.
 
 The dialect is the one pandas writes by default: a header line, comma
 separated, values quoted with double quotes when they hold a comma, a
 quote, a line break or outer white space, a quote inside a value doubled,
-NULL as an empty unquoted field and the empty string as ``""``.
-
-Spark's CSV defaults differ in ways that silently change text: the writer
-trims outer white space, the reader splits records at embedded line breaks
-and escapes quotes with a backslash. Every option that matters is set here
-explicitly. Files written with embedded line breaks must be read with
-``multiLine``, which cannot split a file; write many files (one per task)
-rather than one large one when the table is big.
+NULL as an empty unquoted field and the empty string as ``""``. Spark's own
+CSV writer leaves outer white space bare, so lines are built here and
+written as text. ``csv_records`` reads the files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "escapeQuotes": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
-    "lineSep": "\n",
-}
 
-# Spark reads a quoted empty field as its emptyValue and an unquoted one as
-# NULL, but treats an emptyValue equal to nullValue as NULL too; a marker
-# that no text contains keeps the two apart until it is turned back into "".
-EMPTY_MARKER = "\u0001pairscore-empty\u0001"
+def _text(field: T.StructField) -> Column:
+    column = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        # Double.toString round-trips every double, NaN and infinities included.
+        column = column.cast("double")
+    return column.cast("string")
 
-READ_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": EMPTY_MARKER,
-    "mode": "FAILFAST",
-}
 
+def _field(text: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike(r'[",\r\n]|\A\s|\s\z|\A\z'), quoted).otherwise(text), F.lit(""))
 
-def _as_text(df: DataFrame) -> DataFrame:
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
-            # Double.toString round-trips every double, NaN and infinities included.
-            c = c.cast("double").cast("string")
-        elif not isinstance(f.dataType, T.StringType):
-            c = c.cast("string")
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+
+def _quoted_name(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"' if name != name.strip() or set(name) & set('",\r\n') or not name else name
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as CSV files with a header.
+    """Write ``df`` as CSV files with a header, rows in the order of the partitions.
 
     ``single_file`` funnels the rows through one task to produce one sheet;
     use it only for sheets of bounded size (a submission), never for tables
     that grow with the data.
     """
-    out = _as_text(df)
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+    header = ",".join(map(_quoted_name, df.columns))
 
+    def headed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([header])], ["line"])
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0)], ["line"])
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV written in the dialect, binding columns by header name.
-
-    All columns are read as text, then cast by name to ``schema`` if given,
-    because an explicit Spark CSV schema binds by position, not by name.
-    """
-    raw = spark.read.options(**READ_OPTIONS).csv(path)
-    raw = raw.select(*[F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns])
-    if schema is None:
-        return raw
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise ValueError(f"CSV at {path} lacks column(s) {missing}")
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    line = F.concat_ws(",", *(_field(_text(f)) for f in df.schema.fields))
+    if len(df.columns) == 1:
+        line = F.when(line == "", '""').otherwise(line)  # a blank line is no record
+    lines = df.select(line.alias("line"))
+    if single_file:
+        lines = lines.coalesce(1)
+    lines.mapInArrow(headed, "line string").write.mode("errorifexists").text(path, lineSep="\n")

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairscore.sources.csv_records import read_csv
 from pairscore.sources.tables import read_table
 
 PAIR_COLUMNS = ("id", "sentence_1", "sentence_2")
@@ -86,5 +87,4 @@ def read_pairs_csv(spark: SparkSession, path: str, keep_source: bool = False) ->
     commas and outer white space included, the text 'NA' stays text) and a
     missing id or sentence column is an error.
     """
-    from pairscore.sources.csv_sheet import read_csv
     return bind_pairs(read_csv(spark, path), keep_source=keep_source)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pairscore.operators.submission import SubmissionMismatchError, fill_by_id, read_sheet, write_sheet
 from pairscore.plans import data_quality, submissions
 from pairscore.session import work_path
-from pairscore.sources import csv_sheet
+from pairscore.sources import csv_records, csv_sheet
 from pairscore.sources.pairs import MissingColumnError, bind_pairs, read_pairs_csv
 from tests.conftest import data_dir
 
@@ -34,6 +34,21 @@ def test_csv_round_trip_of_tricky_rows(spark):
     assert _same([tuple(r) for r in back.collect()], TRICKY)
 
 
+def test_lines_are_quoted_as_in_the_dialect(spark):
+    path = work_path(spark, "csv_lines", unique=True)
+    df = spark.createDataFrame([(" a ", 1, "x y"), (None, 2, ""), ('"', 3, "a,b")], "text string, `n, n` int, more string")
+    csv_sheet.write_csv(df.orderBy("n, n"), path, single_file=True)
+    written = "\n".join(r[0] for r in spark.read.text(path, wholetext=True).collect())
+    assert written == 'text,"n, n",more\n" a ",1,x y\n,2,""\n"""",3,"a,b"\n'
+
+
+def test_a_changed_round_trip_is_an_error(spark, monkeypatch):
+    df = spark.createDataFrame([("a",), ("a",), ("b",)], "text string")
+    monkeypatch.setattr(data_quality, "read_csv", lambda *_: df.distinct())
+    with pytest.raises(ValueError, match="1 distinct row"):
+        data_quality.csv_round_trip(spark, df, work_path(spark, "csv_changed", unique=True))
+
+
 def test_csv_round_trip_of_pair_tables(spark):
     d = data_dir("sf0.01")
     back = data_quality.csv_round_trip_pairs(spark, d)
@@ -48,7 +63,7 @@ def test_csv_columns_bind_by_name(spark):
     path = work_path(spark, "csv_order", unique=True)
     df = spark.createDataFrame([("x2", "extra", "x1", "7")], "sentence_2 string, other string, sentence_1 string, id string")
     csv_sheet.write_csv(df, path)
-    back = bind_pairs(csv_sheet.read_csv(spark, path))
+    back = bind_pairs(csv_records.read_csv(spark, path))
     assert back.first().asDict() == {"id": "7", "sentence_1": "x1", "sentence_2": "x2", "label": None}
 
 
@@ -84,7 +99,7 @@ def test_lexical_submission_sheet(spark):
     filled = submissions.fill_submission(spark, d)
     path = work_path(spark, "sheet", unique=True)
     write_sheet(filled, path)
-    with open(next(p for p in __import__("glob").glob(f"{path}/*.csv"))) as f:
+    with open(next(p for p in __import__("glob").glob(f"{path}/part-*"))) as f:
         assert f.readline().strip() == "id,target"
     back = read_sheet(spark, path).orderBy("line").collect()
     want = filled.orderBy("line_no").collect()
