@@ -26,34 +26,3 @@ def current_scores(scores: DataFrame) -> DataFrame:
             .agg(F.max_by("prediction", F.struct("scored_at", "prediction")).alias("prediction"),
                  F.max("scored_at").alias("scored_at"),
                  F.count_distinct("scored_at", "prediction").cast("int").alias("versions")))
-
-
-def upsert_scores(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of score rows into a current-score table.
-
-    ``current`` is a previous output of this function (or None). The merge
-    keeps, per key, the latest accepted row; ``versions`` adds the batch's
-    distinct accepted rows that are new. Rows already present (same model,
-    id, scored_at and prediction) are recognised, so reapplying a batch
-    leaves the table unchanged, and batches may come in any order as long
-    as a key's rows are not split across batches with overlapping times.
-    For exact version counts over arbitrary redeliveries keep the accepted
-    rows themselves and derive the table with ``current_scores``.
-    """
-    new = current_scores(batch)
-    if current is None:
-        return new
-    old = current.select("model", "id", "prediction", "scored_at", "versions")
-    j = old.alias("o").join(new.alias("n"), ["model", "id"], "full_outer")
-    same = (F.col("o.scored_at") == F.col("n.scored_at")) & (F.col("o.prediction") == F.col("n.prediction"))
-    newer = F.col("o.scored_at").isNull() | (F.col("n.scored_at") > F.col("o.scored_at"))
-    take_new = F.col("n.scored_at").isNotNull() & newer
-    versions = (F.when(F.col("o.versions").isNull(), F.col("n.versions"))
-                .when(F.col("n.versions").isNull(), F.col("o.versions"))
-                .when(same, F.greatest(F.col("o.versions"), F.col("n.versions")))
-                .otherwise(F.col("o.versions") + F.col("n.versions")))
-    return j.select(
-        "model", "id",
-        F.when(take_new, F.col("n.prediction")).otherwise(F.col("o.prediction")).alias("prediction"),
-        F.when(take_new, F.col("n.scored_at")).otherwise(F.col("o.scored_at")).alias("scored_at"),
-        versions.cast("int").alias("versions"))

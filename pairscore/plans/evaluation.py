@@ -10,6 +10,7 @@ from pairscore.functions.stats import pearson as pearson_agg
 from pairscore.functions.stats import round_float_tenths, round_tenths
 from pairscore.operators import metrics as M
 from pairscore.operators.ordinals import with_ordinals
+from pairscore.operators.score_table import ScoreTable
 from pairscore.operators.scores import accepted_scores, current_scores
 from pairscore.plans.common import (current_model_scores, current_test_scores, evaluable_dev,
                                     labelled_examples, model_names, raw_split, scored_dev, test_ids)
@@ -24,9 +25,10 @@ def label_band():
 
 
 def upsert_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current-score table: latest accepted score per (model, id) with its version count."""
-    return current_scores(read_table(spark, data_dir, "model_scores")).select(
-        "model", "id", "prediction", "scored_at", "versions")
+    """The score rows merged into a new current-score table: latest accepted score per (model, id) with its version count."""
+    table = ScoreTable(spark, work_path(spark, "model_scores", unique=True))
+    table.merge(read_table(spark, data_dir, "model_scores"))
+    return table.current()
 
 
 def round_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pairscore.functions.stats import pearson as pearson_agg
 from pairscore.ml.encoder import hashed_embedding_predictor, score_with_encoder as _encode
 from pairscore.ml.model import LEXICAL, MEANPOOL, PairRegressor, feature_columns, linear
+from pairscore.ml.small_batches import train_small_batches
 from pairscore.ml.training import AdamW, AdamWState, fit_full_batch, fit_together, gradient_and_loss
 from pairscore.operators import metrics as M
 from pairscore.operators import tokens as T
@@ -160,6 +161,34 @@ def train_similarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics
 
 
+def fine_tune_regressor(spark: SparkSession, data_dir: str, model_dir: str | None = None, lr: float = 1e-5, batch_size: int = 16,
+                        seed: int = SEED, epoch: int = 1) -> DataFrame:
+    """One more epoch for a saved model, in shuffled batches of 16: each step's loss and the weights after it.
+
+    Without ``model_dir`` the regressor is fitted and saved first. The work folder gets the fine-tuned ``model``
+    and its dev ``metrics``. Examples are ordered by the MD5 of ``seed:epoch:id``.
+    """
+    out = work_path(spark, "fine_tune_regressor", unique=True)
+    if model_dir is None:
+        model_dir = f"{out}/start"
+        fit_linear(spark, data_dir)[0].save(spark, model_dir)
+    model = PairRegressor.load(spark, model_dir)
+    ex = split_examples(spark, data_dir, "train", keep_source=False).select("id", "sentence_1", "sentence_2", "label")
+    digest = F.md5(F.concat(F.lit(f"{seed}:{epoch}:"), "id").cast("binary"))
+    laid = _assign(ex, [digest, "sentence_1", "sentence_2", "label"], batch_size)
+    rows = feature_columns(laid, model.features, model.vocab, model.vectors, key=["row_idx"]).select("row_idx", "batch_id", "label", "_x")
+    rows.write.parquet(f"{out}/batches")
+    opt = AdamW(lr=lr)
+    log = train_small_batches(spark.read.parquet(f"{out}/batches"), model.weights, opt, batch_size)
+    last = log.select(F.max_by("weights", "step")).first()[0] or model.weights
+    tuned = PairRegressor(model.features, tuple(last), {**opt.settings(), "epochs": 1, "batch_size": batch_size, "seed": seed},
+                          model.vocab, model.vectors)
+    tuned.save(spark, f"{out}/model")
+    val_loss, val_pearson = _validate(_dev_features(spark, data_dir, tuned.features, tuned.vocab, tuned.vectors), tuned.weights)
+    spark.createDataFrame([(val_loss, val_pearson)], "val_loss double, val_pearson double").write.parquet(f"{out}/metrics")
+    return log.select("step", "rows", "train_loss", *[F.col("weights")[i].alias(f"w_{f}") for i, f in enumerate(tuned.features)])
+
+
 def model_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save, reload in a new session and score the evaluable dev rows."""
     model, _ = fit_linear(spark, data_dir)

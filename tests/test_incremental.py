@@ -3,10 +3,12 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from pairscore.operators.delivery import PairStore
-from pairscore.operators.scores import current_scores, upsert_scores
+from pairscore.operators.scores import current_scores
+from pairscore.operators.score_table import ScoreTable
 from pairscore.plans import requests_jobs
 from pairscore.plans.sql import oracle_queries
 from pairscore.session import work_path
@@ -31,14 +33,30 @@ def _as_set(df):
     return sorted(tuple(r) for r in df.select("model", "id", "prediction", "scored_at", "versions").collect())
 
 
-def test_upsert_is_order_independent_and_idempotent(spark):
+@pytest.mark.parametrize("buckets", [1, 5])
+def test_score_batches_in_any_order_and_repeated_give_one_table(spark, buckets):
     whole = _as_set(current_scores(_scores(spark, SCORE_ROWS)))
-    first, second = _scores(spark, SCORE_ROWS[:3]), _scores(spark, SCORE_ROWS[3:])
-    a = upsert_scores(upsert_scores(None, first), second)
-    b = upsert_scores(upsert_scores(None, second), first)
-    c = upsert_scores(a, second)
-    assert _as_set(a) == _as_set(b) == _as_set(c) == whole
     assert {(r[0], r[1]): r[4] for r in whole} == {("m", "a"): 2, ("m", "b"): 1, ("n", "a"): 1}
+    batches = [_scores(spark, rows) for rows in (SCORE_ROWS[:1], SCORE_ROWS[1:3], SCORE_ROWS[2:])]
+    for order in ((0, 1, 2), (2, 1, 0, 1), (1, 2, 0, 0)):
+        table = ScoreTable(spark, work_path(spark, "score_table", unique=True), buckets)
+        new = [table.merge(batches[i]) for i in order]
+        assert _as_set(table.current()) == whole and sum(new) == 4
+        version, folders = table.manifest()
+        assert version == sum(n > 0 for n in new)
+        assert table.merge(batches[0]) == 0 and table.manifest() == (version, folders)
+
+
+def test_a_batch_rewrites_only_its_buckets(spark):
+    table = ScoreTable(spark, work_path(spark, "score_table", unique=True), 16)
+    assert _as_set(table.current()) == [] and table.merge(_scores(spark, SCORE_ROWS[5:6])) == 0
+    table.merge(_scores(spark, [("m", str(i), 1.0, "2026-04-01 00:00:00") for i in range(100)]))
+    before = table.manifest()[1]
+    table.merge(_scores(spark, [("m", "7", 2.0, "2026-03-01 00:00:00")]))
+    after = table.manifest()[1]
+    assert before.keys() == after.keys() and sum(before[b] != after[b] for b in before) == 1
+    row = table.current().where("id = '7'").first()
+    assert (row["prediction"], row["versions"]) == (1.0, 2)
 
 
 def test_pair_store_appends_each_row_once(spark):

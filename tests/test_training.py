@@ -1,6 +1,7 @@
 """Training equals a NumPy AdamW loop, saved models score identically after
 reload, and the trained model beats the median-label baseline on dev."""
 
+import hashlib
 import math
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairscore.ml.model import LEXICAL, IncompleteModelError, PairRegressor, feature_columns
+from pairscore.ml.small_batches import train_small_batches
 from pairscore.ml.training import AdamW, fit_full_batch
 from pairscore.plans import training_jobs
 from pairscore.plans.common import evaluable_dev, split_examples
@@ -39,6 +41,42 @@ def test_full_batch_fit_matches_numpy(spark):
         assert np.allclose(h["weights"], wr, atol=1e-6)
 
 
+@pytest.mark.parametrize("stretch", [1 << 20, 200])
+def test_small_batches_match_numpy(spark, stretch):
+    rng = np.random.default_rng(0)
+    x, y = rng.normal(size=(1003, 3)), rng.normal(size=1003)
+    rows = spark.createDataFrame([(i, i // 16, float(b), a.tolist()) for i, (a, b) in enumerate(zip(x, y))],
+                                 "row_idx long, batch_id long, label double, _x array<double>").repartition(5)
+    found = train_small_batches(rows, [0.1, 0.2, 0.3], AdamW(lr=0.01), 16, stretch).orderBy("step").collect()
+    w, m, v = np.array([0.1, 0.2, 0.3]), np.zeros(3), np.zeros(3)
+    assert len(found) == 63
+    for t, r in enumerate(found, 1):
+        a, b = x[16 * t - 16:16 * t], y[16 * t - 16:16 * t]
+        g = (np.sign(a @ w - b)[:, None] * a).mean(axis=0)
+        assert (r["step"], r["rows"]) == (t, len(b)) and abs(r["train_loss"] - np.abs(a @ w - b).mean()) < 1e-12
+        w, m, v = w * (1 - 0.01 * 0.01), 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
+        w = w - 0.01 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-8)
+        assert np.allclose(r["weights"], w, atol=1e-12)
+    assert train_small_batches(rows.limit(0), [0.0], AdamW(), 16).count() == 0
+
+
+def test_fine_tuning_visits_the_examples_in_their_order(spark):
+    d = data_dir("sf0.01")
+    ex = split_examples(spark, d, "train", keep_source=False)
+    rows = feature_columns(ex, LEXICAL).toPandas()
+    rows["order"] = [(hashlib.md5(f"42:1:{i}".encode()).hexdigest(), a.encode(), b.encode(), y) for i, a, b, y in
+                     zip(rows["id"], rows["sentence_1"], rows["sentence_2"], rows["label"])]
+    rows = rows.sort_values("order")
+    x, y = np.array(rows["_x"].tolist()), rows["label"].to_numpy()
+    found = training_jobs.fine_tune_regressor(spark, d).orderBy("step").collect()
+    assert [r["rows"] for r in found] == [min(16, len(y) - i) for i in range(0, len(y), 16)]
+    for i, r in enumerate(found[:-1]):
+        w = np.array(r[3:])
+        assert abs(found[i + 1]["train_loss"] - np.abs(x[16 * i + 16:16 * i + 32] @ w - y[16 * i + 16:16 * i + 32]).mean()) < 1e-9
+    start = training_jobs.fit_regressor(spark, d).orderBy("step").collect()[-1]
+    assert np.allclose(found[0][3:], start[2:], atol=2e-5)
+
+
 def test_fit_regressor_rows(spark):
     rows = training_jobs.fit_regressor(spark, data_dir("sf0.001")).orderBy("step").collect()
     assert [r["step"] for r in rows] == list(range(1, 41))
