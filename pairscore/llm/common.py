@@ -41,6 +41,23 @@ def in_fold(id_col: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def with_ids(rows: DataFrame, table: DataFrame, id_col: str) -> DataFrame:
+    """``rows`` joined to the columns of ``table`` by id, so that hardly any other row travels.
+
+    A bitmap of hashed ids, 8 MB whatever the size of either table, drops most rows without a partner before
+    the join. It is the same kind of join at every size.
+    """
+    bit = F.pmod(F.xxhash64(id_col), F.lit(1 << 26))
+    bitmap = table.select(F.bitmap_bucket_number(bit).alias("_bucket"), F.bitmap_bit_position(bit).alias("_bit")).groupBy("_bucket").agg(
+        F.bitmap_construct_agg("_bit").alias("_bits"))
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = (rows.withColumn("_bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(bitmap), "_bucket")
+              .where(F.floor(byte / F.pow(F.lit(2.0), at % 8)) % 2 == 1)
+              .drop("_bucket", "_bits"))
+    return likely.join(table.hint("merge"), id_col)
+
+
 def group_sizes(rows: DataFrame, by: str) -> dict:
     """The number of rows for each value of ``by``, of which there must be few."""
     return {r[0]: r[1] for r in rows.groupBy(by).count().collect()}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pairscore.llm import (alignment, bpe, clustering, exact_dedup, language_id, mixing, nearest, packing, simhash, suffix_index,
                            suffix_trees, toxicity, url_filter)
-from pairscore.llm.common import in_fold
+from pairscore.llm.common import in_fold, stored, with_ids
 from pairscore.sources.tables import read_table
 
 RULES = [url_filter.Rule("block", "net/"), url_filter.Rule("allow", "example.net/en/"),
@@ -40,7 +40,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic; every fifth document's label is held out for evaluation."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 5, 0)
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(stored(with_ids(docs.select("doc_id", "text"), labels, "doc_id"), "labelled"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(spark, "text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -78,6 +78,7 @@ class ToxicityModel:
     ordinary: KneserNey
     slope: float = 1.0
     middle: float = 0.0
+    share: float = 0.5
     known: dict[str, float] = field(default_factory=dict)
 
     def word(self, word: str) -> float:
@@ -87,12 +88,13 @@ class ToxicityModel:
         return sum(self.toxic.log(gram) - self.ordinary.log(gram) for gram in grams)
 
     def worst_passages(self, texts: pa.Array) -> np.ndarray:
+        """Each text's largest difference per word over a passage; NaN for a text without words."""
         words, at, offsets = letter_words(texts)
         if len(self.known) > KEPT_WORDS:
             self.known = {}
         self.known.update((w, self.word(w)) for w in words if w and w not in self.known)
         by_word = np.array([self.known[w] if w else np.nan for w in words])
-        out = np.zeros(len(texts))
+        out = np.full(len(texts), np.nan)
         for i, (start, end) in enumerate(zip(offsets[:-1], offsets[1:])):
             mine = by_word[at[start:end]]
             mine = mine[~np.isnan(mine)]
@@ -103,7 +105,8 @@ class ToxicityModel:
         return out
 
     def score(self, texts: pa.Array) -> pa.Array:
-        return pa.array(1 / (1 + np.exp(np.clip(self.slope * (self.middle - self.worst_passages(texts)), -500, 500))))
+        found = 1 / (1 + np.exp(np.clip(self.slope * (self.middle - self.worst_passages(texts)), -500, 500)))
+        return pa.array(np.where(np.isnan(found), self.share, found))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, times: np.ndarray) -> tuple[float, float]:
@@ -148,11 +151,12 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
     rest = sampled(rest, "id", "label", {c: curve_docs / n for c, n in sizes.items()}).select("text", "label").toPandas()
     times = rest["label"].map(sizes) / rest.groupby("label")["label"].transform("size")
     judge = _models(grams, part)
-    slope, middle = _logistic(judge.worst_passages(pa.array(rest["text"], pa.string())), rest["label"].to_numpy(np.float64),
-                              times.to_numpy(np.float64))
+    x, y, times = judge.worst_passages(pa.array(rest["text"], pa.string())), rest["label"].to_numpy(np.float64), times.to_numpy(np.float64)
+    share, worded = float(np.average(y, weights=times)), ~np.isnan(x)
+    slope, middle = _logistic(x[worded], y[worded], times[worded]) if worded.any() else (1.0, 0.0)
     del judge, rest  # the models take much of the driver's memory
     model = _models(grams, "all")
-    model.slope, model.middle = slope, middle
+    model.slope, model.middle, model.share = slope, middle, share
     return model
 
 
@@ -166,8 +170,8 @@ def _models(grams: pd.DataFrame, part: str) -> ToxicityModel:
 
 
 def toxicity(spark: SparkSession, text: Column | str, model: ToxicityModel | None) -> Column:
-    """The probability (0 to 1) that the text is toxic. Text without words counts as a passage
-    that either model finds equally likely; without a model every text gets 0."""
+    """The probability (0 to 1) that the text is toxic. Text without words gets the share of toxic
+    documents; without a model every text gets 0."""
     if model is None:
         return F.lit(0.0)
     shared = shared_with_texts(spark, model)

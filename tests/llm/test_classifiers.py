@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from pairscore.llm import bpe, language_id, toxicity, url_filter
+from pairscore.llm.common import with_ids
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -62,6 +63,24 @@ def test_toxicity_finds_rare_forms_of_known_stems(spark):
     assert toxicity.fit(spark.createDataFrame(rows[1:4], "doc_id long, text string, toxic int")) is None
 
 
+def test_texts_without_words_get_the_share_of_toxic_ones(spark):
+    rows = [(i, "grumpfig moru" if i % 4 == 0 else "sela moru kati", int(i % 4 == 0)) for i in range(400)]  # made-up words
+    schema = "doc_id long, text string, toxic int"
+    model = toxicity.fit(spark.createDataFrame(rows, schema))
+    docs = spark.createDataFrame([(None,), ("",), ("12 !",)], "text string")
+    assert all(0.15 < r[0] < 0.35 for r in docs.select(toxicity.toxicity(spark, "text", model)).collect())
+    assert spark.createDataFrame([], schema).select(toxicity.toxicity(spark, "text", model)).count() == 0
+
+
+def test_rows_with_ids_are_those_of_a_join(spark):
+    rows = spark.range(5000).selectExpr("if(id % 7 = 0, null, id * 31) AS doc_id", "id AS text").union(spark.createDataFrame([(31, 1)], "a long, b long"))
+    table = spark.range(3000).selectExpr("if(id % 11 = 0, null, id * 62) AS doc_id", "id AS toxic")
+    found = with_ids(rows, table, "doc_id")
+    assert found.columns == ["doc_id", "text", "toxic"]
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.join(table, "doc_id").collect()))
+    assert with_ids(rows, table.limit(0), "doc_id").count() == 0
+
+
 def test_toxicity_learns_a_class_that_is_rare_in_a_large_table(spark):
     # Made-up words. The five toxic rows are among 60,000.
     ordinary = spark.range(60_000).selectExpr("id AS doc_id", "concat_ws(' ', 'kati', 'moru', elt(id % 3 + 1, 'sela', 'tiru', 'lamo')) AS text", "0 AS toxic")
