@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pairscore.functions.text import join_pair_text_col, normalized_text, word_count
 from pairscore.operators import validation as V
 from pairscore.operators.ordinals import with_ordinals
-from pairscore.plans.common import ALL_SPLITS, LABELLED, labelled_examples, raw_split, raw_splits
+from pairscore.plans.common import ALL_SPLITS, LABELLED, labelled_examples, raw_split, raw_splits, split_examples
 from pairscore.session import work_path
 from pairscore.sources import csv_sheet
 from pairscore.sources.csv_records import read_csv
 from pairscore.sources.pairs import bind_pairs, load_splits as _load_splits, require_columns
-from pairscore.sources.tables import read_table
+from pairscore.sources.tables import read_table, stored
 
 
 def find_invalid_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +93,25 @@ def train_dev_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
                     same.alias("same_order"))
 
 
+def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per normalised training pair, in either order, with the median of its labels; pairs that dev or test hold are left out.
+
+    The work folder gets the table (``pairs``), the unusable rows (``quarantine``) and the pairs left out (``held_out``).
+    """
+    out = work_path(spark, "build_training_set", unique=True)
+    V.find_invalid(raw_split(spark, data_dir, "train", "train_pairs")).write.parquet(f"{out}/quarantine")
+    key = ["sentence_a", "sentence_b"]
+    pairs = _pair_key(split_examples(spark, data_dir, "train", keep_source=False)).groupBy(*key).agg(
+        F.min("id").alias("id"), F.percentile("label", F.lit(0.5)).alias("label"), F.count(F.lit(1)).alias("examples"))
+    others = raw_splits(spark, data_dir, [s for s in ALL_SPLITS if s[0] != "train"], keep_source=False)
+    held = _pair_key(others.where("sentence_1 is not null and sentence_2 is not null")).select(*key, F.lit(True).alias("held")).distinct()
+    found = stored(pairs.join(held, key, "left").select(
+        "id", F.col("sentence_a").alias("sentence_1"), F.col("sentence_b").alias("sentence_2"), "label", "examples", "held"), "training-pairs")
+    found.where("held").drop("held").write.parquet(f"{out}/held_out")
+    found.where("held is null").drop("held").write.parquet(f"{out}/pairs")
+    return spark.read.parquet(f"{out}/pairs")
+
+
 def cross_split_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that name two or more different (sentence_1, sentence_2, label) contents."""
     rows = raw_splits(spark, data_dir, ALL_SPLITS, keep_source=False)

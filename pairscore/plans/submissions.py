@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pairscore.functions.lexical import lexical_score_parts
 from pairscore.functions.stats import round_exact_tenths, round_float_tenths, round_ratio_tenths
 from pairscore.ml.model import PairRegressor
+from pairscore.ml.stacking import fit_weights
 from pairscore.operators.submission import fill_by_id, verify_sheet, write_sheet
-from pairscore.plans.common import current_test_scores
-from pairscore.plans.evaluation import GRID_MODELS, ensemble_weight_grid
+from pairscore.plans.common import current_test_scores, model_names
+from pairscore.plans.evaluation import GRID_MODELS, common_dev_scores, ensemble_weight_grid
 from pairscore.plans.training_jobs import train_similarity
 from pairscore.session import work_path
 from pairscore.sources.tables import read_table, stored
@@ -106,6 +107,48 @@ def submission_diff(spark: SparkSession, data_dir: str, model_a: str = "enc-base
                                     (F.col("target_b") - F.col("target_a")).alias("diff"))
 
 
+def weighted_test_scores(spark: SparkSession, data_dir: str, weights: dict[str, float]) -> DataFrame:
+    """``id, prediction, missing_models, models, target`` of every test pair.
+
+    The prediction is the weighted mean of the current scores that the id has, and their number is ``models``. An id
+    without any has the lexical scorer's target.
+    """
+    # One column per model and a fixed order of addition: the mean, and so its rounding, is the same in every run.
+    wide = current_test_scores(spark, data_dir).filter(F.col("model").isin(*weights)).groupBy("id").agg(
+        *[F.max(F.when(F.col("model") == m, F.col("prediction").cast("double"))).alias(f"m{i}") for i, m in enumerate(weights)])
+    columns = [F.col(f"m{i}") for i in range(len(weights))]
+    total = sum((F.coalesce(c * w, F.lit(0.0)) for c, w in zip(columns, weights.values())), F.lit(0.0))
+    weight = sum((F.when(c.isNotNull(), w).otherwise(0.0) for c, w in zip(columns, weights.values())), F.lit(0.0))
+    absent = F.filter(F.array(*[F.when(c.isNull(), F.lit(m)) for c, m in zip(columns, weights)]), lambda m: m.isNotNull())
+    scored = (lexical_targets(read_table(spark, data_dir, "test_pairs")).withColumnRenamed("target", "_lexical")
+              .join(wide, "id", "left")
+              .select("id", "_lexical", F.try_divide(total, weight).alias("prediction"), absent.alias("missing_models")))
+    return stored(scored.select(
+        "id", "prediction", "missing_models", (F.lit(len(weights)) - F.size("missing_models")).alias("models"),
+        F.coalesce(round_exact_tenths("prediction"), "_lexical").alias("target")), "ensemble-scores")
+
+
+def stacked_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer sheet from the models' weighted mean that comes closest to the dev labels.
+
+    Besides the sheet, the work folder gets ``weights``: each model's weight and the mean squared dev error of the mean.
+    """
+    out = work_path(spark, "stacked_submission", unique=True)
+    models = sorted(r["model"] for r in model_names(spark, data_dir).collect())
+    if not models:
+        raise ValueError("there are no models to combine")
+    wide = common_dev_scores(spark, data_dir).groupBy("id", "label").agg(
+        *[F.max(F.when(F.col("model") == m, F.col("prediction"))).alias(f"m{i}") for i, m in enumerate(models)])
+    found, error = fit_weights(wide, [f"m{i}" for i in range(len(models))], "label")
+    scored = weighted_test_scores(spark, data_dir, {m: float(w) for m, w in zip(models, found) if w > 0})
+    filled = fill_by_id(read_table(spark, data_dir, "submission_template"), scored)
+    write_sheet(filled, f"{out}/sheet")
+    verify_sheet(spark, filled, f"{out}/sheet")
+    spark.createDataFrame([(m, float(w), error) for m, w in zip(models, found)], "model string, weight double, dev_squared_error double") \
+        .coalesce(1).write.parquet(f"{out}/weights")
+    return filled.select("line_no", "id", "target").join(scored.select("id", "prediction"), "id").select("line_no", "id", "prediction", "target")
+
+
 def best_ensemble_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer sheet from the ensemble weights with the least dev error.
 
@@ -119,19 +162,7 @@ def best_ensemble_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = (best["w_small"], best["w_base"], best["w_large"]) if best else (1, 1, 1)
     weights = {m: float(w) for m, w in zip(GRID_MODELS, chosen) if w > 0}
 
-    # One column per model and a fixed order of addition: the mean, and so its rounding, is the same in every run.
-    wide = current_test_scores(spark, data_dir).filter(F.col("model").isin(*weights)).groupBy("id").agg(
-        *[F.max(F.when(F.col("model") == m, F.col("prediction").cast("double"))).alias(m) for m in weights])
-    total = sum((F.coalesce(F.col(m) * w, F.lit(0.0)) for m, w in weights.items()), F.lit(0.0))
-    weight = sum((F.when(F.col(m).isNotNull(), w).otherwise(0.0) for m, w in weights.items()), F.lit(0.0))
-    absent = F.filter(F.array(*[F.when(F.col(m).isNull(), F.lit(m)) for m in weights]), lambda m: m.isNotNull())
-    scored = (lexical_targets(read_table(spark, data_dir, "test_pairs")).withColumnRenamed("target", "_lexical")
-              .join(wide, "id", "left")
-              .select("id", "_lexical", F.try_divide(total, weight).alias("prediction"), absent.alias("missing_models")))
-    scored = stored(scored.select(
-        "id", "prediction", "missing_models", (F.lit(len(weights)) - F.size("missing_models")).alias("models"),
-        F.coalesce(round_exact_tenths("prediction"), "_lexical").alias("target")), "ensemble-scores")
-
+    scored = weighted_test_scores(spark, data_dir, weights)
     filled = fill_by_id(read_table(spark, data_dir, "submission_template"), scored)
     write_sheet(filled, f"{out}/sheet")
     verify_sheet(spark, filled, f"{out}/sheet")
