@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairscore.operators.lookup import bounded_broadcast
-from pairscore.operators.tokens import tagged_words
+from pairscore.operators.tokens import distinct_with_copies, each_copy, tagged_words
 
 OPERATIONS = ("synonym_replacement", "random_insertion", "random_swap", "random_deletion")
 _TOK = "array<struct<pos:int,word:string,syns:array<string>>>"
@@ -131,22 +131,17 @@ def _sentence_tokens(t: Column, sno: int) -> Column:
 def augment_eda(examples: DataFrame, synonyms: DataFrame, alpha: float = 0.1, n_aug: int = 4,
                 seed: int = 42) -> DataFrame:
     """Originals (aug_no 0) plus ``n_aug`` variants: id, aug_no, sentence_1, sentence_2, label."""
-    ek = F.md5(F.to_json(F.struct("id", "sentence_1", "sentence_2", "label")))
-    keyed = examples.select("id", "sentence_1", "sentence_2", "label").withColumn("_ek", ek)
+    keyed = distinct_with_copies(examples, ["id", "sentence_1", "sentence_2", "label"])
     syn = synonyms.groupBy("word").agg(F.array_sort(F.collect_set("synonym")).alias("syns"))
     syn = bounded_broadcast(syn, F.octet_length("word") + F.lit(16) + F.aggregate(
         "syns", F.lit(0), lambda acc, x: acc + F.octet_length(x) + F.lit(8)))
-    # Each example's occurrences are collected again by a row id, and the
-    # example's own columns ride along in the aggregate: one shuffle, no join
-    # back. The id only groups one row's occurrences, which all come from the
-    # same task attempt.
-    carried = ("id", "label", "_ek", "sentence_1", "sentence_2")
-    occ = (keyed.withColumn("_rid", F.monotonically_increasing_id())
-           .select("_rid", *carried, F.explode_outer(tagged_words()).alias("_o"))
-           .select("_rid", *carried, "_o.sno", "_o.pos", "_o.word")
+    # Each example's occurrences are collected again by its own values: one shuffle, no join back.
+    occ = (keyed.select("*", F.explode_outer(tagged_words()).alias("_o"))
+           .select(*keyed.columns, "_o.sno", "_o.pos", "_o.word")
            .join(syn, "word", "left"))
     entry = F.when(F.col("word").isNotNull(), F.struct("sno", "pos", "word", "syns"))
-    rows = occ.groupBy("_rid").agg(F.collect_list(entry).alias("_t"), *[F.first(c).alias(c) for c in carried])
+    ek = F.md5(F.to_json(F.struct("id", "sentence_1", "sentence_2", "label")))
+    rows = occ.groupBy(*keyed.columns).agg(F.collect_list(entry).alias("_t")).select("*", ek.alias("_ek"), each_copy())
     t = F.col("_t")
     # The two token arrays become columns once; every variant refers to them.
     toks = rows.select("id", "label", "_ek", _sentence_tokens(t, 1).alias("_t1"), _sentence_tokens(t, 2).alias("_t2"),

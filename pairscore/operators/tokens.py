@@ -32,6 +32,22 @@ def special_ids(vocab: DataFrame) -> dict[str, int]:
     return {t: row[t] for t in SPECIAL_TOKENS if row[t] is not None}
 
 
+def distinct_with_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct rows of these columns and ``_copies``, how often each occurs.
+
+    Words exploded from such rows are collected again by the rows' own values. These don't
+    change when a task is repeated, as generated row ids may, and as the rows are already dealt by them, collecting
+    needs no further shuffle.
+    """
+    columns = list(dict.fromkeys(columns))
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def each_copy() -> Column:
+    """Repeats a row ``_copies`` times; to be selected beside its other columns."""
+    return F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy")
+
+
 def word_rows(df: DataFrame, key: Sequence[str], sentences: Sequence[str] = ("sentence_1", "sentence_2")) -> DataFrame:
     """One row per word occurrence: key columns, sno (1-based sentence), pos, word.
 
@@ -69,22 +85,20 @@ def tokenize(df: DataFrame, vocab: DataFrame, key: Sequence[str],
     One output row per row of ``df``. No opening, closing or padding ids
     are added and nothing is truncated. Each row's word occurrences are
     exploded (a NULL or empty text still leaves its row), mapped through the
-    vocabulary join and collected again by a row id; the partial aggregate
-    collects a row's ids in the stage that exploded them, so one row per
-    input row is shuffled and nothing is joined back to the input.
+    vocabulary join and collected again by the row's own values, so only the
+    distinct rows are shuffled and nothing is joined back to the input. The
+    sentences may be among the key columns.
     """
     sp = special_ids(vocab)
     unk, sep = sp[UNK], sp[SEP]
     v = vocab.select(F.col("token").alias("_word"), F.col("token_id"))
     v = bounded_broadcast(v, F.octet_length("_word") + F.lit(16))
-    # The row id only groups one row's own occurrences, which all come from the
-    # same task attempt, so ids stay consistent even when a retry renumbers rows.
-    rows = df.select(*dict.fromkeys([*key, *sentences])).withColumn("_rid", F.monotonically_increasing_id()) \
-        .select("_rid", *key, F.explode_outer(tagged_words(sentences)).alias("_o"))
-    occ = rows.select("_rid", *key, "_o.sno", "_o.pos", F.col("_o.word").alias("_word")).join(v, "_word", "left")
+    distinct = distinct_with_copies(df, [*key, *sentences])
+    rows = distinct.select("*", F.explode_outer(tagged_words(sentences)).alias("_o"))
+    occ = rows.select(*distinct.columns, "_o.sno", "_o.pos", F.col("_o.word").alias("_word")).join(v, "_word", "left")
     entry = F.when(F.col("_word").isNotNull(),
                    F.struct("sno", "pos", F.coalesce("token_id", F.lit(unk)).alias("tid")))
-    grouped = occ.groupBy("_rid", *key).agg(F.array_sort(F.collect_list(entry)).alias("_t"))
+    grouped = occ.groupBy(*distinct.columns).agg(F.array_sort(F.collect_list(entry)).alias("_t"))
     t = F.col("_t")
     first = F.transform(F.filter(t, lambda e: e["sno"] == 1), lambda e: e["tid"])
     second = F.transform(F.filter(t, lambda e: e["sno"] == 2), lambda e: e["tid"])
@@ -92,7 +106,7 @@ def tokenize(df: DataFrame, vocab: DataFrame, key: Sequence[str],
     return grouped.select(
         *key, ids.cast("array<int>").alias("ids"),
         F.size(F.filter(ids, lambda x: x == unk)).cast("int").alias("n_unknown"),
-        F.size(first).cast("int").alias("n1"))
+        F.size(first).cast("int").alias("n1"), each_copy()).drop("_copy")
 
 
 def pad_truncate(df: DataFrame, ids_col: str, cls_id: int, sep_id: int, pad_id: int,

@@ -5,6 +5,8 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from pairscore.operators import tokens as T
@@ -157,3 +159,32 @@ def test_near_duplicates_of_made_up_rows(spark):
                       , key=lambda x: x or ())
     expected = sorted(x for x in expected if x)
     assert got == expected
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_prepared_examples_have_the_right_ids(spark, sf):
+    folder = data_dir(sf)
+    ids = {r["token"]: r["token_id"] for r in pq.read_table(f"{folder}/vocab.parquet").to_pylist()}
+    expected = []
+    for split in ("train", "dev", "test"):
+        rows = {tuple(r.values()): r for r in pq.read_table(f"{folder}/{split}_pairs.parquet").to_pylist()}
+        for r in rows.values():
+            label = r.get("label")
+            if r["sentence_1"] is None or r["sentence_2"] is None or split != "test" and not (label is not None and 0 <= label <= 5):
+                continue
+            first, second = ([ids.get(w, ids["[UNK]"]) for w in re.findall("[^ \t\r\n]+", r[c])] for c in ("sentence_1", "sentence_2"))
+            inner = [*first, ids["[SEP]"], *second][:158]
+            expected.append((split, r["id"], r["sentence_1"], r["sentence_2"], repr(label),
+                             tuple([ids["[CLS]"], *inner, ids["[SEP]"]] + [ids["[PAD]"]] * (158 - len(inner))), len(inner) + 2))
+    found = [(*r[:4], repr(r["label"]), tuple(r["input_ids"]), sum(r["attention_mask"])) for r in text_prep.prepare_examples(spark, folder).collect()]
+    assert sorted(found) == sorted(expected)
+
+
+def test_repeated_rows_keep_their_number(spark):
+    rows = spark.createDataFrame([("a", "x y", "x")] * 3 + [("a", "x", None), ("b", None, "")], "id string, sentence_1 string, sentence_2 string")
+    vocab = spark.createDataFrame([(i, t) for i, t in enumerate(["[CLS]", "[PAD]", "[SEP]", "[UNK]", "[MASK]", "x"])], "token_id int, token string")
+    vectors = spark.createDataFrame([(5, [1.0, 2.0])], "token_id int, vector array<float>")
+    found = sorted((r["id"], r["ids"]) for r in T.tokenize(rows, vocab, ["id"]).collect())
+    assert found == [("a", [5, 2])] + [("a", [5, 3, 2, 5])] * 3 + [("b", [2])]
+    pooled = mean_pool_cosine(rows, ["id"], vocab, vectors).collect()
+    assert sorted((r["id"], r["n1"], r["n2"]) for r in pooled) == [("a", 1, 0)] + [("a", 1, 1)] * 3 + [("b", 0, 0)]
