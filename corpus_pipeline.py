@@ -1,7 +1,8 @@
 """From raw documents to token ids: language filter, duplicate removal, source mix, tokenization.
 
 Each stage takes the documents that the one before it kept. Stages are written as Parquet
-below ``spark.checkpoint.dir``, so a stopped run loses one stage at most.
+below ``spark.checkpoint.dir``, so a lost executor never sends a run back to an earlier stage.
+A new run starts from the beginning.
 """
 
 from __future__ import annotations
