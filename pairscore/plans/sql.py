@@ -252,6 +252,32 @@ SELECT client, day, CAST(sum(n) AS BIGINT) AS requests,
        repeats / requests AS share
 FROM per_pair GROUP BY client, day""")
 
+REQUEST_DRIFT_DAILY = _q(f"""
+, w AS (SELECT NULL AS day, {_words('sentence_1')} AS w1, {_words('sentence_2')} AS w2 FROM examples WHERE split = 'train'
+        UNION ALL
+        SELECT CAST(make_timestamp(epoch_us(event_time)) AS DATE), {_words('sentence_1')}, {_words('sentence_2')}
+        FROM firsts WHERE sentence_1 IS NOT NULL AND sentence_2 IS NOT NULL),
+s AS (SELECT day, len(w1) AS n1, len(w2) AS n2, list_distinct(w1) AS a, list_distinct(w2) AS b,
+             list_distinct([w1[i] || ' ' || w1[i + 1] for i in range(1, len(w1))]) AS p,
+             list_distinct([w2[i] || ' ' || w2[i + 1] for i in range(1, len(w2))]) AS q FROM w),
+f AS (SELECT day, unnest(['word_jaccard', 'bigram_jaccard', 'containment', 'length_ratio', 'words']) AS feature,
+             unnest([len(list_intersect(a, b)) / nullif(len(list_distinct(a || b)), 0),
+                     len(list_intersect(p, q)) / nullif(len(list_distinct(p || q)), 0),
+                     len(list_intersect(a, b)) / nullif(least(len(a), len(b)), 0),
+                     least(n1, n2) / nullif(greatest(n1, n2), 0),
+                     CAST(n1 + n2 AS DOUBLE)]) AS v FROM s),
+days AS (SELECT day, feature, count(v) AS requests FROM f WHERE day IS NOT NULL GROUP BY ALL),
+sizes AS (SELECT feature, count(v) AS examples FROM f WHERE day IS NULL GROUP BY ALL),
+points AS (SELECT feature, v, count(*) FILTER (WHERE day IS NULL) AS n FROM f WHERE v IS NOT NULL GROUP BY ALL),
+trained AS (SELECT feature, v, sum(n) OVER (PARTITION BY feature ORDER BY v) AS upto FROM points),
+daily AS (SELECT day, feature, v, count(*) AS n FROM f WHERE day IS NOT NULL AND v IS NOT NULL GROUP BY ALL),
+grid AS (SELECT d.day, t.feature, t.upto, sum(coalesce(y.n, 0)) OVER (PARTITION BY d.day, t.feature ORDER BY t.v) AS day_upto
+         FROM days d JOIN trained t USING (feature) LEFT JOIN daily y ON y.day = d.day AND y.feature = t.feature AND y.v = t.v)
+SELECT d.day, d.feature, d.requests,
+       max(abs(g.upto / nullif(s.examples, 0) - g.day_upto / nullif(d.requests, 0))) AS distance
+FROM days d LEFT JOIN grid g USING (day, feature) LEFT JOIN sizes s USING (feature)
+GROUP BY ALL""")
+
 MODEL_SCORE_DRIFT = _q("""
 , rescored AS (SELECT model, id, CAST(arg_min(prediction, scored_at) AS DOUBLE) AS a, CAST(arg_max(prediction, scored_at) AS DOUBLE) AS b
                FROM accepted GROUP BY ALL HAVING min(scored_at) < max(scored_at))
