@@ -12,7 +12,8 @@ the nodes at depth ``window`` matter: two suffixes below one such node begin wit
 
 What a batch of documents can settle by itself isn't sent: of a run or fragment that many of them
 share, only the one with the smallest id travels, so a passage that a third of all documents hold
-makes no large group.
+makes no large group. Texts that share only a run and go on differently would still do so: the windows
+of the most frequent runs are therefore dealt one by one, each to the group of its equals.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ from pairscore.llm.repeats import covered, filed_windows, mixed, spans
 WINDOW = 13
 RUN = 6
 NO_ID = (1 << 63) - 1
+#: A run is frequent if this many documents of a batch have it, and one in FREQUENT_SHARE.
+FREQUENT_DOCUMENTS = 8
+FREQUENT_SHARE = 200
+#: As many frequent runs are known to every task, 8 bytes each.
+FREQUENT_RUNS = 100_000
 
 
 def _tokens(words: list[bytes]) -> np.ndarray:
@@ -66,12 +73,34 @@ def _shared(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return ids, keys, first, ~(first & np.r_[first[1:], True][:len(keys)])
 
 
+def _runs_of(text: bytes, window: int, run: int) -> np.ndarray:
+    """The distinct runs that a text's windows are filed under."""
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(keys for keys, _, _ in filed_windows(_tokens(text.split()), window, run))]))
+
+
+def _frequent(batches: Iterator[pd.DataFrame], window: int, run: int) -> Iterator[pd.DataFrame]:
+    """``key, n``: the runs that a good part of a batch's documents have."""
+    for batch in batches:
+        keys, n = np.unique(np.concatenate([_runs_of(text, window, run) for text in batch["text"]]), return_counts=True)
+        often = n >= max(FREQUENT_DOCUMENTS, len(batch) / FREQUENT_SHARE)
+        yield pd.DataFrame({"key": keys[often].view(np.int64), "n": n[often]})
+
+
+def _frequent_runs(rows: DataFrame, window: int, run: int) -> np.ndarray:
+    """The most frequent runs of all documents.
+
+    They only decide how windows are dealt to tasks, not which are found. A run that many documents have is frequent in some batch.
+    """
+    counted = rows.mapInPandas(lambda b: _frequent(b, window, run), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    most = counted.orderBy(F.desc("n"), "key").limit(FREQUENT_RUNS).select("key").toPandas()
+    return most["key"].to_numpy(np.int64).view(np.uint64)
+
+
 def _runs(batches: Iterator[pd.DataFrame], window: int, run: int, parts: int) -> Iterator[pd.DataFrame]:
     """Each batch's distinct runs, dealt by run, and those that the batch itself finds to be
     shared (``settled``), dealt by document."""
     for batch in batches:
-        found = [np.unique(np.concatenate([np.zeros(0, np.uint64), *(
-            keys for keys, _, _ in filed_windows(_tokens(text.split()), window, run))])) for text in batch["text"]]
+        found = [_runs_of(text, window, run) for text in batch["text"]]
         ids = np.repeat(batch["id"].to_numpy(np.int64), [len(keys) for keys in found])
         ids, keys, first, shared = _shared(ids, np.concatenate(found))
         yield _packed(ids[shared], keys[shared], ids[shared], parts).assign(settled=True)
@@ -96,26 +125,33 @@ def _runs_of_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         yield _by_id(*_unpacked(pd.concat(held)))
 
 
-def _fragments(batches: Iterator[pd.DataFrame], window: int, run: int) -> Iterator[pd.DataFrame]:
-    """``key, id, digest, first, windows, words``; without words where a smaller id of the batch has the same.
+def _fragments(batches: Iterator[pd.DataFrame], window: int, run: int, frequent: Broadcast) -> Iterator[pd.DataFrame]:
+    """``key, id, digest, first, more, windows, words``; without words where a smaller id of the batch has the same.
 
-    Those need no comparison, so they are joined to long stretches and dealt by document.
+    Those need no comparison, so they are joined to long stretches and dealt by document. The key is the run's
+    or, if that is frequent, a hash of the single window. Words that a document repeats travel once, with
+    the other places where they start in ``more``.
     """
     for batch in batches:
         seen, rows = {}, []
         for row in batch.sort_values("id").itertuples():
             words, wanted = row.text.split(), np.frombuffer(row.keys, np.uint64)
-            settled = np.zeros(max(len(words) - window + 1, 0), bool)
+            settled, own = np.zeros(max(len(words) - window + 1, 0), bool), {}
             for keys, first, end in filed_windows(_tokens(words), window, run):
+                split = np.isin(keys, frequent.value)
                 for i in np.flatnonzero(np.isin(keys, wanted)):
-                    a, b = int(first[i]), int(end[i])
-                    fragment = b" ".join(words[a:b - 1 + window])
-                    if seen.setdefault(fragment, row.id) < row.id:
-                        settled[a:b] = True
-                    else:
-                        rows.append((int(keys[i].view(np.int64)), row.id, row.digest, a, b - a, fragment))
-            rows += [(row.id, row.id, row.digest, a, b + 1 - window - a, None) for a, b in spans(settled, window)]
-        yield pd.DataFrame(rows, columns=["key", "id", "digest", "first", "windows", "words"])
+                    size = 1 if split[i] else int(end[i] - first[i])
+                    for a in range(int(first[i]), int(end[i]), size):
+                        fragment = b" ".join(words[a:a + size - 1 + window])
+                        if seen.setdefault(fragment, row.id) < row.id:
+                            settled[a:a + size] = True
+                        else:
+                            key = xxhash.xxh3_64_intdigest(fragment) - (1 << 63) if split[i] else int(keys[i].view(np.int64))
+                            own.setdefault(fragment, (key, size, []))[2].append(a)
+            rows += [(key, row.id, row.digest, at[0], np.array(at[1:], np.int32).tobytes() if len(at) > 1 else None, size, fragment)
+                     for fragment, (key, size, at) in own.items()]
+            rows += [(row.id, row.id, row.digest, a, None, b + 1 - window - a, None) for a, b in spans(settled, window)]
+        yield pd.DataFrame(rows, columns=["key", "id", "digest", "first", "more", "windows", "words"])
 
 
 def _subtrees(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
@@ -123,7 +159,7 @@ def _subtrees(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataF
     group, owners = None, {}
     for batch in batches:
         found = []
-        for key, id_, digest, first, windows, fragment in zip(*(batch[c].tolist() for c in batch.columns)):
+        for key, id_, digest, first, more, windows, fragment in zip(*(batch[c].tolist() for c in batch.columns)):
             if fragment is None:
                 found.append((id_, digest, first, first + windows - 1 + window))
                 continue
@@ -131,10 +167,9 @@ def _subtrees(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataF
                 group, owners = key, {}
             words = fragment.split(b" ")
             late = [owners.setdefault(b" ".join(words[i:i + window]), id_) < id_ for i in range(windows)]
-            if all(late):
-                found.append((id_, digest, first, first + windows - 1 + window))
-            elif any(late):
-                found += [(id_, digest, first + a, first + b) for a, b in spans(np.array(late), window)]
+            if any(late):
+                gone = [(0, windows - 1 + window)] if all(late) else spans(np.array(late), window)
+                found += [(id_, digest, at + a, at + b) for at in (first, *np.frombuffer(more or b"", np.int32).tolist()) for a, b in gone]
         yield pd.DataFrame(found, columns=["id", "digest", "start", "end"])
 
 
@@ -166,8 +201,9 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
               .repartition(parts, "part").mapInPandas(_runs_of_documents, "id long, keys binary"))
     # Rows may repeat an id, so a text is known by its id and digest.
     digest = F.xxhash64("text").alias("digest")
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_runs(rows.select("text"), window, run))
     fragments = rows.join(shared, "id").select("id", digest, "text", "keys").mapInPandas(
-        lambda b: _fragments(b, window, run), "key long, id long, digest long, first int, windows int, words binary")
+        lambda b: _fragments(b, window, run, frequent), "key long, id long, digest long, first int, more binary, windows int, words binary")
     spans_of = (fragments.repartition("key").sortWithinPartitions("key", "id")
                 .mapInPandas(lambda b: _subtrees(b, window), "id long, digest long, start int, end int")
                 .groupBy("id").agg(F.collect_set(F.struct("digest", "start", "end")).alias("spans")))

@@ -8,6 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from pairscore.llm import exact_dedup, simhash, suffix_index, suffix_trees
+from pairscore.llm.common import text_bytes
 from pairscore.operators.components import components
 
 SCHEMA = "doc_id long, text string, id string, key string"
@@ -106,6 +107,11 @@ def test_components_of_a_long_chain(spark):
 
 def test_repeated_passages(spark):
     texts, window = made_up_texts(7), 6
+    # Many texts share three words and go on differently; some repeat themselves.
+    rnd = random.Random(8)
+    texts += [" ".join([*rnd.choices("pqrs", k=4), "one two three", *rnd.choices("pqrs", k=4)] * rnd.choice([1, 1, 3])) for _ in range(90)]
+    frequent = suffix_trees._frequent_runs(table(spark, texts).select(text_bytes("text").alias("text")), window, 3)
+    assert len(frequent)
     owners, expected = {}, []
     split = [(t or "").split() for t in texts]
     for i, words in enumerate(split):
