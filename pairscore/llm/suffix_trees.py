@@ -87,13 +87,13 @@ def _frequent(batches: Iterator[pd.DataFrame], window: int, run: int) -> Iterato
 
 
 def _frequent_runs(rows: DataFrame, window: int, run: int) -> np.ndarray:
-    """The most frequent runs of all documents.
+    """The most frequent runs of all documents, in order.
 
     They only decide how windows are dealt to tasks, not which are found. A run that many documents have is frequent in some batch.
     """
     counted = rows.mapInPandas(lambda b: _frequent(b, window, run), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     most = counted.orderBy(F.desc("n"), "key").limit(FREQUENT_RUNS).select("key").toPandas()
-    return most["key"].to_numpy(np.int64).view(np.uint64)
+    return np.sort(most["key"].to_numpy(np.int64).view(np.uint64))
 
 
 def _runs(batches: Iterator[pd.DataFrame], window: int, run: int, parts: int) -> Iterator[pd.DataFrame]:
@@ -138,7 +138,7 @@ def _fragments(batches: Iterator[pd.DataFrame], window: int, run: int, frequent:
             words, wanted = row.text.split(), np.frombuffer(row.keys, np.uint64)
             settled, own = np.zeros(max(len(words) - window + 1, 0), bool), {}
             for keys, first, end in filed_windows(_tokens(words), window, run):
-                split = np.isin(keys, frequent.value)
+                split = np.searchsorted(frequent.value, keys, "right") > np.searchsorted(frequent.value, keys)
                 for i in np.flatnonzero(np.isin(keys, wanted)):
                     size = 1 if split[i] else int(end[i] - first[i])
                     for a in range(int(first[i]), int(end[i]), size):
