@@ -12,6 +12,11 @@ adaptive execution split partitions of frequent words.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +36,26 @@ def bounded_broadcast(table: DataFrame, row_bytes: Column,
     if measured_bytes(table, row_bytes) <= limit_bytes:
         return F.broadcast(table)
     return table
+
+
+def small_lookup(table: DataFrame, row_bytes: Column, element: str, missing: list | None = None,
+                 limit_bytes: int = BROADCAST_LIMIT_BYTES) -> Callable[[Column], Column] | None:
+    """A function from an array of words to the array of each word's values, or None if ``table`` is beyond the limit.
+
+    ``table`` has a distinct word and its array of values (of type ``element``) in each row; a word that it lacks
+    gets ``missing``. The words stay in their row, so nothing is exploded, shuffled or grouped.
+    """
+    if measured_bytes(table, row_bytes) > limit_bytes:
+        return None
+    found = table.toArrow()
+    kind = found.schema.field(1).type
+    values = pa.concat_arrays([*found.column(1).chunks, pa.array([missing or []], kind)])
+    shared = table.sparkSession.sparkContext.broadcast((found.column(0).combine_chunks(), values))
+
+    @F.arrow_udf(f"array<array<{element}>>")
+    def look_up(words: pa.Array) -> pa.Array:
+        known, values = shared.value
+        place = pc.fill_null(pc.index_in(words.flatten().cast(known.type), value_set=known), len(known))
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(words), 0).to_numpy(zero_copy_only=False))])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values.take(place))
+    return look_up

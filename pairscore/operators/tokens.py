@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairscore.functions.text import words
-from pairscore.operators.lookup import bounded_broadcast
+from pairscore.operators.lookup import bounded_broadcast, small_lookup
 
 CLS, PAD, SEP, UNK = "[CLS]", "[PAD]", "[SEP]", "[UNK]"
 SPECIAL_TOKENS = (CLS, PAD, SEP, UNK, "[MASK]")
@@ -83,7 +83,8 @@ def tokenize(df: DataFrame, vocab: DataFrame, key: Sequence[str],
     ``n_unknown`` and ``n1`` (ids of sentence_1).
 
     One output row per row of ``df``. No opening, closing or padding ids
-    are added and nothing is truncated. Each row's word occurrences are
+    are added and nothing is truncated. A small vocabulary is looked up in
+    place. With a large one, each row's word occurrences are
     exploded (a NULL or empty text still leaves its row), mapped through the
     vocabulary join and collected again by the row's own values, so only the
     distinct rows are shuffled and nothing is joined back to the input. The
@@ -91,6 +92,13 @@ def tokenize(df: DataFrame, vocab: DataFrame, key: Sequence[str],
     """
     sp = special_ids(vocab)
     unk, sep = sp[UNK], sp[SEP]
+    by_word = vocab.where("token is not null").groupBy("token").agg(F.array_sort(F.collect_list(F.col("token_id").cast("int"))).alias("ids"))
+    look_up = small_lookup(by_word, F.octet_length("token") + F.lit(4) * F.size("ids") + F.lit(16), "int", [unk])
+    if look_up:
+        one, two = (look_up(F.coalesce(words(s), F.array().cast("array<string>"))) for s in sentences)
+        found = df.select(*key, one.alias("_1"), two.alias("_2")).select(*key, F.flatten("_1").alias("_1"), F.flatten("_2").alias("_2"))
+        found = found.select(*key, F.concat("_1", F.array(F.lit(sep)), "_2").cast("array<int>").alias("ids"), F.size("_1").cast("int").alias("n1"))
+        return found.select(*key, "ids", F.size(F.filter("ids", lambda x: x == unk)).cast("int").alias("n_unknown"), "n1")
     v = vocab.select(F.col("token").alias("_word"), F.col("token_id"))
     v = bounded_broadcast(v, F.octet_length("_word") + F.lit(16))
     distinct = distinct_with_copies(df, [*key, *sentences])
