@@ -18,10 +18,13 @@ example's length.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairscore.operators.lookup import bounded_broadcast
+from pairscore.functions.text import words
+from pairscore.operators.lookup import small_lookup
 from pairscore.operators.tokens import distinct_with_copies, each_copy, tagged_words
 
 OPERATIONS = ("synonym_replacement", "random_insertion", "random_swap", "random_deletion")
@@ -131,21 +134,46 @@ def _sentence_tokens(t: Column, sno: int) -> Column:
 def augment_eda(examples: DataFrame, synonyms: DataFrame, alpha: float = 0.1, n_aug: int = 4,
                 seed: int = 42) -> DataFrame:
     """Originals (aug_no 0) plus ``n_aug`` variants: id, aug_no, sentence_1, sentence_2, label."""
-    keyed = distinct_with_copies(examples, ["id", "sentence_1", "sentence_2", "label"])
     syn = synonyms.groupBy("word").agg(F.array_sort(F.collect_set("synonym")).alias("syns"))
-    syn = bounded_broadcast(syn, F.octet_length("word") + F.lit(16) + F.aggregate(
-        "syns", F.lit(0), lambda acc, x: acc + F.octet_length(x) + F.lit(8)))
+    syn_bytes = F.octet_length("word") + F.lit(16) + F.aggregate(
+        "syns", F.lit(0), lambda acc, x: acc + F.octet_length(x) + F.lit(8))
+    look_up = small_lookup(syn.where("word is not null"), syn_bytes, "string")
+    toks = _tokens_in_place(examples, look_up) if look_up else _tokens_by_join(examples, syn)
+    return _variants(toks, alpha, n_aug, seed)
+
+
+def _example_key() -> Column:
+    return F.md5(F.to_json(F.struct("id", "sentence_1", "sentence_2", "label"))).alias("_ek")
+
+
+def _tokens_in_place(examples: DataFrame, look_up: Callable[[Column], Column]) -> DataFrame:
+    """The examples with ``_ek`` and both sentences' tokens, ``_t1`` and ``_t2``; no word leaves its row."""
+    columns = ["id", "label", "sentence_1", "sentence_2"]
+    cut = [F.coalesce(words(f"sentence_{i}"), F.array().cast("array<string>")).alias(f"_w{i}") for i in (1, 2)]
+    found = examples.select(*columns, _example_key(), *cut).select("*", look_up(F.col("_w1")).alias("_s1"), look_up(F.col("_w2")).alias("_s2"))
+
+    def tokens(i: int) -> Column:
+        return F.transform(F.arrays_zip(f"_w{i}", f"_s{i}"), lambda e, pos: F.struct(
+            pos.alias("pos"), e[f"_w{i}"].alias("word"), e[f"_s{i}"].alias("syns"))).alias(f"_t{i}")
+    return found.select(*columns, "_ek", tokens(1), tokens(2))
+
+
+def _tokens_by_join(examples: DataFrame, syn: DataFrame) -> DataFrame:
+    """The same for a synonym list too large to be held by every task."""
+    keyed = distinct_with_copies(examples, ["id", "sentence_1", "sentence_2", "label"])
     # Each example's occurrences are collected again by its own values: one shuffle, no join back.
     occ = (keyed.select("*", F.explode_outer(tagged_words()).alias("_o"))
            .select(*keyed.columns, "_o.sno", "_o.pos", "_o.word")
            .join(syn, "word", "left"))
     entry = F.when(F.col("word").isNotNull(), F.struct("sno", "pos", "word", "syns"))
-    ek = F.md5(F.to_json(F.struct("id", "sentence_1", "sentence_2", "label")))
-    rows = occ.groupBy(*keyed.columns).agg(F.collect_list(entry).alias("_t")).select("*", ek.alias("_ek"), each_copy())
+    rows = occ.groupBy(*keyed.columns).agg(F.collect_list(entry).alias("_t")).select("*", _example_key(), each_copy())
     t = F.col("_t")
-    # The two token arrays become columns once; every variant refers to them.
-    toks = rows.select("id", "label", "_ek", _sentence_tokens(t, 1).alias("_t1"), _sentence_tokens(t, 2).alias("_t2"),
+    return rows.select("id", "label", "_ek", _sentence_tokens(t, 1).alias("_t1"), _sentence_tokens(t, 2).alias("_t2"),
                        "sentence_1", "sentence_2")
+
+
+def _variants(toks: DataFrame, alpha: float, n_aug: int, seed: int) -> DataFrame:
+    # The two token arrays are columns; every variant refers to them.
     cols = {1: F.col("_t1"), 2: F.col("_t2")}
     variants = [F.struct(F.lit(0).alias("aug_no"), F.col("sentence_1"), F.col("sentence_2"))]
     for j in range(1, n_aug + 1):

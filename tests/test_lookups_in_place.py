@@ -1,5 +1,6 @@
 """Words are looked up without leaving their row."""
 
+from pairscore.operators.augment import augment_eda
 from pairscore.operators.tokens import tokenize
 
 
@@ -17,3 +18,12 @@ def test_tokenize_shuffles_nothing(spark):
     assert "Exchange" not in plan(found)
     assert sorted(map(tuple, found.collect())) == [
         ("1", [5, 6, 5, 3, 1, 6], 1, 4), ("1", [5, 6, 5, 3, 1, 6], 1, 4), ("2", [1, 3, 5], 1, 0), ("3", [1, 5], 0, 0)]
+
+
+def test_augmenting_shuffles_nothing(spark):
+    synonyms = spark.createDataFrame([("a", "s"), ("a", "t")], "word string, synonym string")
+    found = augment_eda(spark.createDataFrame(PAIRS, SCHEMA), synonyms)
+    assert "Exchange" not in plan(found)
+    rows = found.collect()
+    assert len(rows) == 5 * len(PAIRS)
+    assert {w for r in rows if r["id"] == "1" for w in r["sentence_1"].split()} == {"a", "b", "x", "s", "t"}
