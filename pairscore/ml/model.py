@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairscore.functions.lexical import FEATURE_NAMES, lexical_features
+from pairscore.functions.lexical import FEATURE_NAMES, lexical_struct
 from pairscore.functions.text import PAIR_SEPARATOR, WORD_PATTERN
 from pairscore.operators.meanpool import mean_pool_cosine
 
@@ -39,8 +39,7 @@ class IncompleteModelError(FileNotFoundError):
 def feature_columns(df: DataFrame, features, vocab: DataFrame | None = None,
                     vectors: DataFrame | None = None, key=("id",)) -> DataFrame:
     """Add one double column per feature (NULL counted as 0) and ``_x`` = the feature array."""
-    lex = lexical_features("sentence_1", "sentence_2")
-    out = df
+    out = df.withColumn("_lexical", lexical_struct("sentence_1", "sentence_2"))
     if MEANPOOL in features:
         if vocab is None or vectors is None:
             raise ValueError("the mean-pool feature needs the vocabulary and token vectors")
@@ -54,8 +53,8 @@ def feature_columns(df: DataFrame, features, vocab: DataFrame | None = None,
         elif f == MEANPOOL:
             cols.append(F.coalesce(F.col(MEANPOOL), F.lit(0.0)))
         else:
-            cols.append(F.coalesce(lex[f], F.lit(0.0)))
-    return out.withColumn("_x", F.array(*cols))
+            cols.append(F.coalesce(F.col("_lexical")[f], F.lit(0.0)))
+    return out.withColumn("_x", F.array(*cols)).drop("_lexical")
 
 
 def linear(weights, x: str = "_x"):

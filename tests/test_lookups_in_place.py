@@ -1,5 +1,6 @@
-"""Words are looked up without leaving their row."""
+"""Words are looked up without leaving their row, and features cut a text into words once."""
 
+from pairscore.functions.lexical import lexical_features, lexical_struct
 from pairscore.operators.augment import augment_eda
 from pairscore.operators.tokens import tokenize
 
@@ -27,3 +28,11 @@ def test_augmenting_shuffles_nothing(spark):
     rows = found.collect()
     assert len(rows) == 5 * len(PAIRS)
     assert {w for r in rows if r["id"] == "1" for w in r["sentence_1"].split()} == {"a", "b", "x", "s", "t"}
+
+
+def test_features_as_a_struct(spark):
+    df = spark.createDataFrame(PAIRS + [("4", "a b c", "a b d", 4.0), ("5", " ", "", 5.0)], SCHEMA)
+    apart = lexical_features("sentence_1", "sentence_2")
+    together = df.select("id", lexical_struct("sentence_1", "sentence_2").alias("f")).select("id", *[f"f.{name}" for name in apart])
+    assert plan(together).count("regexp_extract_all") == 2
+    assert together.collect() == df.select("id", *[c.alias(name) for name, c in apart.items()]).collect()
