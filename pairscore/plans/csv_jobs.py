@@ -28,12 +28,12 @@ class Columns:
     target: str = "target"
 
 
-def read_named_pairs(spark: SparkSession, path: str, columns: Columns, labelled: bool = True) -> DataFrame:
+def read_named_pairs(spark: SparkSession, path: str, columns: Columns, labelled: bool = True, pieces: bool = False) -> DataFrame:
     """``_place``, id, source, the two sentences and, if ``labelled``, the label of a CSV file with any column names.
 
     A label that is no number counts as missing.
     """
-    found = read_records(spark, path)
+    found = read_records(spark, path, pieces)
     needed = [columns.sentence_1, columns.sentence_2] + [columns.label] * labelled
     require_columns(found, needed, path)
     optional = [(F.col(f"`{name}`") if name in found.columns else F.lit(None).cast("string")).alias(alias)
@@ -81,11 +81,12 @@ def run_csv_experiment(spark: SparkSession, train: str, dev: str, predict: str,
     return scores
 
 
-def report_csv_errors(spark: SparkSession, path: str, columns: Columns = Columns()) -> DataFrame:
+def report_csv_errors(spark: SparkSession, path: str, columns: Columns = Columns(), pieces: bool = False) -> DataFrame:
     """``first_line, last_line, id, reason`` of every record of a labelled CSV file that can't be used.
 
     Lines count from 1, the header included, and a record with line breaks in its text spans several.
-    A record that is repeated is reported each time.
+    A record that is repeated is reported each time. With ``pieces``, ``path`` is a folder that holds the file in
+    pieces, of which the first has the header.
     """
-    rows = read_named_pairs(spark, path, columns).withColumn("reason", invalid_reason())
+    rows = read_named_pairs(spark, path, columns, pieces=pieces).withColumn("reason", invalid_reason())
     return rows.where("reason is not null").select(f"{PLACE}.first_line", f"{PLACE}.last_line", "id", "reason")

@@ -105,11 +105,12 @@ def _records(batches: Iterator[pa.RecordBatch], known: dict[tuple[str, int], tup
             ["file", "position", "first_line", "last_line", "whole", "record"])
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, pieces: bool = False) -> DataFrame:
     """``_place`` (``struct<position, first_line, last_line>``) and the file's columns as text, named by its header.
 
     ``path`` may be a folder of files with the same header; their records are numbered in order of file names.
-    An unquoted empty field is NULL, a quoted one an empty text.
+    With ``pieces`` they are one file stored in pieces, cut between records: the first alone has the header,
+    and lines are numbered throughout. An unquoted empty field is NULL, a quoted one an empty text.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.col("value").alias("line"))
@@ -120,7 +121,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         if row["file"] != file:
             if odd:
                 raise UnfinishedQuoteError(f"{file} ends inside a quoted value")
-            file, line, files = row["file"], 0, files + 1
+            if not pieces or file is None:
+                line, files = 0, files + 1
+            file = row["file"]
         known[row["file"], row["start"]] = odd, line, total - files, files  # headers have no number of their own
         total += row["inside" if odd else "outside"]
         line, odd = line + row["lines"], (odd + row["odd"]) % 2

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,17 +36,19 @@ def _quoted_name(name: str) -> str:
     return '"' + name.replace('"', '""') + '"' if name != name.strip() or set(name) & set('",\r\n') or not name else name
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, pieces: bool = False) -> None:
     """Write ``df`` as CSV files with a header, rows in the order of the partitions.
 
     ``single_file`` funnels the rows through one task to produce one sheet;
     use it only for sheets of bounded size (a submission), never for tables
-    that grow with the data.
+    that grow with the data. With ``pieces`` the files, in order of their
+    names, make up one large file: only the first has the header.
     """
     header = ",".join(map(_quoted_name, df.columns))
 
     def headed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_arrays([pa.array([header])], ["line"])
+        if not pieces or TaskContext.get().partitionId() == 0:
+            yield pa.RecordBatch.from_arrays([pa.array([header])], ["line"])
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0)], ["line"])
 

@@ -2,11 +2,13 @@
 
 import csv
 import os
+import pathlib
 import random
 
 import pytest
 
 from pairscore.sources.csv_records import UnfinishedQuoteError, read_records
+from pairscore.sources.csv_sheet import write_csv
 
 
 def made_up_rows(n, seed=1):
@@ -83,3 +85,14 @@ def test_empty_and_missing_values_blank_lines_and_open_quotes(spark, scratch):
     with open(path + "3", "w") as file:
         file.write("a,b\n")
     assert read_records(spark, path + "3").count() == 0
+
+
+def test_one_file_in_pieces(spark, scratch):
+    """Pieces are numbered as the lines of one file, whose header stands in the first alone."""
+    rows = [(f"{i:03d}", "two\nlines" if i % 3 else 'a "quote"') for i in range(200)]
+    df = spark.createDataFrame(rows, "id string, text string")
+    write_csv(df.repartitionByRange(5, "id").sortWithinPartitions("id"), f"{scratch}/pieces", pieces=True)
+    write_csv(df.repartitionByRange(1, "id").sortWithinPartitions("id"), f"{scratch}/whole")
+    found = [sorted(map(tuple, r.collect())) for r in (read_records(spark, f"{scratch}/pieces", pieces=True), read_records(spark, f"{scratch}/whole"))]
+    assert found[0] == found[1] and len(found[0]) == 200
+    assert len(list(pathlib.Path(f"{scratch}/pieces").glob("part-*"))) == 5
