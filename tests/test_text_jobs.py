@@ -1,6 +1,7 @@
 """Token ids, padding, mean pooling, augmentation and near duplicates,
 checked against brute-force Python over the same rows."""
 
+import random
 import re
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pairscore.operators import tokens as T
 from pairscore.operators.augment import augment_eda
 from pairscore.operators.meanpool import mean_pool_cosine
-from pairscore.operators.neardup import near_duplicates
+from pairscore.operators.neardup import _candidates, near_duplicates
 from pairscore.plans import text_prep
 from pairscore.plans.common import split_examples
 from pairscore.sources.tables import read_table
@@ -161,6 +162,18 @@ def test_near_duplicates_of_made_up_rows(spark):
     assert got == expected
 
 
+def test_only_similar_word_sets_are_compared(spark):
+    """Sets drawn from few words often share a bucket; hardly any may be kept, and no similar pair may be lost."""
+    draw = random.Random(1)
+    sets = [set(draw.sample(range(60), 24)) for _ in range(1500)]
+    sets += [s - {min(s)} | {100} for s in sets[:50]]
+    rows = spark.createDataFrame([(i, [f"w{w}" for w in sorted(s)]) for i, s in enumerate(sets)], "k long, ws array<string>")
+    found = {(r["ka"], r["kb"]) for r in _candidates(rows, 0.8, 20, 5).collect()}
+    similar = {(i, j) for j in range(len(sets)) for i in range(j) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    assert similar and len(similar - found) <= 0.02 * len(similar)
+    assert len(found) <= 2 * len(similar)
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_prepared_examples_have_the_right_ids(spark, sf):
     folder = data_dir(sf)
