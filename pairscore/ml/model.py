@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pairscore.functions.lexical import FEATURE_NAMES, lexical_struct
 from pairscore.functions.text import PAIR_SEPARATOR, WORD_PATTERN
-from pairscore.operators.meanpool import mean_pool_cosine
+from pairscore.operators.meanpool import mean_pool_cosine, pooled_in_place
 
 BIAS = "bias"
 MEANPOOL = "meanpool_cosine"
@@ -43,9 +43,13 @@ def feature_columns(df: DataFrame, features, vocab: DataFrame | None = None,
     if MEANPOOL in features:
         if vocab is None or vectors is None:
             raise ValueError("the mean-pool feature needs the vocabulary and token vectors")
-        cos = mean_pool_cosine(df.select(*key, "sentence_1", "sentence_2").dropDuplicates(list(key)),
-                               list(key), vocab, vectors)
-        out = out.join(cos.select(*key, F.col("cosine").alias(MEANPOOL)), list(key), "left")
+        pool = pooled_in_place(vocab, vectors)
+        if pool:
+            out = out.withColumn(MEANPOOL, pool("sentence_1", "sentence_2")["cosine"])
+        else:
+            cos = mean_pool_cosine(df.select(*key, "sentence_1", "sentence_2").dropDuplicates(list(key)),
+                                   list(key), vocab, vectors)
+            out = out.join(cos.select(*key, F.col("cosine").alias(MEANPOOL)), list(key), "left")
     cols = []
     for f in features:
         if f == BIAS:

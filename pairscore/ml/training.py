@@ -103,21 +103,23 @@ def fit_full_batch(rows: DataFrame, n: int, steps: int, opt: AdamW) -> tuple[lis
     return state.w, history
 
 
-def fit_together(rows: DataFrame, n: int, steps: int, opts: list[AdamW], parts: list | None = None) -> list[list[list[float]]]:
+def fit_together(rows: DataFrame, n: int | list[int], steps: int, opts: list[AdamW], parts: list | None = None) -> list[list[list[float]]]:
     """Full-batch fits of several models at once: one aggregation per step serves all of them.
 
     Model i uses the settings ``opts[i]`` and, if ``parts`` is given, only the rows where the
-    condition ``parts[i]`` holds. Returns each model's weights after every step.
+    condition ``parts[i]`` holds. With a list ``n``, model i uses the first ``n[i]`` features.
+    Returns each model's weights after every step.
     """
-    states = [AdamWState(n, o) for o in opts]
+    sizes = [n] * len(opts) if isinstance(n, int) else n
+    states = [AdamWState(size, o) for size, o in zip(sizes, opts)]
     parts = parts or [F.lit(True)] * len(opts)
     history = [[] for _ in opts]
     for _ in range(steps):
         aggs = []
         for i, (state, part) in enumerate(zip(states, parts)):
             sign = F.when(part, F.signum(linear(state.w) - F.col("label")))
-            aggs += [F.avg(sign * F.element_at("_x", j + 1)).alias(f"g{i}_{j}") for j in range(n)]
+            aggs += [F.avg(sign * F.element_at("_x", j + 1)).alias(f"g{i}_{j}") for j in range(sizes[i])]
         out = rows.agg(*aggs).first()
         for i, state in enumerate(states):
-            history[i].append(list(state.step([float(out[f"g{i}_{j}"] or 0.0) for j in range(n)])))
+            history[i].append(list(state.step([float(out[f"g{i}_{j}"] or 0.0) for j in range(sizes[i])])))
     return history

@@ -229,12 +229,16 @@ def augmented_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meanpool_feature_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-batch fits with and without the mean-pooled cosine feature, compared on dev."""
-    rows = []
-    for name, feats in (("lexical", LEXICAL), ("lexical_meanpool", (*LEXICAL, MEANPOOL))):
-        model, _ = fit_linear(spark, data_dir, feats)
-        dev = _dev_features(spark, data_dir, feats, model.vocab, model.vectors)
-        val_loss, val_pearson = _validate(dev, model.weights)
-        rows.append((name, val_loss, val_pearson))
+    features = (*LEXICAL, MEANPOOL)
+    train, vocab, vectors = _train_features(spark, data_dir, features)
+    train = train.select("label", "_x").persist()
+    try:
+        # The cosine comes last, so the model without it reads the front of the same rows.
+        history = fit_together(train, [len(LEXICAL), len(features)], FULL_BATCH_STEPS, [AdamW(lr=FULL_BATCH_LR)] * 2)
+    finally:
+        train.unpersist()
+    dev = _dev_features(spark, data_dir, features, vocab, vectors)
+    rows = [(name, *_validate(dev, weights[-1])) for name, weights in zip(("lexical", "lexical_meanpool"), history)]
     return spark.createDataFrame(rows, "features string, val_loss double, val_pearson double")
 
 

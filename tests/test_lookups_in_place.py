@@ -1,5 +1,6 @@
 """Words are looked up without leaving their row, and features cut a text into words once."""
 
+from pairscore.operators import meanpool
 from pairscore.functions.lexical import lexical_features, lexical_struct
 from pairscore.operators.augment import augment_eda
 from pairscore.operators.tokens import tokenize
@@ -36,3 +37,21 @@ def test_features_as_a_struct(spark):
     together = df.select("id", lexical_struct("sentence_1", "sentence_2").alias("f")).select("id", *[f"f.{name}" for name in apart])
     assert plan(together).count("regexp_extract_all") == 2
     assert together.collect() == df.select("id", *[c.alias(name) for name, c in apart.items()]).collect()
+
+
+def test_vectors_are_pooled_in_place(spark, monkeypatch):
+    """Small vector tables need no shuffle, and give what the join gives; a word may be listed twice."""
+    rows = spark.createDataFrame([("a", "x y x", "y z"), ("b", "x", None), ("c", "", "q q"), ("d", "q", "x z y"), ("d", "q", "x z y")],
+                                 "id string, sentence_1 string, sentence_2 string")
+    vocab = spark.createDataFrame(list(enumerate(["[CLS]", "[PAD]", "[SEP]", "[UNK]", "[MASK]", "x", "y", "z", "x"])), "token_id int, token string")
+    vectors = spark.createDataFrame([(5, [1.0, 2.0]), (6, [-1.0, 0.5]), (8, [0.0, 3.0]), (3, [9.0, 9.0])], "token_id int, vector array<float>")
+
+    def pooled():
+        found = meanpool.mean_pool_cosine(rows, ["id"], vocab, vectors)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        return sorted((r["id"], r["n1"], r["n2"], None if r["cosine"] is None else round(r["cosine"], 12)) for r in found.collect()), plan
+    here, plan = pooled()
+    assert "Exchange" not in plan
+    monkeypatch.setattr(meanpool, "pooled_in_place", lambda *_: None)
+    joined, plan = pooled()
+    assert "Exchange" in plan and here == joined and here[0][:3] == ("a", 5, 1)
