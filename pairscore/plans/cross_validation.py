@@ -37,7 +37,8 @@ def deal_groups(sizes: list[tuple[int, int]], folds: int = FOLDS) -> list[tuple[
 def leak_free_folds(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """Labelled examples in folds such that examples tied by shared sentences stay together."""
     examples = labelled_examples(spark, data_dir).select("split", "id", "sentence_1", "sentence_2", "label")
-    rows = stored(examples.withColumn("_n1", normalized_text("sentence_1")).withColumn("_n2", normalized_text("sentence_2"))
+    # Both sentences in one step, so that a task needs one Python worker, not two.
+    rows = stored(examples.select("*", normalized_text("sentence_1").alias("_n1"), normalized_text("sentence_2").alias("_n2"))
                   .withColumn("_node", F.md5("_n1")), "fold-examples")
     roots = components(rows.select(F.col("_node").alias("a"), F.md5("_n2").alias("b")).distinct())
     rows = rows.join(roots.withColumnRenamed("node", "_node"), "_node", "left") \

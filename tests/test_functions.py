@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pairscore.functions import text
 from pairscore.functions.lexical import lexical_features, lexical_score
 from pairscore.functions.stats import pearson, round_float_tenths, round_ratio_tenths
 from pairscore.functions.text import normalized_text, words
@@ -104,3 +105,12 @@ def test_normalize_text(spark):
     got = [r[0] for r in once.collect()]
     assert got == ["가 b c", "NA", None, '"q", x']
     assert [r[0] for r in twice.collect()] == got
+
+
+def test_only_texts_that_may_change_are_composed_in_python(spark, monkeypatch):
+    seen = F.pandas_udf(lambda texts: texts.map(lambda t: None if t is None else "sent"), "string").asNondeterministic()
+    monkeypatch.setattr(text, "_nfc", seen)
+    texts = ["café  au lait", "한국어 1", "é", "한", "á\n", None, ""]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = [r["n"] for r in rows.select("i", text.normalized_text("t").alias("n")).orderBy("i").collect()]
+    assert found == ["café au lait", "한국어 1", "sent", "sent", "sent", None, ""]
