@@ -9,7 +9,7 @@ the driver; it applies (Loshchilov & Hutter, 2019)
     w ← w − lr · m̂ / (√v̂ + ε),  m̂ = m / (1 − β1^t),  v̂ = v / (1 − β2^t)
 
 A step reads only its own rows: mini-batch epochs are laid out on storage
-partitioned by epoch and sorted by batch.
+sorted by epoch and batch.
 """
 
 from __future__ import annotations

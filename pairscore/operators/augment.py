@@ -11,124 +11,109 @@ position), so reruns give the same rows on any partitioning. Choices about
 a word hash the word itself, so words the two sentences share change alike
 and the pair keeps the overlap its copied label describes.
 
-Synonyms join the words through an equi-join (not a map shipped to every
-task), and the words are regrouped per example, a group bounded by the
-example's length.
+A small synonym list is looked up in place. A large one joins the words
+through an equi-join, and the words are regrouped per example, a group
+bounded by the example's length. All variants of an example are then made
+in one step, in Arrow batches.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from struct import Struct
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from pairscore.functions.text import words
 from pairscore.operators.lookup import small_lookup
 from pairscore.operators.tokens import distinct_with_copies, each_copy, tagged_words
 
 OPERATIONS = ("synonym_replacement", "random_insertion", "random_swap", "random_deletion")
-_TOK = "array<struct<pos:int,word:string,syns:array<string>>>"
+# Flipping the highest bit of unsigned numbers orders them as signed ones.
+_SIGN = 1 << 63
+_LOW_52 = (1 << 52) - 1
+_FOUR_BYTES = Struct("<i").pack
 
 
-def _h(seed: int, *parts) -> Column:
-    return F.xxhash64(F.lit(seed), *parts)
+def _hash(start: int, *numbers: int) -> int:
+    """Unsigned 64-bit hash of the numbers, which continues the hash ``start``."""
+    for number in numbers:
+        start = xxh64_intdigest(_FOUR_BYTES(number), start)
+    return start
 
 
-def _uniform(h: Column) -> Column:
-    return F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52)
+def _below(number: int, n: int) -> int:
+    """A place from 0 to n − 1 for an unsigned 64-bit number, read as a signed one."""
+    return (number - (number >> 63 << 64)) % n
 
 
-def _syn_count(e) -> Column:
-    return F.size(F.coalesce(e["syns"], F.array().cast("array<string>")))
-
-
-def _pick_syn(e, h: Column) -> Column:
-    return F.element_at(e["syns"], (F.pmod(h, _syn_count(e)) + 1).cast("int"))
-
-
-def _fold_with(arr: Column, ctx: Column, fn, elem_type: str) -> Column:
-    """Map each element of ``arr`` to zero or one outputs with ``fn(e, ctx)``,
-    evaluating ``ctx`` once per row rather than once per element.
-
-    ``fn`` returns an array of at most one element. Spark evaluates a lambda's
-    whole body per element, so a set built outside the lambda but used
-    inside it would otherwise be rebuilt for every element.
-    """
-    zero = F.struct(ctx.alias("ctx"), F.array().cast(f"array<{elem_type}>").alias("out"))
-    return F.aggregate(arr, zero,
-                       lambda acc, e: F.struct(acc["ctx"].alias("ctx"),
-                                               F.concat(acc["out"], fn(e, acc["ctx"])).alias("out")),
-                       lambda acc: acc["out"])
-
-
-def _chosen_positions(toks: Column, k: Column, other_words: Column, word_hash) -> Column:
-    """Positions of up to k tokens with synonyms: words the other sentence also
-    has come first, then by a hash of the word itself."""
-    cands = F.filter(toks, lambda e: _syn_count(e) > 0)
-    keyed = _fold_with(cands, other_words, lambda e, other: F.array(F.struct(
-        (~F.array_contains(other, e["word"])).alias("unshared"),
-        word_hash(e["word"]).alias("h"), e["pos"].alias("pos"))), "struct<unshared:boolean,h:bigint,pos:int>")
-    return F.transform(F.slice(F.array_sort(keyed), 1, k), lambda e: e["pos"])
-
-
-def _variant_words(toks: Column, other: Column, op: int, seed: int, ek: Column, aug: Column, sno: int,
-                   alpha: float) -> Column:
-    """Words of one sentence's variant.
+def _variant_words(found: list[str], syns: list[list[str]], other: list[str], op: int, start: int, sno: int, alpha: float) -> list[str]:
+    """Words of one sentence's variant; ``start`` is the hash of the seed, the example and the variant.
 
     Choices that touch a word (which synonym replaces or is inserted for it,
     whether it is deleted) hash the word itself, not its position or
     sentence, so a word both sentences share changes the same way in both
     and the pair's word overlap, which the label describes, is kept.
     """
-    n = F.size(toks)
-    k = F.greatest(F.lit(1), F.floor(F.lit(alpha) * n).cast("int"))
-    words = F.transform(toks, lambda e: e["word"])
-    other_words = F.transform(other, lambda e: e["word"])
-
-    def word_hash(tag: int):
-        return lambda w: _h(seed, ek, aug, F.lit(tag), w)
-
-    def pos_hash(tag: int):
-        return lambda pos: _h(seed, ek, aug, F.lit(sno), F.lit(tag), pos)
-
-    if op == 0:  # synonym replacement
-        chosen = _chosen_positions(toks, k, other_words, word_hash(1))
-        return _fold_with(toks, chosen, lambda e, c: F.array(
-            F.when(F.array_contains(c, e["pos"]), _pick_syn(e, word_hash(2)(e["word"]))).otherwise(e["word"])),
-            "string")
-    if op == 1:  # random insertion
-        chosen = _chosen_positions(toks, k, other_words, word_hash(1))
-        src = _fold_with(toks, chosen, lambda e, c: F.when(F.array_contains(c, e["pos"]), F.array(e))
-                         .otherwise(F.array().cast(_TOK)), "struct<pos:int,word:string,syns:array<string>>")
-        inserted = F.transform(src, lambda e: F.struct(
-            (F.pmod(pos_hash(3)(e["pos"]), n + 1) * 2).alias("key"),
-            pos_hash(4)(e["pos"]).alias("tie"),
-            _pick_syn(e, word_hash(2)(e["word"])).alias("word")))
-        kept = F.transform(toks, lambda e: F.struct((e["pos"].cast("long") * 2 + 1).alias("key"),
-                                                    F.lit(0).cast("long").alias("tie"), e["word"].alias("word")))
-        return F.transform(F.array_sort(F.concat(kept, inserted)), lambda e: e["word"])
+    n = len(found)
+    k = max(1, math.floor(alpha * n))
+    varied = list(found)
+    if op <= 1:  # synonym replacement, random insertion
+        rank, pick = _hash(start, 1), _hash(start, 2)
+        # Words that the other sentence also has come first.
+        chosen = sorted([(word not in other, xxh64_intdigest(word, rank) ^ _SIGN, i) for i, word in enumerate(found) if syns[i]])[:k]
+        picked = [(i, syns[i][_below(xxh64_intdigest(found[i], pick), len(syns[i]))]) for _, _, i in chosen]
+        if op == 0:
+            for i, word in picked:
+                varied[i] = word
+            return varied
+        place, tie = _hash(start, sno, 3), _hash(start, sno, 4)
+        inserted = [(_below(_hash(place, i), n + 1), _hash(tie, i) ^ _SIGN, word) for i, word in picked]
+        for i, _, word in sorted(inserted, reverse=True):
+            varied.insert(i, word)
+        return varied
     if op == 2:  # random swap, k times
-        def swap(acc, j):
-            i1 = F.pmod(_h(seed, ek, aug, F.lit(sno), F.lit(5), j), n)
-            i2 = F.pmod(_h(seed, ek, aug, F.lit(sno), F.lit(6), j), n)
-            return F.transform(acc, lambda x, idx: F.when(idx == i1, F.element_at(acc, (i2 + 1).cast("int")))
-                               .when(idx == i2, F.element_at(acc, (i1 + 1).cast("int"))).otherwise(x))
-        swapped = F.aggregate(F.sequence(F.lit(1), k), words, swap)
-        return F.when(n >= 2, swapped).otherwise(words)
+        one, two = _hash(start, sno, 5), _hash(start, sno, 6)
+        for i in range(1, k + 1):
+            a, b = _below(_hash(one, i), n), _below(_hash(two, i), n)
+            varied[a], varied[b] = varied[b], varied[a]
+        return varied
     # random deletion of words (each distinct word with probability alpha), never emptying the sentence
-    kept = F.filter(toks, lambda e: _uniform(word_hash(7)(e["word"])) >= alpha)
-    fallback = F.array(F.element_at(F.array_sort(F.transform(
-        toks, lambda e: F.struct(pos_hash(8)(e["pos"]).alias("h"), e["word"].alias("word")))), 1)["word"])
-    return F.when(F.size(kept) > 0, F.transform(kept, lambda e: e["word"])).otherwise(fallback)
+    chance, least = _hash(start, 7), alpha * (1 << 52)
+    kept = [word for word in found if xxh64_intdigest(word, chance) & _LOW_52 >= least]
+    return kept or [min((_hash(start, sno, 8, i) ^ _SIGN, word) for i, word in enumerate(found))[1]]
+
+
+def _lists(column: pa.Array) -> list:
+    """The column's values as Python lists and texts."""
+    if not pa.types.is_list(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    values = _lists(column.flatten())
+    ends = np.cumsum(pc.list_value_length(column).to_numpy(zero_copy_only=False)).tolist()
+    return [values[a:b] for a, b in zip([0, *ends], ends)]
 
 
-def _sentence_tokens(t: Column, sno: int) -> Column:
-    """(pos, word, syns) of one sentence, in word order."""
-    def of_sentence(e):
-        return e["sno"] == sno
-    return F.array_sort(F.transform(F.filter(t, of_sentence), lambda e: F.struct(
-        e["pos"].alias("pos"), e["word"].alias("word"), e["syns"].alias("syns"))))
+def _variant_batch(columns: tuple[pa.Array, ...], alpha: float, n_aug: int, seed: int) -> pa.Array:
+    """Each example's variants as an array of sentence pairs; NULL stands for a sentence without words.
+
+    The columns are the example's key, the words of a sentence and each word's synonyms, and the same for the other sentence.
+    """
+    made = [], []
+    start = xxh64_intdigest(seed.to_bytes(4 if -1 << 31 <= seed < 1 << 31 else 8, "little", signed=True), 42)
+    for key, w1, s1, w2, s2 in zip(*map(_lists, columns)):
+        example = xxh64_intdigest(key, start)
+        for j in range(1, n_aug + 1):
+            variant, op = _hash(example, j), (j - 1) % len(OPERATIONS)
+            made[0].append(" ".join(_variant_words(w1, s1, w2, op, variant, 1, alpha)) if w1 else None)
+            made[1].append(" ".join(_variant_words(w2, s2, w1, op, variant, 2, alpha)) if w2 else None)
+    pairs = pa.StructArray.from_arrays([pa.array(texts, pa.string()) for texts in made], ["sentence_1", "sentence_2"])
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(columns[0]) + 1) * n_aug, pa.int32()), pairs)
 
 
 def augment_eda(examples: DataFrame, synonyms: DataFrame, alpha: float = 0.1, n_aug: int = 4,
@@ -147,15 +132,13 @@ def _example_key() -> Column:
 
 
 def _tokens_in_place(examples: DataFrame, look_up: Callable[[Column], Column]) -> DataFrame:
-    """The examples with ``_ek`` and both sentences' tokens, ``_t1`` and ``_t2``; no word leaves its row."""
-    columns = ["id", "label", "sentence_1", "sentence_2"]
-    cut = [F.coalesce(words(f"sentence_{i}"), F.array().cast("array<string>")).alias(f"_w{i}") for i in (1, 2)]
-    found = examples.select(*columns, _example_key(), *cut).select("*", look_up(F.col("_w1")).alias("_s1"), look_up(F.col("_w2")).alias("_s2"))
+    """The examples with ``_ek``, both sentences' words, ``_w1`` and ``_w2``, and the words' synonyms, ``_s1`` and ``_s2``.
 
-    def tokens(i: int) -> Column:
-        return F.transform(F.arrays_zip(f"_w{i}", f"_s{i}"), lambda e, pos: F.struct(
-            pos.alias("pos"), e[f"_w{i}"].alias("word"), e[f"_s{i}"].alias("syns"))).alias(f"_t{i}")
-    return found.select(*columns, "_ek", tokens(1), tokens(2))
+    No word leaves its row.
+    """
+    cut = [F.coalesce(words(f"sentence_{i}"), F.array().cast("array<string>")).alias(f"_w{i}") for i in (1, 2)]
+    found = examples.select("id", "label", "sentence_1", "sentence_2", _example_key(), *cut)
+    return found.select("*", look_up(F.col("_w1")).alias("_s1"), look_up(F.col("_w2")).alias("_s2"))
 
 
 def _tokens_by_join(examples: DataFrame, syn: DataFrame) -> DataFrame:
@@ -165,25 +148,20 @@ def _tokens_by_join(examples: DataFrame, syn: DataFrame) -> DataFrame:
     occ = (keyed.select("*", F.explode_outer(tagged_words()).alias("_o"))
            .select(*keyed.columns, "_o.sno", "_o.pos", "_o.word")
            .join(syn, "word", "left"))
-    entry = F.when(F.col("word").isNotNull(), F.struct("sno", "pos", "word", "syns"))
-    rows = occ.groupBy(*keyed.columns).agg(F.collect_list(entry).alias("_t")).select("*", _example_key(), each_copy())
-    t = F.col("_t")
-    return rows.select("id", "label", "_ek", _sentence_tokens(t, 1).alias("_t1"), _sentence_tokens(t, 2).alias("_t2"),
-                       "sentence_1", "sentence_2")
+    entry = F.when(F.col("word").isNotNull(), F.struct("sno", "pos", "word", F.coalesce("syns", F.array().cast("array<string>")).alias("syns")))
+    rows = occ.groupBy(*keyed.columns).agg(F.sort_array(F.collect_list(entry)).alias("_t")).select("*", _example_key(), each_copy())
+    rows = rows.select("*", F.filter("_t", lambda e: e["sno"] == 1).alias("_t1"), F.filter("_t", lambda e: e["sno"] == 2).alias("_t2"))
+    return rows.select("id", "label", "sentence_1", "sentence_2", "_ek", *[F.col(f"_t{i}.{field}").alias(f"_{field[0]}{i}")
+                                                                         for i in (1, 2) for field in ("word", "syns")])
 
 
 def _variants(toks: DataFrame, alpha: float, n_aug: int, seed: int) -> DataFrame:
-    # The two token arrays are columns; every variant refers to them.
-    cols = {1: F.col("_t1"), 2: F.col("_t2")}
-    variants = [F.struct(F.lit(0).alias("aug_no"), F.col("sentence_1"), F.col("sentence_2"))]
-    for j in range(1, n_aug + 1):
-        op = (j - 1) % len(OPERATIONS)
-        aug = F.lit(j)
-        sent = []
-        for s_no, name in ((1, "sentence_1"), (2, "sentence_2")):
-            w = _variant_words(cols[s_no], cols[3 - s_no], op, seed, F.col("_ek"), aug, s_no, alpha)
-            sent.append(F.when(F.size(cols[s_no]) > 0, F.array_join(w, " ")).otherwise(F.col(name)).alias(name))
-        variants.append(F.struct(aug.alias("aug_no"), *sent))
+    @F.arrow_udf("array<struct<sentence_1:string,sentence_2:string>>")
+    def make(keys: pa.Array, words_1: pa.Array, syns_1: pa.Array, words_2: pa.Array, syns_2: pa.Array) -> pa.Array:
+        return _variant_batch((keys, words_1, syns_1, words_2, syns_2), alpha, n_aug, seed)
+
     # The original (aug_no 0) and its variants come from one pass over the example.
-    return toks.select("id", "label", F.explode(F.array(*variants)).alias("v")).select(
-        "id", "v.aug_no", "v.sentence_1", "v.sentence_2", "label")
+    pairs = F.concat(F.array(F.struct("sentence_1", "sentence_2")), F.col("_v"))
+    made = toks.select("id", "label", "sentence_1", "sentence_2", make("_ek", "_w1", "_s1", "_w2", "_s2").alias("_v"))
+    return made.select("id", "label", "sentence_1", "sentence_2", F.posexplode(pairs).alias("aug_no", "_p")).select(
+        "id", "aug_no", *[F.coalesce(f"_p.{s}", s).alias(s) for s in ("sentence_1", "sentence_2")], "label")

@@ -24,6 +24,8 @@ from pairscore.sources.tables import read_table
 SEED = 42
 FULL_BATCH_STEPS = 40
 FULL_BATCH_LR = 0.1
+# Up to so many batches in an epoch count as few and large.
+LARGE_BATCHES = 16
 
 
 def _content_key(df: DataFrame) -> DataFrame:
@@ -118,8 +120,9 @@ def train_similarity(spark: SparkSession, data_dir: str, out_dir: str, features=
     bs = batch_size or max(1, math.ceil(n / steps_per_epoch))
     n_batches = math.ceil(n / bs)
     opt = opt or AdamW(lr=lr, decay_to=decay_to, total_steps=epochs * n_batches)
-    layout = epoch_batches(feats, seed, range(1, epochs + 1), bs, content=("_rk",))
-    write_batch_layout(layout.select("epoch", "batch_id", "label", "_x"), f"{out_dir}/layout")
+    large = n_batches <= LARGE_BATCHES
+    layout = epoch_batches(feats, seed, range(1, epochs + 1), bs, content=("_rk",), numbered=not large)
+    write_batch_layout(layout.select("epoch", "batch_id", "label", "_x"), f"{out_dir}/layout", large)
     laid = spark.read.parquet(f"{out_dir}/layout")
     dev = _dev_features(spark, data_dir, features, vocab, vectors)
     # Training loss and dev metrics of an epoch come from one aggregation.

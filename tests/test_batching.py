@@ -1,8 +1,9 @@
 """Global ordinals, batches and epoch shuffles: exact positions, on any partitioning."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from pairscore.operators.batching import assign_batches, epoch_batches, shuffle_epochs
+from pairscore.operators.batching import assign_batches, epoch_batches, shuffle_epochs, write_batch_layout
 from pairscore.operators.ordinals import with_ordinals
 from pairscore.plans import training_jobs
 from tests.conftest import data_dir
@@ -62,3 +63,25 @@ def test_epoch_batches_keep_each_row_once(spark):
     for e in (1, 2):
         ids = [r["id"] for r in out if r["epoch"] == e]
         assert sorted(ids) == sorted(f"r{i}" for i in range(100))
+
+
+@pytest.mark.parametrize("batch_size", [7, 900, 5000])
+def test_large_batches_hold_the_same_rows_without_sorting_them_all(spark, scratch, batch_size):
+    # Every third row has copies, which may be parted by the end of a batch.
+    df = spark.createDataFrame([(f"r{i - i % 3}" if i % 2 else f"r{i}",) for i in range(3000)], "id string").repartition(5)
+    numbered = epoch_batches(df, 7, [1, 2], batch_size, content=("id",)).select("epoch", "batch_id", "id")
+    large = epoch_batches(df, 7, [1, 2], batch_size, content=("id",), numbered=False).select("epoch", "batch_id", "id")
+    assert sorted(map(tuple, large.collect())) == sorted(map(tuple, numbered.collect()))
+    path = f"{scratch}/large_{batch_size}"
+    write_batch_layout(large, path, large=True)
+    assert sorted(map(tuple, spark.read.parquet(path).select("epoch", "batch_id", "id").collect())) == sorted(map(tuple, numbered.collect()))
+
+
+def test_training_deals_no_epoch_anew(spark, monkeypatch):
+    """Training with a few large batches neither sorts nor shuffles the copies of the examples that its epochs hold."""
+    plans = []
+    monkeypatch.setattr(training_jobs, "write_batch_layout", lambda rows, *more: (
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString()), write_batch_layout(rows, *more)))
+    training_jobs.train_similarity_model(spark, data_dir("sf0.001"))
+    whole, parted = plans[0].split("Window")[0], plans[0].count("Window")
+    assert parted == 1 and "RepartitionByExpression" not in plans[0] and "Sort" not in whole

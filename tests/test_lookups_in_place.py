@@ -1,6 +1,6 @@
 """Words are looked up without leaving their row, and features cut a text into words once."""
 
-from pairscore.operators import meanpool
+from pairscore.operators import augment, meanpool
 from pairscore.functions.lexical import lexical_features, lexical_struct
 from pairscore.operators.augment import augment_eda
 from pairscore.operators.tokens import tokenize
@@ -12,6 +12,13 @@ def plan(df):
 
 PAIRS = [("1", "a b a x", "b", 1.0), ("1", "a b a x", "b", 1.0), ("2", "", "x  a", 2.0), ("3", None, "a", 3.0)]
 SCHEMA = "id string, sentence_1 string, sentence_2 string, label double"
+EXPECTED = [
+    ("a b c d e f g a b c d e f g h i j k l m a", "b a\tx"),
+    ("t b c d e f g t b c d e f g h i j k l m a", "b t x"),
+    ("a b c d e f g a b c d e u f g u h i j k l m a", "b a u x"),
+    ("e b c d e f f a b c d a g g h i j k l m a", "b a x"),
+    ("a b c e f g a b c e f g h i j k l a", "b a x"),
+]
 
 
 def test_tokenize_shuffles_nothing(spark):
@@ -31,6 +38,19 @@ def test_augmenting_shuffles_nothing(spark):
     assert {w for r in rows if r["id"] == "1" for w in r["sentence_1"].split()} == {"a", "b", "x", "s", "t"}
 
 
+def test_variants_do_not_depend_on_how_synonyms_are_found(spark, monkeypatch):
+    """A synonym list too long to be held by every task gives the same variants, and they stay the same over releases."""
+    synonyms = spark.createDataFrame([("a", "s"), ("a", "t"), ("b", "u"), ("b", None), ("c", None)], "word string, synonym string")
+    pairs = spark.createDataFrame(PAIRS + [("4", "a b c d e f g a b c d e f g h i j k l m a", "b a\tx", 4.0), ("5", " ", "c", 5.0)], SCHEMA)
+
+    def variants():
+        return sorted(map(tuple, augment_eda(pairs, synonyms).collect()), key=str)
+    here = variants()
+    assert [r[2:4] for r in here if r[0] == "4"] == EXPECTED
+    monkeypatch.setattr(augment, "small_lookup", lambda *_: None)
+    assert variants() == here
+
+
 def test_features_as_a_struct(spark):
     df = spark.createDataFrame(PAIRS + [("4", "a b c", "a b d", 4.0), ("5", " ", "", 5.0)], SCHEMA)
     apart = lexical_features("sentence_1", "sentence_2")
